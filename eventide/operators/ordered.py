@@ -82,18 +82,37 @@ def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_
     return df.withColumn(name, F.floor(offset / width).cast("long"))
 
 
+def with_balanced_range_id(df: DataFrame, order: Sequence[str], num_ranges: int,
+                           name: str = _RANGE) -> DataFrame:
+    """Add ``name`` = index of a range of the full (possibly composite) order.
+
+    Ranges come from range partitioning, whose bounds are sampled over all
+    order columns, so many rows sharing a first-column value still spread over
+    several ranges. Costs one extra shuffle compared with :func:`with_range_id`.
+    """
+    parted = df.repartitionByRange(num_ranges, *[F.col(c) for c in order])
+    return parted.withColumn(name, F.spark_partition_id().cast("long"))
+
+
 def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
             scans: Mapping[str, Scan], descending: bool = False,
-            rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+            rows_per_range: int = ROWS_PER_RANGE, balanced: bool = False,
+            num_ranges: int | None = None) -> DataFrame:
     """Add one column per entry of ``scans``: its running aggregate per ``by``.
 
-    ``order`` must be unique within ``by``; its first column decides ranges.
+    ``order`` must be unique within ``by``. By default its first column decides
+    ranges by value; with ``balanced`` the ranges are sampled over the whole
+    order, for orders whose first column has heavily repeated values.
     ``descending`` scans from the last row backwards, which gives suffix
     aggregates such as "next position where ...".
     """
     by = list(by)
     order = list(order)
-    ranged = with_range_id(df, order[0], rows_per_range)
+    if balanced:
+        n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = with_balanced_range_id(df, order, n)
+    else:
+        ranged = with_range_id(df, order[0], rows_per_range)
     sort = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
     w = Window.partitionBy(*by, _RANGE).orderBy(*sort)
     inclusive_frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -132,7 +151,8 @@ def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
 
 
 def row_position(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
-                 name: str = "pos", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                 name: str = "pos", rows_per_range: int = ROWS_PER_RANGE,
+                 balanced: bool = False) -> DataFrame:
     """1-based position of each row within ``by`` in ``order`` (a skew-safe row_number)."""
     return running(df, by=by, order=order, scans={name: Scan("count", F.lit(1))},
-                   rows_per_range=rows_per_range)
+                   rows_per_range=rows_per_range, balanced=balanced)
