@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 # About a million rows per range keeps one range well inside a task's memory.
 ROWS_PER_RANGE = 1 << 20
 
@@ -88,10 +90,15 @@ def with_balanced_range_id(df: DataFrame, order: Sequence[str], num_ranges: int,
 
     Ranges come from range partitioning, whose bounds are sampled over all
     order columns, so many rows sharing a first-column value still spread over
-    several ranges. Costs one extra shuffle compared with :func:`with_range_id`.
+    several ranges. The sample's seed depends on the plan instance, so two
+    evaluations could cut different ranges; the result is therefore written
+    once with a reliable checkpoint (to the shared checkpoint folder) and both
+    scan levels read that copy. Costs one extra shuffle and one write compared
+    with :func:`with_range_id`.
     """
+    checkpoint_root(df.sparkSession)
     parted = df.repartitionByRange(num_ranges, *[F.col(c) for c in order])
-    return parted.withColumn(name, F.spark_partition_id().cast("long"))
+    return parted.withColumn(name, F.spark_partition_id().cast("long")).checkpoint(eager=True)
 
 
 def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],

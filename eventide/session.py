@@ -41,8 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     local session without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if root and not current:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or current
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
