@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import code_points
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.runner import await_done, start_append
 
 TABLE = "item_feed"
 
@@ -85,3 +87,12 @@ SELECT true AS is_add, e.seq AS even_seq, e.id AS even_id, e.name AS even_name,
 FROM item_feed e JOIN item_feed o ON e.name = o.name
 WHERE (e.id & 1) = 0 AND (o.id & 1) = 1
 """
+
+
+def item_parity_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The even-to-odd same-name join over the item stream, as an add-only change stream."""
+    root = work_dir(spark, "item_parity_join")
+    items = stream_table(spark, base_dir, TABLE)
+    joined = parity_join(spark, items, prefix="item_stream")
+    await_done(start_append(joined, f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from eventide.operators.ordered import Scan, running
 from eventide.operators.running import count_window_mean, running_sum, signed_parity
 from eventide.operators.windows import mark_late, window_start_ms
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.runner import await_done, start_append
+from eventide.streaming.stateful import pairwise_mean_with_ttl, running_total
 
 TABLE = "keyed_values"
 
@@ -124,6 +127,33 @@ FROM pairs WHERE c = 2
 """
 
 
+def live_pairwise_mean_ttl(values: DataFrame, ttl_seconds: int = 10) -> DataFrame:
+    """Stream form: per-key pair state that expires ``ttl_seconds`` after it was written.
+
+    The watermark on arrival time lets Spark time out and clear idle keys.
+    """
+    timed = (values.withWatermark("arrival_ts", f"{ttl_seconds} seconds")
+             .withColumn("arrival_ms", F.unix_millis(F.col("arrival_ts"))))
+    return pairwise_mean_with_ttl(timed.select("key", "seq", "value", "arrival_ms", "arrival_ts"),
+                                  key="key", order="seq", value="value", time_col="arrival_ms",
+                                  ttl_ms=ttl_seconds * 1000)
+
+
+def count_window_average_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise mean per key over the value stream, with a 10 s time-to-live on held state."""
+    root = work_dir(spark, "pair_mean_ttl")
+    values = stream_table(spark, base_dir, TABLE).select("key", "seq", "value", "arrival_ts")
+    await_done(start_append(live_pairwise_mean_ttl(values), f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out").select("key", "seq", "avg")
+
+
+def live_key_running_sum(values: DataFrame) -> DataFrame:
+    """Stream form of the per-key running sum: one output per value, from per-key state."""
+    kept = values.filter(F.col("value").isNotNull())
+    return running_total(kept, key="key", order=["seq"], value="value", out="running_sum",
+                         keep=["key", "seq"])
+
+
 def monotonic_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stamp each row with the running maximum event time; watermark 500 ms behind."""
     df = read_table(spark, base_dir, TABLE).select("seq", "ts_ms")

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from eventide.functions.text import NON_WORD_RUN, SPACE, split_tokens
 from eventide.operators.relational import word_count
 from eventide.operators.running import running_count
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucketed_text
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.runner import await_done, read_latest, start_changelog
+from eventide.streaming.stateful import running_total
 
 TABLE = "text_lines"
 
@@ -25,17 +29,19 @@ def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count(words)
 
 
-def _duck_tokens(regex: str) -> str:
+def _duck_tokens(regex: str, extra: str = "") -> str:
+    """SQL CTE ``tokens(line_id, [extra,] token, pos)`` with the same splitting rule."""
+    cols = f"line_id, {extra}," if extra else "line_id,"
     return f"""
 WITH parts AS (
-  SELECT line_id, value, regexp_replace(value, '({regex})+$', '') AS stripped FROM text_lines
+  SELECT {cols} value, regexp_replace(value, '({regex})+$', '') AS stripped FROM text_lines
 ), arrays AS (
-  SELECT line_id,
+  SELECT {cols}
          CASE WHEN value = '' THEN [''] WHEN stripped = '' THEN []::VARCHAR[]
               ELSE string_split_regex(stripped, '{regex}') END AS toks
   FROM parts
 ), tokens AS (
-  SELECT line_id, unnest(toks) AS token, unnest(generate_series(0, len(toks) - 1)) AS pos FROM arrays
+  SELECT {cols} unnest(toks) AS token, unnest(generate_series(0, len(toks) - 1)) AS pos FROM arrays
 )"""
 
 
@@ -90,3 +96,103 @@ FROM tokens
 SPACE_WORD_COUNT_SQL = _duck_tokens(" ") + """
 SELECT token AS word, COUNT(*) AS count FROM tokens GROUP BY token
 """
+
+
+# ---- stream forms --------------------------------------------------------------
+
+def start_word_count(lines: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None,
+                     console_rows: int = 20):
+    """Continuously updated count per space-separated token of a line stream.
+
+    Counts are Spark streaming state, checkpointed with the query at every
+    trigger (pass ``{"processingTime": "5 seconds"}`` for a live job) to the
+    durable ``checkpoint`` folder, which is kept after the query stops.
+    Restarting with it resumes from the last committed batch: nothing is lost
+    or counted twice. Each batch's updated counts go to the change log at
+    ``path`` and, with ``console_rows``, to the console.
+    """
+    counts = word_count(tokens(lines, keep=()).withColumnRenamed("token", "word"))
+    return start_changelog(counts, path, checkpoint, output_mode="update", trigger=trigger,
+                           console_rows=console_rows)
+
+
+def checkpointed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of the line stream, kept in checkpointed streaming state."""
+    root = work_dir(spark, "word_count")
+    lines = stream_table(spark, base_dir, TABLE).select("line_id", "value")
+    await_done(start_word_count(lines, f"{root}/counts", f"{root}/checkpoint"))
+    return read_latest(spark, f"{root}/counts", ["word"]).select("word", F.col("count").cast("long"))
+
+
+CHECKPOINTED_WORD_COUNT_SQL = SPACE_WORD_COUNT_SQL
+
+
+def sliding_counts(lines: DataFrame) -> DataFrame:
+    """Token counts in 5 s windows sliding every 1 s of ``arrival_ts``; batch or stream.
+
+    On a stream, a one-second watermark on the (non-decreasing) arrival time
+    lets Spark drop the state of windows that can no longer change.
+    """
+    timed = lines.withWatermark("arrival_ts", "1 second") if lines.isStreaming else lines
+    toks = tokens(timed, keep=("arrival_ts",))
+    grouped = toks.groupBy(F.window("arrival_ts", "5 seconds", "1 second").alias("w"),
+                           F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "word", "count")
+
+
+def sliding_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sliding-window word counts over the line stream by arrival time."""
+    root = work_dir(spark, "sliding_word_count")
+    lines = stream_table(spark, base_dir, TABLE).select("arrival_ts", "value")
+    await_done(start_changelog(sliding_counts(lines), f"{root}/counts", f"{root}/checkpoint",
+                               output_mode="update"))
+    return read_latest(spark, f"{root}/counts", ["window_start", "word"]).select(
+        "window_start", "window_end", "word", "count")
+
+
+SLIDING_WORD_COUNT_SQL = _duck_tokens(" ", extra="arrival_ts") + """,
+starts AS (
+  SELECT token, (epoch_ms(arrival_ts) // 1000) * 1000 - k * 1000 AS ws
+  FROM tokens, range(0, 5) AS r(k)
+)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
+       token AS word, COUNT(*) AS count
+FROM starts GROUP BY ws, token
+"""
+
+
+def stream_running_word_counts(token_rows: DataFrame) -> DataFrame:
+    """Stream form of :func:`running_word_counts`: per-token counts from per-word state."""
+    return running_total(token_rows.withColumnRenamed("token", "word"), key="word", order=["line_id", "pos"],
+                         value=None, out="count", keep=["line_id", "pos", "word"])
+
+
+def archive_lines(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Archive a line stream as text, one folder per hour of ``arrival_ts``.
+
+    Each archived line is ``<line_id>\\t<value>``, so lines can be traced back
+    to their source position; the sink's commit log writes each line once.
+    """
+    text = F.concat(F.col("line_id").cast("string"), F.lit("\t"), F.col("value"))
+    return start_bucketed_text(lines, text, hour_bucket(F.col("arrival_ts")), path, checkpoint, trigger)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """An archive read back: bucket, line_id and the original value."""
+    raw = read_bucketed_text(spark, path)
+    return raw.select("bucket", F.substring_index("value", "\t", 1).cast("long").alias("line_id"),
+                      F.expr("substr(value, instr(value, '\t') + 1)").alias("value"))
+
+
+def bucketed_line_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive the line stream into hourly folders, then read the archive back."""
+    root = work_dir(spark, "line_archive")
+    lines = stream_table(spark, base_dir, TABLE).select("line_id", "arrival_ts", "value")
+    await_done(archive_lines(lines, f"{root}/archive", f"{root}/checkpoint"))
+    return read_archive(spark, f"{root}/archive")
+
+
+BUCKETED_LINE_ARCHIVE_SQL = """
+SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, line_id, value FROM text_lines
+"""
