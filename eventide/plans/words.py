@@ -10,6 +10,7 @@ from eventide.operators.relational import word_count
 from eventide.operators.running import running_count
 from eventide.session import work_dir
 from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucketed_text
+from eventide.sources.kafka import values_as_text
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import await_done, read_latest, start_changelog
 from eventide.streaming.stateful import running_total
@@ -29,7 +30,7 @@ def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count(words)
 
 
-def _duck_tokens(regex: str, extra: str = "") -> str:
+def token_rows_sql(regex: str, extra: str = "") -> str:
     """SQL CTE ``tokens(line_id, [extra,] token, pos)`` with the same splitting rule."""
     cols = f"line_id, {extra}," if extra else "line_id,"
     return f"""
@@ -45,7 +46,7 @@ WITH parts AS (
 )"""
 
 
-BATCH_WORD_COUNT_SQL = _duck_tokens("[^A-Za-z0-9_]+") + """
+BATCH_WORD_COUNT_SQL = token_rows_sql("[^A-Za-z0-9_]+") + """
 SELECT token AS word, COUNT(*) AS count FROM tokens GROUP BY token
 """
 
@@ -69,7 +70,7 @@ def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens(lines).select("line_id", F.col("pos").cast("int"), "token")
 
 
-LINE_TOKENS_SQL = _duck_tokens(" ") + """
+LINE_TOKENS_SQL = token_rows_sql(" ") + """
 SELECT line_id, CAST(pos AS INTEGER) AS pos, token FROM tokens
 """
 
@@ -87,13 +88,13 @@ def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("line_id", F.col("pos").cast("int"), "word", "count")
 
 
-RUNNING_WORD_COUNT_SQL = _duck_tokens(" ") + """
+RUNNING_WORD_COUNT_SQL = token_rows_sql(" ") + """
 SELECT line_id, CAST(pos AS INTEGER) AS pos, token AS word,
        COUNT(*) OVER (PARTITION BY token ORDER BY line_id, pos) AS count
 FROM tokens
 """
 
-SPACE_WORD_COUNT_SQL = _duck_tokens(" ") + """
+SPACE_WORD_COUNT_SQL = token_rows_sql(" ") + """
 SELECT token AS word, COUNT(*) AS count FROM tokens GROUP BY token
 """
 
@@ -151,7 +152,7 @@ def sliding_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
         "window_start", "window_end", "word", "count")
 
 
-SLIDING_WORD_COUNT_SQL = _duck_tokens(" ", extra="arrival_ts") + """,
+SLIDING_WORD_COUNT_SQL = token_rows_sql(" ", extra="arrival_ts") + """,
 starts AS (
   SELECT token, (epoch_ms(arrival_ts) // 1000) * 1000 - k * 1000 AS ws
   FROM tokens, range(0, 5) AS r(k)
@@ -196,3 +197,48 @@ def bucketed_line_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 BUCKETED_LINE_ARCHIVE_SQL = """
 SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, line_id, value FROM text_lines
 """
+
+
+# ---- topic forms -----------------------------------------------------------------
+
+def topic_lines(records: DataFrame) -> DataFrame:
+    """Lines from topic records: ``value`` as text, ``line_id`` = the record offset."""
+    text = values_as_text(records)
+    return text.select(F.col("offset").alias("line_id"), "value")
+
+
+def start_topic_word_count(records: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None,
+                           console_rows: int = 20):
+    """Checkpointed running word count over a topic's lines; source offsets and
+    counts are checkpointed together, so a restart resumes without loss."""
+    return start_word_count(topic_lines(records), path, checkpoint, trigger=trigger, console_rows=console_rows)
+
+
+def relay_messages(records: DataFrame) -> DataFrame:
+    """One message per token: ``{"count": n, "word": w}`` with the word's count so far."""
+    counted = stream_running_word_counts(tokens(topic_lines(records)))
+    return counted.select("line_id", F.col("pos").cast("int").alias("pos"),
+                          F.to_json(F.struct(F.col("count"), F.col("word"))).alias("value"))
+
+
+def start_word_count_relay(records: DataFrame, sink, checkpoint: str, *, trigger: dict | None = None,
+                           console_rows: int = 20):
+    """Relay every token's new count as a JSON message.
+
+    ``sink(batch, batch_id)`` sends a batch of ``(line_id, pos, value)``
+    messages on, for example with :func:`eventide.sources.kafka.write_topic`
+    (unkeyed); each batch is also printed to the console.
+    """
+    def both(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            sink(batch, batch_id)
+            if console_rows:
+                batch.show(console_rows, truncate=False)
+        finally:
+            batch.unpersist()
+
+    writer = (relay_messages(records).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(both)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
