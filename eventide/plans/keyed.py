@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Scan, running
+from eventide.operators.fired import arrival_fired_sums
+from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running
 from eventide.operators.running import count_window_mean, running_sum, signed_parity
 from eventide.operators.windows import mark_late, window_start_ms
 from eventide.session import work_dir
@@ -154,6 +155,21 @@ def live_key_running_sum(values: DataFrame) -> DataFrame:
                          keep=["key", "seq"])
 
 
+def arrival_fired_window(spark: SparkSession, base_dir: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Per parity, 1 s event-time sums fired by arrival rather than by a watermark.
+
+    A row flushes every held window of its parity that starts before its own
+    window; a late row reopens a window, giving a second partial sum.
+    """
+    df = _kept(read_table(spark, base_dir, TABLE)).select(
+        "seq", "value", signed_parity(F.col("value")).alias("parity"),
+        window_start_ms(F.col("ts_ms"), 1000).alias("window_start"))
+    out = arrival_fired_sums(df, key="parity", order="seq", window_start="window_start", value="value",
+                             rows_per_range=rows_per_range)
+    return out.select(F.col("parity").cast("int"), "window_start", "sum",
+                      F.col("fired_by").alias("fired_by_seq"))
+
+
 def monotonic_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stamp each row with the running maximum event time; watermark 500 ms behind."""
     df = read_table(spark, base_dir, TABLE).select("seq", "ts_ms")

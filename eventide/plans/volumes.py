@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import parse_volume_lines
+from eventide.operators.ordered import Scan, running
 from eventide.operators.patterns import strict_pairs
+from eventide.streaming.stateful import released_adjacent_pairs
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
@@ -85,6 +87,33 @@ def volume_spike_within_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return spike_pairs(events, event_time=True, within_ms=SPIKE_WITHIN_MS)
 
 
+def kept_by_watermark(events: DataFrame, delay_ms: int = 5000) -> DataFrame:
+    """Events a bounded-disorder watermark keeps: event time after the watermark before it."""
+    scanned = running(events, order=["seq"], scans={"__prev_max": Scan("max", F.col("event_ms"), inclusive=False)})
+    keep = F.col("__prev_max").isNull() | (F.col("event_ms") > F.col("__prev_max") - F.lit(delay_ms))
+    return scanned.filter(keep).drop("__prev_max")
+
+
+def volume_spike_within(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spikes under ten seconds apart in event-time order, after late events drop.
+
+    This is the exact replay of the live job: each event is judged against the
+    watermark left by the events before it, whatever the micro-batch cuts.
+    :func:`live_spike_pairs` is the streaming form.
+    """
+    events, _ = parsed_events(spark, base_dir)
+    return spike_pairs(kept_by_watermark(events), event_time=True, within_ms=SPIKE_WITHIN_MS)
+
+
+def live_spike_pairs(lines: DataFrame) -> DataFrame:
+    """Streaming spikes within ten seconds, released as the watermark passes them."""
+    events, _ = parse_volume_lines(lines)
+    flagged = events.select("seq", "event_ms", "event_id", small_valid().alias("__a"),
+                            large_valid().alias("__b"))
+    return released_adjacent_pairs(flagged, order="seq", event_ms="event_ms", first="__a", second="__b",
+                                   ident="event_id", delay_ms=5000, within_ms=SPIKE_WITHIN_MS)
+
+
 VOLUME_SPIKE_PAIRS_SQL = _PARSE_SQL + """,
 o AS (SELECT *, LEAD(seq) OVER (ORDER BY seq) AS n_seq FROM events)
 SELECT a.seq AS first_seq, b.seq AS second_seq, a.event_id AS first_id, b.event_id AS second_id
