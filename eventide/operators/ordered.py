@@ -35,6 +35,10 @@ from eventide.session import checkpoint_root
 ROWS_PER_RANGE = 1 << 20
 
 _RANGE = "__range"
+# Name of the range column: add it once with :func:`with_range_id` before a
+# chain of scans over the same order, so each scan reuses it instead of
+# recomputing the range bounds over everything the earlier scans did.
+RANGE_COLUMN = _RANGE
 
 
 @dataclass(frozen=True)
@@ -112,10 +116,15 @@ def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
     order, for orders whose first column has heavily repeated values.
     ``descending`` scans from the last row backwards, which gives suffix
     aggregates such as "next position where ...".
+
+    When ``df`` already has :data:`RANGE_COLUMN` it is reused and kept.
     """
     by = list(by)
     order = list(order)
-    if balanced:
+    keep_range = _RANGE in df.columns
+    if keep_range:
+        ranged = df
+    elif balanced:
         n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranged = with_balanced_range_id(df, order, n)
     else:
@@ -152,7 +161,7 @@ def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
     out = joined
     for name, spec in scans.items():
         out = out.withColumn(name, _combine(spec.kind, F.col(f"__p_{name}"), F.col(f"__l_{name}")))
-    drop = [_RANGE, "__k_range", *[f"__k_{k}" for k in by]]
+    drop = ([] if keep_range else [_RANGE]) + ["__k_range", *[f"__k_{k}" for k in by]]
     drop += [c for name in scans for c in (f"__v_{name}", f"__l_{name}", f"__p_{name}")]
     return out.drop(*drop)
 

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Scan, running
+from eventide.operators.ordered import Scan, running, with_range_id
 
 SKIP_STRATEGIES = ("none", "to_next", "past_last", "to_first", "to_last")
 
@@ -105,7 +105,8 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     if mode not in ("relaxed", "consecutive", "combinations"):
         raise ValueError(f"unknown loop mode {mode!r}")
     cols = events.columns
-    flagged = (events.withColumn("__is_s", F.coalesce(start, F.lit(False)))
+    flagged = (with_range_id(events, order)
+               .withColumn("__is_s", F.coalesce(start, F.lit(False)))
                .withColumn("__is_l", F.coalesce(loop, F.lit(False)))
                .withColumn("__is_e", F.coalesce(end, F.lit(False))))
     fwd = running(flagged, by=[key], order=[order], scans={
@@ -189,7 +190,8 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
         raise ValueError(f"unknown skip strategy {skip!r}")
     cols = events.columns
     o = F.col(order)
-    flagged = (events.withColumn("__is_l", F.coalesce(loop, F.lit(False)))
+    flagged = (with_range_id(events, order)
+               .withColumn("__is_l", F.coalesce(loop, F.lit(False)))
                .withColumn("__is_e", F.coalesce(end, F.lit(False))))
     fwd = running(flagged, by=[key], order=[order], scans={
         "__last_l": Scan("max", F.when(F.col("__is_l"), o), inclusive=False),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running
+from eventide.operators.ordered import RANGE_COLUMN, ROWS_PER_RANGE, Scan, running, with_range_id
 
 
 def signed_parity(value: Column) -> Column:
@@ -55,6 +55,7 @@ def count_window_mean(df: DataFrame, value: str, *, key: str, order: str, size:
     else:
         if time_col is None:
             raise ValueError("ttl_seconds needs time_col")
+        rows = with_range_id(rows, order, rows_per_range)
         first = running(rows, by=[key], order=[order], rows_per_range=rows_per_range, scans={
             "__n": Scan("count", F.lit(1)),
             "__prev_t": Scan("max", F.col(time_col), inclusive=False),
@@ -67,7 +68,7 @@ def count_window_mean(df: DataFrame, value: str, *, key: str, order: str, size:
         })
         groups = segmented.withColumn(
             "__g", F.struct(F.col("__seg_n"), F.floor((F.col("__n") - F.col("__seg_n")) / size)))
-    done = (groups.groupBy(key, "__g")
+    done = (groups.drop(RANGE_COLUMN).groupBy(key, "__g")
             .agg(F.count(F.lit(1)).alias("__c"),
                  F.max(order).alias(order),
                  F.sum(F.col(value).cast("long")).alias("__s"))

@@ -12,6 +12,7 @@ from eventide.session import work_dir
 from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucketed_text
 from eventide.sources.kafka import values_as_text
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.batched import start_running_totals
 from eventide.streaming.runner import await_done, read_latest, start_changelog
 from eventide.streaming.stateful import running_total
 
@@ -214,31 +215,33 @@ def start_topic_word_count(records: DataFrame, path: str, checkpoint: str, *, tr
     return start_word_count(topic_lines(records), path, checkpoint, trigger=trigger, console_rows=console_rows)
 
 
-def relay_messages(records: DataFrame) -> DataFrame:
+def relay_messages(counted: DataFrame) -> DataFrame:
     """One message per token: ``{"count": n, "word": w}`` with the word's count so far."""
-    counted = stream_running_word_counts(tokens(topic_lines(records)))
     return counted.select("line_id", F.col("pos").cast("int").alias("pos"),
                           F.to_json(F.struct(F.col("count"), F.col("word"))).alias("value"))
 
 
 def start_word_count_relay(records: DataFrame, sink, checkpoint: str, *, trigger: dict | None = None,
                            console_rows: int = 20):
-    """Relay every token's new count as a JSON message.
+    """Relay every token's new word count as a JSON message.
 
-    ``sink(batch, batch_id)`` sends a batch of ``(line_id, pos, value)``
-    messages on, for example with :func:`eventide.sources.kafka.write_topic`
-    (unkeyed); each batch is also printed to the console.
+    Counts continue across micro-batches through a totals table kept next to
+    the checkpoint (see :mod:`eventide.streaming.batched`). ``sink(batch,
+    batch_id)`` sends a batch of ``(line_id, pos, value)`` messages on, for
+    example with :func:`eventide.sources.kafka.write_topic` (unkeyed); each
+    batch is also printed to the console.
     """
-    def both(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    toks = tokens(topic_lines(records)).withColumnRenamed("token", "word")
+
+    def both(rows: DataFrame, batch_id: int) -> None:
+        messages = relay_messages(rows).persist()
         try:
-            sink(batch, batch_id)
+            sink(messages, batch_id)
             if console_rows:
-                batch.show(console_rows, truncate=False)
+                messages.show(console_rows, truncate=False)
         finally:
-            batch.unpersist()
+            messages.unpersist()
 
-    writer = (relay_messages(records).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(both)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    return start_running_totals(toks, key="word", order=["line_id", "pos"], value=None, out="count",
+                                state=f"{checkpoint}/totals", checkpoint=checkpoint, sink=both,
+                                trigger=trigger)
