@@ -160,5 +160,5 @@ def released_adjacent_pairs(df: DataFrame, *, order: str, event_ms: str, first:
         if out:
             yield pd.DataFrame(out, columns=["first_seq", "second_seq", "first_id", "second_id"])
 
-    return df.groupBy(F.lit(0).alias("__all")).applyInPandasWithState(
+    return df.withColumn("__all", F.lit(0)).groupBy("__all").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
