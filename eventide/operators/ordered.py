@@ -8,7 +8,7 @@ under skew, when one key holds a large share of the rows.
 
 1. The order column is cut into contiguous ranges of about
    ``rows_per_range`` rows. Range bounds come from one scalar subquery
-   (min, max, count) that Spark runs once and inlines.
+   returning (min, max, count), which Spark runs once and inlines.
 2. Each (key, range) is scanned by a window; these groups are bounded by the
    range size whatever the key skew.
 3. Per (key, range) totals form a small table; an exclusive prefix over ranges
@@ -78,10 +78,9 @@ def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_
                   name: str = _RANGE) -> DataFrame:
     """Add ``name`` = index of the contiguous range of ``order_col`` a row falls in."""
     stats = df.select(F.col(order_col).alias("o")).agg(
-        F.min("o").alias("lo"), F.max("o").alias("hi"), F.count("o").alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
+        F.struct(F.min("o").alias("lo"), F.max("o").alias("hi"), F.count("o").alias("n")).alias("s"))
+    bounds = stats.scalar()
+    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     span = hi.cast("double") - lo.cast("double") + F.lit(1.0)
     width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_range)) / F.greatest(n, F.lit(1))))
     offset = F.col(order_col) - lo
