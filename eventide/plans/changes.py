@@ -59,6 +59,21 @@ def binlog_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.sortWithinPartitions("file", "offset", "row_index")
 
 
+# Messages compare as JSON objects: the image's fields, with base_info unless
+# the image has its own column of that name.
+BINLOG_TO_TOPIC_SQL = """
+WITH e AS (SELECT DISTINCT ON (file, "offset") * FROM change_log WHERE entry_type = 'ROWDATA'),
+r AS (SELECT file, "offset", db, op, execute_ms, unnest(rows) AS row,
+             unnest(generate_series(0, len(rows) - 1)) AS row_index FROM e),
+img AS (SELECT *, CASE WHEN op IN ('INSERT', 'UPDATE') THEN row.after ELSE row.before END AS cols FROM r)
+SELECT file, "offset", CAST(row_index AS INTEGER) AS row_index,
+       json_merge_patch(json_object('base_info', concat_ws('-', file, "offset", db, execute_ms, op)),
+                        to_json(map_from_entries(list_transform(cols, lambda x: {'k': x.name, 'v': x.value}))))
+         AS value
+FROM img
+"""
+
+
 def change_message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed change rows from JSON messages; undecodable messages go to a quarantine table."""
     messages = read_table(spark, base_dir, "change_messages").select("kafka_partition", "kafka_offset", "value")

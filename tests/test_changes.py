@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import changes
 from compare import assert_same
@@ -18,3 +19,38 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     base = data_dir(folder)
     assert assert_same(job(spark, base), base, sql) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_messages_match_sql_as_json(spark, folder):
+    import json
+
+    from compare import duck_rows
+    base = data_dir(folder)
+    got = changes.binlog_to_topic(spark, base)
+    cols, want = duck_rows(base, changes.BINLOG_TO_TOPIC_SQL)
+    assert got.columns == cols
+
+    def norm(rows):
+        return sorted((r[0], r[1], r[2], json.dumps(json.loads(r[3]), sort_keys=True)) for r in rows)
+    assert norm(got.collect()) == norm(want)
+    assert len(want) > 0
+
+
+def test_replay_of_fixture_log(spark):
+    # Made-up change messages: insert, insert, update, delete, update after
+    # delete, update of a never-inserted user, and an unknown operation.
+    ops = [("INSERT", 1, "ann", 30), ("INSERT", 2, "bo", 40), ("UPDATE", 1, "ann", 31),
+           ("DELETE", 2, "bo", 40), ("UPDATE", 2, "bo", 41), ("UPDATE", 3, "cy", 20), ("ALTER", 1, "x", 0)]
+    import json
+    rows = []
+    for i, (op, uid, name, age) in enumerate(ops):
+        value = json.dumps({"base_info": f"mysql-bin.000001-{100 + i}-shop-1600000000000-{op}",
+                            "userId": str(uid), "userName": name, "userAge": str(age)})
+        rows.append((0, i, value))
+    messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string") \
+        .withColumn("kafka_ts", F.current_timestamp())
+    decoded = changes.decoded_changes(messages)
+    from eventide.operators.cdc import apply_changes
+    replica = apply_changes(decoded, key="user_id", position=changes.MESSAGE_POSITION, values=changes.USER_VALUES)
+    assert [tuple(r) for r in replica.collect()] == [(1, "ann", 31)]
