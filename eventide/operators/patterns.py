@@ -115,25 +115,31 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     })
     both = running(fwd, by=[key], order=[order], descending=True, scans={
         "__next_end": Scan("min", F.when(F.col("__is_e"), F.col(order)), inclusive=False),
+        "__next_l_pos": Scan("min", F.when(F.col("__is_l"), F.col("__pos")), inclusive=False),
     })
 
+    # A gap-free run of loop events keeps position - rank constant; the run a
+    # start's loop begins with is that of the first loop event after it.
     starts = both.filter(F.col("__is_s")).select(
-        F.col(key).alias("__k"), F.col("__rank").alias("__s_rank"), F.struct(*cols).alias("start"))
+        F.col(key).alias("__k"), F.col("__rank").alias("__s_rank"),
+        (F.col("__next_l_pos") - F.col("__rank") - 1).alias("__s_run"), F.struct(*cols).alias("start"))
     loops = both.filter(F.col("__is_l")).select(
         key, "__rank", "__next_end", (F.col("__pos") - F.col("__rank")).alias("__run"),
         F.struct(*cols).alias("__ev"))
     ends = both.filter(F.col("__is_e")).select(
         F.col(key).alias("__ek"), F.col(order).alias("__eo"), F.struct(*cols).alias("end"))
 
-    # Every loop event after a start, with the loop events from the first one up to it.
-    pairs = starts.join(loops, (F.col("__k") == F.col(key)) & (F.col("__rank") > F.col("__s_rank")))
+    # Every loop event after a start (only those of its first run when the loop
+    # must be consecutive, an equi-join on the run), with the loop events from
+    # the first one up to it.
+    cond = (F.col("__k") == F.col(key)) & (F.col("__rank") > F.col("__s_rank"))
+    if mode == "consecutive":
+        cond = cond & (F.col("__s_run") == F.col("__run"))
+    pairs = starts.join(loops, cond)
     per_start = Window.partitionBy("__k", "start").orderBy("__rank")
     running_loop = per_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pairs = (pairs.withColumn("__loop", F.collect_list("__ev").over(running_loop))
-             .withColumn("__first_run", F.first("__run").over(running_loop)))
+    pairs = pairs.withColumn("__loop", F.collect_list("__ev").over(running_loop))
     candidates = pairs.filter(F.col("__next_end").isNotNull())
-    if mode == "consecutive":
-        candidates = candidates.filter(F.col("__run") == F.col("__first_run"))
     matched = candidates.join(ends, (F.col(key) == F.col("__ek")) & (F.col("__next_end") == F.col("__eo")))
     matched = matched.select(key, "start", F.col("__loop").alias("loop"), "end")
     if mode == "combinations":
@@ -173,16 +179,20 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
     ``to_last``   cut-off = position of the match's last loop event
     ============  =======================================
 
-    Visiting in that order gives closed forms, using for an end ``j`` its
-    previous end ``j'``, the last loop event before ``j`` (``last(j)``) and for
-    a loop event ``i`` the next end ``next(i)``:
+    Visiting in that order gives closed forms. For an end ``j`` let ``G(j)``
+    be the loop events between the previous end and ``j`` (those whose next
+    end is ``j``) and ``cut(j)`` the last loop event before the previous end:
 
-    * ``to_next``: ``(i, next(i))`` for every ``i``;
-    * ``past_last``: ``(i, next(i))`` for each ``i`` with no loop event
-      between the previous end and ``i``;
-    * ``to_first``: every ``(i, j)`` with ``i >= last(j')``;
-    * ``to_last``: ``(last(j'), j)`` (or the first loop event of the key when
-      there is no ``j'``) and ``(last(j), j)``.
+    * ``to_next``: every ``i`` in ``G(j)``, with the rest of ``G(j)`` from ``i``;
+    * ``past_last``: one match, all of ``G(j)``;
+    * ``to_first``: ``cut(j)`` followed by ``G(j)``, and every suffix of ``G(j)``;
+    * ``to_last``: ``cut(j)`` followed by ``G(j)`` (just ``G(j)`` when there is
+      no ``cut(j)``), and the last loop event before ``j`` alone;
+    * ``none``: every loop event before ``j`` starts a match.
+
+    Except for ``none``, whose output is every pair, the work follows the size
+    of the output: ``G(j)`` is one group of an equi-key aggregation and
+    ``cut(j)`` one equi-join.
 
     Returns ``key``, ``loop`` (array of event structs) and ``end``.
     """
@@ -195,8 +205,6 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
                .withColumn("__is_e", F.coalesce(end, F.lit(False))))
     fwd = running(flagged, by=[key], order=[order], scans={
         "__last_l": Scan("max", F.when(F.col("__is_l"), o), inclusive=False),
-        "__last_e": Scan("max", F.when(F.col("__is_e"), o), inclusive=False),
-        "__first_l": Scan("min", F.when(F.col("__is_l"), o)),
     })
     fwd = running(fwd, by=[key], order=[order], scans={
         # At an end: the last loop event before the previous end.
@@ -207,27 +215,39 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
     })
 
     loops = scanned.filter(F.col("__is_l")).select(
-        F.col(key).alias("__lk"), F.col(order).alias("__i"), F.col("__next_e").alias("__i_next"),
-        (F.col("__last_l").isNull() | (F.col("__last_e").isNotNull() & (F.col("__last_l") < F.col("__last_e"))))
-        .alias("__leader"),
-        F.struct(*cols).alias("__ev"))
+        key, F.col(order).alias("__i"), "__next_e", F.struct(*cols).alias("__ev"))
     ends = scanned.filter(F.col("__is_e") & F.col("__last_l").isNotNull()).select(
-        key, F.col(order).alias("__j"), F.col("__cut"), F.col("__last_l").alias("__last"),
-        F.col("__first_l").alias("__first"), F.struct(*cols).alias("end"))
-
-    # Each end with every loop event before it; the loop of candidate (i, j) is
-    # the loop events from i up to j, collected from the latest one backwards.
-    pairs = ends.join(loops, (F.col(key) == F.col("__lk")) & (F.col("__i") < F.col("__j")))
-    per_end = Window.partitionBy(key, "__j").orderBy(F.col("__i").desc())
-    pairs = pairs.withColumn(
-        "__loop", F.reverse(F.collect_list("__ev").over(
+        key, F.col(order).alias("__j"), "__cut", F.struct(*cols).alias("end"))
+
+    if skip == "none":
+        # Every (loop event, later end) pair is a match; collect each end's
+        # loop events from the latest backwards.
+        pairs = ends.join(loops.withColumnRenamed(key, "__lk"),
+                          (F.col(key) == F.col("__lk")) & (F.col("__i") < F.col("__j")))
+        per_end = Window.partitionBy(key, "__j").orderBy(F.col("__i").desc())
+        pairs = pairs.withColumn("__loop", F.reverse(F.collect_list("__ev").over(
             per_end.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    i, j = F.col("__i"), F.col("__j")
-    keep = {
-        "none": F.lit(True),
-        "to_next": j == F.col("__i_next"),
-        "past_last": (j == F.col("__i_next")) & F.col("__leader"),
-        "to_first": F.col("__cut").isNull() | (i >= F.col("__cut")),
-        "to_last": (i == F.coalesce(F.col("__cut"), F.col("__first"))) | (i == F.col("__last")),
-    }[skip]
-    return pairs.filter(keep).select(key, F.col("__loop").alias("loop"), "end")
+        return pairs.select(key, F.col("__loop").alias("loop"), "end")
+
+    groups = (loops.filter(F.col("__next_e").isNotNull())
+              .groupBy(key, F.col("__next_e").alias("__j"))
+              .agg(F.sort_array(F.collect_list(F.struct(F.col("__i"), F.col("__ev")))).alias("__g")))
+    cut_events = loops.select(F.col(key).alias("__ck"), F.col("__i").alias("__ci"), F.col("__ev").alias("__cut_ev"))
+    per_end = ends.join(groups, [key, "__j"], "left").withColumn(
+        "__g", F.coalesce(F.col("__g"), F.array().cast(groups.schema["__g"].dataType)))
+    per_end = per_end.join(cut_events, (F.col(key) == F.col("__ck")) & (F.col("__cut") == F.col("__ci")), "left")
+    group = F.transform("__g", lambda x: x["__ev"])
+    with_cut = F.when(F.col("__cut_ev").isNotNull(), F.concat(F.array(F.col("__cut_ev")), group)).otherwise(group)
+
+    if skip == "past_last":
+        loops_out = F.array(group)
+    elif skip == "to_next":
+        loops_out = F.transform(group, lambda _, k: F.slice(group, k + 1, F.size(group) - k))
+    elif skip == "to_first":
+        suffixes = F.transform(group, lambda _, k: F.slice(group, k + 1, F.size(group) - k))
+        loops_out = F.when(F.col("__cut_ev").isNotNull(), F.concat(F.array(with_cut), suffixes)).otherwise(suffixes)
+    else:
+        last_alone = F.array(F.element_at(with_cut, -1))
+        loops_out = F.when(F.size(with_cut) > 1, F.array(with_cut, last_alone)).otherwise(F.array(with_cut))
+    matches = per_end.select(key, "end", F.explode(loops_out).alias("loop"))
+    return matches.filter(F.size("loop") > 0).select(key, "loop", "end")
