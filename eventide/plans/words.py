@@ -143,14 +143,38 @@ def sliding_counts(lines: DataFrame) -> DataFrame:
                           "word", "count")
 
 
+def second_counts(lines: DataFrame) -> DataFrame:
+    """Token counts per whole second of ``arrival_ts``: the partial counts every
+    sliding window is made of. Batch or stream (with a one-second watermark)."""
+    timed = lines.withWatermark("arrival_ts", "1 second") if lines.isStreaming else lines
+    toks = tokens(timed, keep=("arrival_ts",))
+    return toks.groupBy(F.window("arrival_ts", "1 second").start.alias("second"),
+                        F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def slide_seconds(per_second: DataFrame, size_seconds: int = 5) -> DataFrame:
+    """Windows of ``size_seconds`` starting every second, summed from per-second counts."""
+    starts = F.sequence(F.col("second") - F.make_dt_interval(secs=F.lit(size_seconds - 1)),
+                        F.col("second"), F.make_dt_interval(secs=F.lit(1)))
+    expanded = per_second.select(F.explode(starts).alias("window_start"), "word", "count")
+    summed = expanded.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+    return summed.select("window_start",
+                         (F.col("window_start") + F.make_dt_interval(secs=F.lit(size_seconds))).alias("window_end"),
+                         "word", F.col("count").cast("long"))
+
+
 def sliding_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sliding-window word counts over the line stream by arrival time."""
+    """Word counts in 5 s windows sliding by 1 s over the line stream's arrival time.
+
+    The stream keeps one count per (second, word) as its state, five times
+    fewer keys than one per (window, word); each window is the sum of its five
+    seconds. :func:`sliding_counts` emits the windows themselves on a stream.
+    """
     root = work_dir(spark, "sliding_word_count")
     lines = stream_table(spark, base_dir, TABLE).select("arrival_ts", "value")
-    await_done(start_changelog(sliding_counts(lines), f"{root}/counts", f"{root}/checkpoint",
+    await_done(start_changelog(second_counts(lines), f"{root}/counts", f"{root}/checkpoint",
                                output_mode="update"))
-    return read_latest(spark, f"{root}/counts", ["window_start", "word"]).select(
-        "window_start", "window_end", "word", "count")
+    return slide_seconds(read_latest(spark, f"{root}/counts", ["second", "word"]))
 
 
 SLIDING_WORD_COUNT_SQL = token_rows_sql(" ", extra="arrival_ts") + """,
