@@ -96,7 +96,7 @@ def _random_streams(n, length, seed):
     return ["".join(rnd.choice("abcd") for _ in range(rnd.randint(0, length))) for _ in range(n)]
 
 
-# Example streams: the loop example from the original jobs' comments, the greedy
+# Example streams: a worked loop example with gaps and two ends, the greedy
 # example, and generated ones.
 FIXED = ["cdaaadabcaab", "bbbc", "", "c", "ab", "bcbcbbc", "aaccabab"]
 
