@@ -31,9 +31,12 @@ def item_parity_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFra
 
 
 def item_parity_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every item with its parity label; the union of the two outputs."""
-    outputs = item_parity_outputs(spark, base_dir)
-    return outputs["even"].unionByName(outputs["odd"])
+    """Deliver even and odd items to two separate outputs, and read both back."""
+    root = work_dir(spark, "item_parity_split")
+    for label, items in item_parity_outputs(spark, base_dir).items():
+        items.write.mode("overwrite").parquet(f"{root}/{label}")
+    even = spark.read.parquet(f"{root}/even")
+    return even.unionByName(spark.read.parquet(f"{root}/odd"))
 
 
 ITEM_PARITY_SPLIT_SQL = """

@@ -13,7 +13,7 @@ from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucket
 from eventide.sources.kafka import values_as_text
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.batched import start_running_totals
-from eventide.streaming.runner import await_done, read_latest, start_changelog
+from eventide.streaming.runner import await_done, read_latest, start_changelog, write_batch
 from eventide.streaming.stateful import running_total
 
 TABLE = "text_lines"
@@ -82,13 +82,44 @@ def running_word_counts(token_rows: DataFrame) -> DataFrame:
     return running_count(words, by=["word"], order=["line_id", "pos"], name="count")
 
 
-def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every token emits its word's new count, in arrival order."""
+def running_word_count_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token with its word's count so far, in (line_id, pos) order, in one batch."""
     lines = read_table(spark, base_dir, TABLE).select("line_id", "value")
     out = running_word_counts(tokens(lines))
     return out.select("line_id", F.col("pos").cast("int"), "word", "count")
 
 
+def start_running_word_count(lines: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None,
+                             console_rows: int = 20):
+    """Per-token update stream of a word count over a line stream.
+
+    Every token emits its word's new count; each batch of updates goes to the
+    change log at ``path`` and, with ``console_rows``, to the console.
+    """
+    toks = tokens(lines).withColumnRenamed("token", "word")
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        updates = rows.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "count").persist()
+        try:
+            write_batch(updates, batch_id, path)
+            if console_rows:
+                updates.show(console_rows, truncate=False)
+        finally:
+            updates.unpersist()
+
+    return start_running_totals(toks, key="word", order=["line_id", "pos"], value=None, out="count",
+                                state=f"{checkpoint}/totals", checkpoint=checkpoint, sink=sink,
+                                trigger=trigger)
+
+
+def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token of the line stream emits its word's new count, in arrival order."""
+    root = work_dir(spark, "running_word_count")
+    lines = stream_table(spark, base_dir, TABLE).select("line_id", "value")
+    await_done(start_running_word_count(lines, f"{root}/updates", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/updates").select("line_id", "pos", "word", "count")
+
+
 RUNNING_WORD_COUNT_SQL = token_rows_sql(" ") + """
 SELECT line_id, CAST(pos AS INTEGER) AS pos, token AS word,
        COUNT(*) OVER (PARTITION BY token ORDER BY line_id, pos) AS count

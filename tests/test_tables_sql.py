@@ -14,6 +14,7 @@ CASES = [
     (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
     (words.sql_word_count, words.SQL_WORD_COUNT_SQL),
     (words.line_tokens, words.LINE_TOKENS_SQL),
+    (words.running_word_count_batch, words.RUNNING_WORD_COUNT_SQL),
     (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
     (items.item_parity_split, items.ITEM_PARITY_SPLIT_SQL),
     (items.item_char_explode, items.ITEM_CHAR_EXPLODE_SQL),
