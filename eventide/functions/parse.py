@@ -30,7 +30,8 @@ def strict_int(text: Column) -> Column:
 
 def event_time_ms(text: Column, default_ms: int = 0) -> Column:
     """Epoch milliseconds of ``text`` in exactly ``yyyy-MM-dd HH:mm:ss`` (UTC); otherwise ``default_ms``."""
-    parsed = F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT))
+    # An explicit UTC offset makes the result independent of the session time zone.
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(EVENT_TIME_FORMAT + "X"))
     ok = text.rlike(_EVENT_TIME_SHAPE) & parsed.isNotNull()
     return F.when(ok, F.unix_millis(parsed)).otherwise(F.lit(default_ms).cast("long"))
 

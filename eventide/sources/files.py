@@ -23,8 +23,8 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def hour_bucket(ts: Column, fmt: str = HOUR_BUCKET_FORMAT) -> Column:
-    """The bucket folder name of a timestamp, in the session time zone (UTC)."""
-    return F.date_format(ts, fmt)
+    """The bucket folder name of a timestamp, in UTC whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
 
 
 def write_bucketed_text(df: DataFrame, text: Column, bucket: Column, path: str) -> None:

@@ -43,3 +43,17 @@ def test_event_time_ms(spark):
 def test_signed_parity(spark):
     got = _one(spark, signed_parity(F.col("v")), [3, -3, 4, -4, 0, None], "v int")
     assert got == [1, -1, 0, 0, 0, None]
+
+
+def test_time_text_ignores_session_zone(spark):
+    from eventide.sources.files import hour_bucket
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = _one(spark, event_time_ms(F.col("v")), ["2019-10-18 01:00:30"])
+        bucket = spark.createDataFrame([(1571360430000,)], "ms long").select(
+            hour_bucket(F.timestamp_millis("ms"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [1571360430000]
+    assert bucket == "2019-10-18--01"
