@@ -17,3 +17,19 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     base = data_dir(folder)
     assert assert_same(job(spark, base), base, sql) > 0
+
+
+def test_live_average_emits_closed_windows(spark, tmp_path):
+    # Made-up readings of one sensor: 32 F at 0 ms, 212 F at 500 ms, 50 F at
+    # 1000 ms; a later reading far ahead moves the watermark past both windows.
+    batches = [[(0, "s1", 0, 32.0), (1, "s1", 500, 212.0)], [(2, "s1", 1000, 50.0)],
+               [(3, "s1", 60_000, 50.0)], [(4, "s1", 120_000, 50.0)]]
+    schema = "seq long, sensor_id string, time_stamp long, temperature double"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "src" / f"c{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src" / "c*"))
+    q = sensors.live_sensor_average(stream).writeStream.format("parquet").outputMode("append") \
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "out"))
+    q.awaitTermination(300)
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got[:2] == [("s1", 1000, 50.0), ("s1", 2000, 10.0)]
