@@ -110,3 +110,30 @@ WITH t AS (
 )
 SELECT sensor_id, window_start, seq, time_stamp, temperature FROM kept WHERE rn = 1
 """
+
+
+def late_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor: readings, how many the 5 s watermark drops as late, and the
+    largest lateness behind the watermark, to see which sources lose data."""
+    df = read_table(spark, base_dir, TABLE).select("seq", "sensor_id", "time_stamp")
+    marked = mark_late(df, "time_stamp", order="seq", delay_ms=DELAY_MS, size_ms=1000)
+    behind = F.when(F.col("is_late"), F.col("watermark_before") - F.col("time_stamp"))
+    return marked.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("is_late"), True)).alias("late"),
+        F.max(behind).alias("max_behind_ms"))
+
+
+LATE_READING_COUNTS_SQL = """
+WITH t AS (
+  SELECT sensor_id, time_stamp,
+         time_stamp - (((time_stamp % 1000) + 1000) % 1000) + 1000 AS window_end,
+         MAX(time_stamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000
+           AS watermark_before
+  FROM sensor_readings
+)
+SELECT sensor_id, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE watermark_before >= window_end) AS late,
+       MAX(CASE WHEN watermark_before >= window_end THEN watermark_before - time_stamp END) AS max_behind_ms
+FROM t GROUP BY sensor_id
+"""

@@ -9,6 +9,7 @@ CASES = [
     (sensors.late_reading_drop, sensors.LATE_READING_DROP_SQL),
     (sensors.sensor_average_celsius, sensors.SENSOR_AVERAGE_CELSIUS_SQL),
     (sensors.watermark_window_min, sensors.WATERMARK_WINDOW_MIN_SQL),
+    (sensors.late_reading_counts, sensors.LATE_READING_COUNTS_SQL),
 ]
 
 
