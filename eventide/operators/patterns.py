@@ -123,7 +123,9 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     starts = both.filter(F.col("__is_s")).select(
         F.col(key).alias("__k"), F.col("__rank").alias("__s_rank"),
         (F.col("__next_l_pos") - F.col("__rank") - 1).alias("__s_run"), F.struct(*cols).alias("start"))
-    loops = both.filter(F.col("__is_l")).select(
+    # Loop events with no end after them sit at the tail of a key and can be
+    # in no match; the running loop lists never need them.
+    loops = both.filter(F.col("__is_l") & F.col("__next_end").isNotNull()).select(
         key, "__rank", "__next_end", (F.col("__pos") - F.col("__rank")).alias("__run"),
         F.struct(*cols).alias("__ev"))
     ends = both.filter(F.col("__is_e")).select(
@@ -138,8 +140,7 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     pairs = starts.join(loops, cond)
     per_start = Window.partitionBy("__k", "start").orderBy("__rank")
     running_loop = per_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pairs = pairs.withColumn("__loop", F.collect_list("__ev").over(running_loop))
-    candidates = pairs.filter(F.col("__next_end").isNotNull())
+    candidates = pairs.withColumn("__loop", F.collect_list("__ev").over(running_loop))
     matched = candidates.join(ends, (F.col(key) == F.col("__ek")) & (F.col("__next_end") == F.col("__eo")))
     matched = matched.select(key, "start", F.col("__loop").alias("loop"), "end")
     if mode == "combinations":
