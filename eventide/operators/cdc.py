@@ -126,6 +126,17 @@ def replica_rows(state: DataFrame, *, key: str, values: Sequence[str]) -> DataFr
     return alive.select(key, *[F.col(f"latest.{v}").alias(v) for v in values])
 
 
+def merge_rows(state: DataFrame, *, key: str, values: Sequence[str]) -> DataFrame:
+    """Rows for a database ``MERGE`` from replica state: ``upsert`` with the
+    latest values for a present key, ``delete`` for a removed one. Keys that
+    were only ever updated are left out. Each row states the key's whole
+    current value, so merging the same batch twice changes nothing."""
+    op = (F.when(F.col("presence.op") == F.lit("INSERT"), F.lit("upsert"))
+          .when(F.col("presence.op") == F.lit("DELETE"), F.lit("delete")))
+    rows = state.select(key, *[F.col(f"latest.{v}").alias(v) for v in values], op.alias("op"))
+    return rows.filter(F.col("op").isNotNull())
+
+
 def apply_changes(changes: DataFrame, *, key: str, position: Sequence[str], values: Sequence[str],
                   op: str = "op") -> DataFrame:
     """The replica table after replaying ``changes`` in ``position`` order."""

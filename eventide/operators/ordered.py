@@ -15,8 +15,8 @@ under skew, when one key holds a large share of the rows.
    gives each group the total of everything before it.
 4. The prefix is joined back and combined with the in-range value.
 
-With no key the totals table has one row per range, a size bounded by
-``count / rows_per_range + 1``, so it is broadcast. With keys it has at most
+With no key the totals table has one row per range, at most
+:data:`MAX_RANGES` rows whatever the input size, so it is broadcast. With keys it has at most
 one row per (key, range) and is joined by a shuffle on the same columns the
 window already partitioned by.
 """
@@ -33,6 +33,11 @@ from eventide.session import checkpoint_root
 
 # About a million rows per range keeps one range well inside a task's memory.
 ROWS_PER_RANGE = 1 << 20
+# At most this many ranges, whatever the input size: the per-range totals of
+# an unkeyed scan are broadcast, and this caps that table (a few MB). Beyond
+# 2^36 rows the ranges grow instead; a range is sorted with spilling, so a
+# larger range costs time, not memory.
+MAX_RANGES = 1 << 16
 
 _RANGE = "__range"
 # Name of the range column: add it once with :func:`with_range_id` before a
@@ -82,7 +87,8 @@ def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_
     bounds = stats.scalar()
     lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     span = hi.cast("double") - lo.cast("double") + F.lit(1.0)
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_range)) / F.greatest(n, F.lit(1))))
+    width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_range)) / F.greatest(n, F.lit(1))),
+                       F.ceil(span / F.lit(float(MAX_RANGES))))
     offset = F.col(order_col) - lo
     return df.withColumn(name, F.floor(offset / width).cast("long"))
 

@@ -129,8 +129,10 @@ def start_replication(messages: DataFrame, path: str, checkpoint: str, trigger:
     Each micro-batch emits the users whose state changed; the change log at
     ``path`` holds the newest state per user. Because the state is a maximum
     by log position, batches may carry changes out of log order, and a
-    replayed batch leaves the state as it was. For a database replica, pass
-    each batch to :func:`eventide.sources.jdbc.apply_batch` instead.
+    replayed batch leaves the state as it was. For a database replica, turn
+    each batch into :func:`eventide.operators.cdc.merge_rows` and pass them to
+    :func:`eventide.sources.jdbc.apply_batch`, which merges them in one
+    transaction.
     """
     # A message sent again carries the same text; copies within an hour of
     # produce time are dropped, which bounds the state kept for deduplication.

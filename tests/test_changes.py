@@ -54,3 +54,40 @@ def test_replay_of_fixture_log(spark):
     from eventide.operators.cdc import apply_changes
     replica = apply_changes(decoded, key="user_id", position=changes.MESSAGE_POSITION, values=changes.USER_VALUES)
     assert [tuple(r) for r in replica.collect()] == [(1, "ann", 31)]
+
+
+def test_merge_rows_from_state(spark):
+    from eventide.operators.cdc import merge_rows, replica_state
+    # Made-up decoded changes for three users, in log position order.
+    rows = [(1, "f", 1, "INSERT", 1, "ann", 30), (2, "f", 2, "UPDATE", 1, "ann", 31),
+            (3, "f", 3, "INSERT", 2, "bo", 40), (4, "f", 4, "DELETE", 2, "bo", 40),
+            (5, "f", 5, "UPDATE", 3, "cy", 20)]
+    changes_df = spark.createDataFrame(rows, "p long, file string, log_offset long, op string, "
+                                             "user_id long, user_name string, user_age int")
+    state = replica_state(changes_df, key="user_id", position=["file", "log_offset"], values=["user_name", "user_age"])
+    got = sorted(tuple(r) for r in merge_rows(state, key="user_id", values=["user_name", "user_age"]).collect())
+    assert got == [(1, "ann", 31, "upsert"), (2, "bo", 40, "delete")]
+
+
+def test_merge_states_any_order(spark):
+    from eventide.operators.cdc import merge_states, replica_rows, replica_state
+    rows = [(1, "f", 1, "INSERT", 1, "ann", 30), (2, "f", 2, "UPDATE", 1, "ann", 31),
+            (3, "f", 3, "DELETE", 1, "ann", 31), (4, "f", 4, "INSERT", 1, "ann", 32)]
+    schema = "p long, file string, log_offset long, op string, user_id long, user_name string, user_age int"
+    whole = spark.createDataFrame(rows, schema)
+    args = dict(key="user_id", position=["file", "log_offset"], values=["user_name", "user_age"])
+    late_first = merge_states(replica_state(whole.filter("p >= 3"), **args),
+                              replica_state(whole.filter("p < 3"), **args), "user_id")
+    again = merge_states(late_first, replica_state(whole.filter("p < 3"), **args), "user_id")
+    for state in (late_first, again):
+        assert [tuple(r) for r in replica_rows(state, key="user_id", values=["user_name", "user_age"]).collect()] \
+            == [(1, "ann", 32)]
+
+
+def test_merge_statement_shape():
+    from eventide.sources.jdbc import merge_statement
+    sql = merge_statement("replica", "replica_staging", ["user_id"], ["user_id", "user_name", "user_age"])
+    assert sql.startswith("MERGE INTO replica t USING replica_staging s ON t.user_id = s.user_id")
+    assert "WHEN MATCHED AND s.op = 'delete' THEN DELETE" in sql
+    assert "UPDATE SET user_name = s.user_name, user_age = s.user_age" in sql
+    assert "WHEN NOT MATCHED AND s.op = 'upsert' THEN INSERT (user_id, user_name, user_age)" in sql
