@@ -36,6 +36,12 @@ def event_time_ms(text: Column, default_ms: int = 0) -> Column:
     return F.when(ok, F.unix_millis(parsed)).otherwise(F.lit(default_ms).cast("long"))
 
 
+def epoch_ms_text(text: Column, default_ms: int = 0) -> Column:
+    """Epoch milliseconds written as integer text; otherwise ``default_ms``."""
+    value = F.when(text.rlike(_INTEGER_SHAPE), text.try_cast("long"))
+    return F.coalesce(value, F.lit(default_ms).cast("long"))
+
+
 def parse_volume_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """Split raw ``id,type,volume[,date]`` lines into typed events and a quarantine.
 

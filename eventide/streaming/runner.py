@@ -21,6 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
+
+# State store providers for stateful stream queries. The default keeps state
+# in executor memory and writes each version to the checkpoint; RocksDB keeps
+# it on local disk, suits large state, and with changelog checkpointing writes
+# only the changes of each batch.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def rocksdb_state_conf(incremental: bool = True) -> dict[str, str]:
+    """Session settings that put stream state in RocksDB (set before a query first starts)."""
+    conf = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    if incremental:
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return conf
+
+
 AVAILABLE_NOW = {"availableNow": True}
 
 

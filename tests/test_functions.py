@@ -57,3 +57,9 @@ def test_time_text_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [1571360430000]
     assert bucket == "2019-10-18--01"
+
+
+def test_epoch_ms_text(spark):
+    from eventide.functions.parse import epoch_ms_text
+    assert _one(spark, epoch_ms_text(F.col("v")), ["1571360430000", "x", "", None, "-5"]) == \
+        [1571360430000, 0, 0, 0, -5]

@@ -112,3 +112,24 @@ def test_pair_mean_ttl_example(spark, tmp_path):
     await_done(q)
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select("key", "seq", "avg").collect()] \
         == [(1, 3, 6)]
+
+
+def test_word_count_with_rocksdb_state(spark):
+    from eventide.streaming.runner import rocksdb_state_conf
+    base = tempfile.mkdtemp(prefix="wc-rocks-", dir="/tmp")
+    src = f"{base}/src"
+    df = _chunks(spark, "text_lines", src, 3)
+    before = {k: spark.conf.get(k, None) for k in rocksdb_state_conf()}
+    try:
+        for k, v in rocksdb_state_conf().items():
+            spark.conf.set(k, v)
+        lines = _stream_dir(spark, src, df.schema, 1).select("line_id", "value")
+        await_done(words.start_word_count(lines, f"{base}/counts", f"{base}/ck", console_rows=0))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    got = read_latest(spark, f"{base}/counts", ["word"]).select("word", F.col("count").cast("long"))
+    assert assert_same(got, data_dir("odd"), words.CHECKPOINTED_WORD_COUNT_SQL) > 0
