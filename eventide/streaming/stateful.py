@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,30 +83,35 @@ def pairwise_mean_with_ttl(df: DataFrame, *, key: str, order: str, value: str, t
         rows = _sorted(pdfs, [order])
         if rows.empty:
             return
-        held = written = None
-        if state.exists:
+        rows = rows[rows[value].notna()]
+        vals = rows[value].astype("int64").to_numpy()
+        seqs = rows[order].astype("int64").to_numpy()
+        times = rows[time_col].astype("int64").to_numpy()
+        carried = state.exists
+        if carried:
             held, written = state.get
-        out = []
-        for v, seq, t in zip(rows[value], rows[order], rows[time_col]):
-            if pd.isna(v):
-                continue
-            v, seq, t = int(v), int(seq), int(t)
-            if held is not None and t - written >= ttl_ms:
-                held = written = None
-            if held is None:
-                held, written = v, t
-                continue
-            total = held + v
-            mean = abs(total) // 2 * (1 if total >= 0 else -1)
-            out.append((key_value[0], seq, mean))
-            held = written = None
-        if held is None:
-            state.remove()
+            vals = np.concatenate([[held], vals])
+            seqs = np.concatenate([[-1], seqs])
+            times = np.concatenate([[written], times])
+        if len(vals) == 0:
+            return
+        # The held value is always the previous row, so a gap of ttl or more
+        # starts a fresh pair; within a run of rows, rows pair up in order.
+        fresh = np.ones(len(vals), dtype=bool)
+        fresh[1:] = (times[1:] - times[:-1]) >= ttl_ms
+        run = np.cumsum(fresh)
+        starts = np.flatnonzero(fresh)
+        index_in_run = np.arange(len(vals)) - starts[run - 1]
+        closes = np.flatnonzero(index_in_run % 2 == 1)
+        totals = vals[closes - 1] + vals[closes]
+        means = np.sign(totals) * (np.abs(totals) // 2)
+        if index_in_run[-1] % 2 == 0:
+            state.update((int(vals[-1]), int(times[-1])))
+            state.setTimeoutTimestamp(max(int(times[-1]) + ttl_ms, state.getCurrentWatermarkMs() + 1))
         else:
-            state.update((held, written))
-            state.setTimeoutTimestamp(max(written + ttl_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=[key, order, "avg"])
+            state.remove()
+        if len(closes):
+            yield pd.DataFrame({key: key_value[0], order: seqs[closes], "avg": means})
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
