@@ -206,10 +206,7 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
                .withColumn("__is_e", F.coalesce(end, F.lit(False))))
     fwd = running(flagged, by=[key], order=[order], scans={
         "__last_l": Scan("max", F.when(F.col("__is_l"), o), inclusive=False),
-    })
-    fwd = running(fwd, by=[key], order=[order], scans={
-        # At an end: the last loop event before the previous end.
-        "__cut": Scan("max", F.when(F.col("__is_e"), F.col("__last_l")), inclusive=False),
+        "__last_e": Scan("max", F.when(F.col("__is_e"), o), inclusive=False),
     })
     scanned = running(fwd, by=[key], order=[order], descending=True, scans={
         "__next_e": Scan("min", F.when(F.col("__is_e"), o), inclusive=False),
@@ -217,8 +214,15 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
 
     loops = scanned.filter(F.col("__is_l")).select(
         key, F.col(order).alias("__i"), "__next_e", F.struct(*cols).alias("__ev"))
-    ends = scanned.filter(F.col("__is_e") & F.col("__last_l").isNotNull()).select(
-        key, F.col(order).alias("__j"), "__cut", F.struct(*cols).alias("end"))
+    all_ends = scanned.filter(F.col("__is_e")).select(
+        key, F.col(order).alias("__j"), "__last_l", "__last_e", F.struct(*cols).alias("end"))
+    # cut(j): the last loop event before the previous end, looked up on that
+    # end's row (an equi-join on a unique key).
+    previous = all_ends.select(F.col(key).alias("__pk"), F.col("__j").alias("__pj"),
+                               F.col("__last_l").alias("__cut"))
+    ends = (all_ends.filter(F.col("__last_l").isNotNull())
+            .join(previous, (F.col(key) == F.col("__pk")) & (F.col("__last_e") == F.col("__pj")), "left")
+            .select(key, "__j", "__cut", "end"))
 
     if skip == "none":
         # Every (loop event, later end) pair is a match; collect each end's
