@@ -131,13 +131,22 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     ends = both.filter(F.col("__is_e")).select(
         F.col(key).alias("__ek"), F.col(order).alias("__eo"), F.struct(*cols).alias("end"))
 
-    # Every loop event after a start (only those of its first run when the loop
-    # must be consecutive, an equi-join on the run), with the loop events from
-    # the first one up to it.
-    cond = (F.col("__k") == F.col(key)) & (F.col("__rank") > F.col("__s_rank"))
+    # Loop events are numbered densely per key, so the loop events a start can
+    # use are a range of ranks: from the first after it up to the last one
+    # with an end after it (or, when consecutive, the last of its first run).
+    # Each start lists those ranks and meets them in an equi-join on the
+    # unique (key, rank): the work follows the output, however the starts and
+    # loop events of a hot key are arranged.
     if mode == "consecutive":
-        cond = cond & (F.col("__s_run") == F.col("__run"))
-    pairs = starts.join(loops, cond)
+        upper = loops.groupBy(F.col(key).alias("__uk"), F.col("__run").alias("__ur")).agg(
+            F.max("__rank").alias("__upper"))
+        bounded = starts.join(upper, (F.col("__k") == F.col("__uk")) & (F.col("__s_run") == F.col("__ur")))
+    else:
+        upper = loops.groupBy(F.col(key).alias("__uk")).agg(F.max("__rank").alias("__upper"))
+        bounded = starts.join(upper, F.col("__k") == F.col("__uk"))
+    wanted = bounded.filter(F.col("__upper") > F.col("__s_rank")).select(
+        "__k", "start", F.explode(F.sequence(F.col("__s_rank") + 1, F.col("__upper"))).alias("__want"))
+    pairs = wanted.join(loops, (F.col("__k") == F.col(key)) & (F.col("__want") == F.col("__rank")))
     per_start = Window.partitionBy("__k", "start").orderBy("__rank")
     running_loop = per_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     candidates = pairs.withColumn("__loop", F.collect_list("__ev").over(running_loop))
@@ -207,28 +216,34 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
     fwd = running(flagged, by=[key], order=[order], scans={
         "__last_l": Scan("max", F.when(F.col("__is_l"), o), inclusive=False),
         "__last_e": Scan("max", F.when(F.col("__is_e"), o), inclusive=False),
+        "__l_before": Scan("count", F.when(F.col("__is_l"), F.lit(1)), inclusive=False),
     })
     scanned = running(fwd, by=[key], order=[order], descending=True, scans={
         "__next_e": Scan("min", F.when(F.col("__is_e"), o), inclusive=False),
     })
 
     loops = scanned.filter(F.col("__is_l")).select(
-        key, F.col(order).alias("__i"), "__next_e", F.struct(*cols).alias("__ev"))
+        key, F.col(order).alias("__i"), (F.col("__l_before") + 1).alias("__l_rank"), "__next_e",
+        F.struct(*cols).alias("__ev"))
     all_ends = scanned.filter(F.col("__is_e")).select(
-        key, F.col(order).alias("__j"), "__last_l", "__last_e", F.struct(*cols).alias("end"))
+        key, F.col(order).alias("__j"), "__last_l", "__last_e", "__l_before", F.struct(*cols).alias("end"))
     # cut(j): the last loop event before the previous end, looked up on that
     # end's row (an equi-join on a unique key).
     previous = all_ends.select(F.col(key).alias("__pk"), F.col("__j").alias("__pj"),
                                F.col("__last_l").alias("__cut"))
     ends = (all_ends.filter(F.col("__last_l").isNotNull())
             .join(previous, (F.col(key) == F.col("__pk")) & (F.col("__last_e") == F.col("__pj")), "left")
-            .select(key, "__j", "__cut", "end"))
+            .select(key, "__j", "__cut", "__l_before", "end"))
 
     if skip == "none":
-        # Every (loop event, later end) pair is a match; collect each end's
-        # loop events from the latest backwards.
-        pairs = ends.join(loops.withColumnRenamed(key, "__lk"),
-                          (F.col(key) == F.col("__lk")) & (F.col("__i") < F.col("__j")))
+        # Every (loop event, later end) pair is a match. Loop events are
+        # numbered densely per key, so an end lists the ranks before it and
+        # meets them in an equi-join on the unique (key, rank); then each
+        # end's loop events are collected from the latest backwards.
+        wanted = ends.select(key, "__j", "end",
+                             F.explode(F.sequence(F.lit(1).cast("long"), F.col("__l_before"))).alias("__want"))
+        pairs = wanted.join(loops.withColumnRenamed(key, "__lk"),
+                            (F.col(key) == F.col("__lk")) & (F.col("__want") == F.col("__l_rank")))
         per_end = Window.partitionBy(key, "__j").orderBy(F.col("__i").desc())
         pairs = pairs.withColumn("__loop", F.reverse(F.collect_list("__ev").over(
             per_end.rowsBetween(Window.unboundedPreceding, Window.currentRow))))

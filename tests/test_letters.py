@@ -141,3 +141,37 @@ def test_greedy_matches_model(spark, skip):
     fixture = sorted((loop, j) for sid, loop, j in expected if sid == 1)
     want = {"none": 3, "to_next": 3, "to_first": 3, "past_last": 1, "to_last": 2}[skip]
     assert len(fixture) == want
+
+
+# Long one-sided layouts: every loop event before every start (no match), and
+# the reverse (every start with every later loop event).
+LAYOUTS = ["a" * 40 + "c" * 40 + "b", "c" * 25 + "a" * 25 + "b", "b" * 30 + "c" * 30, "c" * 20 + "b" * 20 + "c"]
+
+
+@pytest.mark.parametrize("mode", ["relaxed", "consecutive"])
+def test_loops_on_one_sided_layouts(spark, mode):
+    df = _frame(spark, LAYOUTS)
+    got = loop_matches(df, F.col("s") == "c", F.col("s") == "a", F.col("s") == "b",
+                       key="stream_id", order="seq", mode=mode)
+    offsets, total = [], 0
+    for s in LAYOUTS:
+        offsets.append(total)
+        total += len(s)
+    rows = got.select("stream_id", "start.seq", F.transform("loop", lambda x: x["seq"]), "end.seq").collect()
+    actual = sorted((r[0], r[1] - offsets[r[0]], tuple(x - offsets[r[0]] for x in r[2]), r[3] - offsets[r[0]])
+                    for r in rows)
+    expected = sorted((sid, c, t, b) for sid, s in enumerate(LAYOUTS) for c, t, b in model_loops(s, mode))
+    assert actual == expected
+
+
+def test_greedy_every_pair_on_one_sided_layouts(spark):
+    df = _frame(spark, LAYOUTS)
+    got = greedy_loop_matches(df, F.col("s") == "b", F.col("s") == "c", key="stream_id", order="seq", skip="none")
+    offsets, total = [], 0
+    for s in LAYOUTS:
+        offsets.append(total)
+        total += len(s)
+    rows = got.select("stream_id", F.transform("loop", lambda x: x["seq"]), "end.seq").collect()
+    actual = sorted((r[0], tuple(x - offsets[r[0]] for x in r[1]), r[2] - offsets[r[0]]) for r in rows)
+    expected = sorted((sid, loop, j) for sid, s in enumerate(LAYOUTS) for loop, j in model_greedy(s, "none"))
+    assert actual == expected
