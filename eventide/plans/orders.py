@@ -83,9 +83,15 @@ def export_top_products(report: DataFrame, path: str) -> None:
 
 
 def top_products_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top ten products by quantity, also written as text lines into an hourly folder."""
-    report = top_products(spark, base_dir).persist()
-    export_top_products(report, work_dir(spark, "top_products"))
+    """Top ten products by quantity, also written as text lines into an hourly folder.
+
+    The report is computed once and stored; the text export and the returned
+    rows both read that stored copy.
+    """
+    root = work_dir(spark, "top_products")
+    top_products(spark, base_dir).write.parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    export_top_products(report, f"{root}/export")
     return report
 
 

@@ -27,17 +27,23 @@ from eventide.operators.ordered import Scan, running
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions under ``path``: folders ``v=<id>`` with a success
+    marker (or any such folder when the cluster writes no markers)."""
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    markers = conf.getBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = hpath.getFileSystem(conf)
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if not (status.isDirectory() and name.startswith("v=")):
+            continue
+        if markers and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(name[2:]))
     return sorted(out)
 
 
