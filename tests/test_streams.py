@@ -133,3 +133,19 @@ def test_word_count_with_rocksdb_state(spark):
                 spark.conf.set(k, v)
     got = read_latest(spark, f"{base}/counts", ["word"]).select("word", F.col("count").cast("long"))
     assert assert_same(got, data_dir("odd"), words.CHECKPOINTED_WORD_COUNT_SQL) > 0
+
+
+def test_running_word_count_stream_survives_restart(spark):
+    base = tempfile.mkdtemp(prefix="rwc-restart-", dir="/tmp")
+    src = f"{base}/src"
+    df = _chunks(spark, "text_lines", src, 6)
+    lines = _stream_dir(spark, src, df.schema, 1).select("line_id", "value")
+    q = words.start_running_word_count(lines, f"{base}/updates", f"{base}/ck", console_rows=0,
+                                       trigger={"processingTime": "0 seconds"})
+    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
+        q.awaitTermination(0.5)
+    q.stop()
+    lines = _stream_dir(spark, src, df.schema, 2).select("line_id", "value")
+    await_done(words.start_running_word_count(lines, f"{base}/updates", f"{base}/ck", console_rows=0))
+    got = spark.read.parquet(f"{base}/updates").select("line_id", "pos", "word", "count")
+    assert assert_same(got, data_dir("odd"), words.RUNNING_WORD_COUNT_SQL) > 0
