@@ -236,10 +236,3 @@ SELECT CAST(value % 2 AS INTEGER) AS parity,
 FROM keyed_values WHERE value IS NOT NULL
 GROUP BY 1, 2, 3
 """
-
-__all__ = [
-    "doubled_global_sum", "global_running_sum", "key_running_sum", "parity_running_sum",
-    "count_window_average", "count_window_average_ttl_batch", "monotonic_event_time",
-    "event_time_parity_sum", "processing_time_parity_sum", "parity_arrival_windows",
-    "window_start_ms",
-]
