@@ -91,3 +91,43 @@ def start_running_totals(stream: DataFrame, *, key: str, order: Sequence[str], v
     writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
+
+
+def start_keyed_pairs(stream: DataFrame, *, key: str, order: str, first: str, second: str,
+                      state: str, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                      trigger: dict | None = None):
+    """Adjacent pairs per key on a stream: an event flagged ``first`` directly
+    followed, within its key, by one flagged ``second``.
+
+    ``first`` and ``second`` are boolean columns. Each key's last event is
+    carried between micro-batches in ``<state>/v=<batch id>``, so a pair that
+    spans two batches is found exactly as within one. ``sink(pairs, batch_id)``
+    receives struct columns ``first`` and ``second`` of the stream's columns.
+    """
+    from eventide.operators.patterns import strict_pairs
+
+    spark = stream.sparkSession
+    cols = stream.columns
+    carried_schema = stream.schema.add("__carried", "boolean")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in _versions(spark, state) if v < batch_id]
+        carried = (spark.read.parquet(f"{state}/v={earlier[-1]}") if earlier
+                   else spark.createDataFrame([], carried_schema))
+        events = batch.withColumn("__carried", F.lit(False)).unionByName(carried.withColumn(
+            "__carried", F.lit(True))).persist()
+        try:
+            pairs = strict_pairs(events, F.col(first), F.col(second), by=[key], order=[order])
+            fresh = pairs.filter(~F.col("second.__carried"))
+            sink(fresh.select(F.col(f"first.{key}").alias(key),
+                              F.struct(*[F.col(f"first.{c}") for c in cols]).alias("first"),
+                              F.struct(*[F.col(f"second.{c}") for c in cols]).alias("second")), batch_id)
+            last = events.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__e"))
+            last.select(*[F.col(f"__e.{c}").alias(c) for c in cols], F.lit(True).alias("__carried")) \
+                .write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+        finally:
+            events.unpersist()
+
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()

@@ -149,3 +149,14 @@ def test_running_word_count_stream_survives_restart(spark):
     await_done(words.start_running_word_count(lines, f"{base}/updates", f"{base}/ck", console_rows=0))
     got = spark.read.parquet(f"{base}/updates").select("line_id", "pos", "word", "count")
     assert assert_same(got, data_dir("odd"), words.RUNNING_WORD_COUNT_SQL) > 0
+
+
+def test_search_repeats_across_batches(spark):
+    from eventide.plans import searches
+    base = tempfile.mkdtemp(prefix="search-", dir="/tmp")
+    src = f"{base}/src"
+    df = _chunks(spark, "searches", src, 7)
+    stream = _stream_dir(spark, src, df.schema, 1)
+    await_done(searches.start_search_repeats(stream, f"{base}/pairs", f"{base}/ck"))
+    got = spark.read.parquet(f"{base}/pairs").select("user_name", "first_seq", "second_seq", "n")
+    assert assert_same(got, data_dir("odd"), searches.KEYED_SEARCH_REPEAT_SQL) > 0

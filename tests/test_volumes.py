@@ -10,6 +10,7 @@ CASES = [
     (volumes.volume_line_parse, volumes.VOLUME_LINE_PARSE_SQL),
     (volumes.volume_spike_pairs, volumes.VOLUME_SPIKE_PAIRS_SQL),
     (volumes.volume_spike_within_replay, volumes.VOLUME_SPIKE_WITHIN_REPLAY_SQL),
+    (searches.keyed_search_repeat_batch, searches.KEYED_SEARCH_REPEAT_SQL),
     (searches.keyed_search_repeat, searches.KEYED_SEARCH_REPEAT_SQL),
 ]
 
