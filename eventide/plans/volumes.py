@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from eventide.functions.parse import parse_volume_lines
 from eventide.operators.ordered import Scan, running
 from eventide.operators.patterns import strict_pairs
+from eventide.sources.kafka import values_as_text
+from eventide.streaming.batched import start_keyed_pairs
+from eventide.streaming.runner import write_batch
 from eventide.streaming.stateful import released_adjacent_pairs
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
@@ -75,6 +78,27 @@ def spike_pairs(events: DataFrame, *, event_time: bool, within_ms: int | None =
                         F.col("first.event_id").alias("first_id"), F.col("second.event_id").alias("second_id"))
 
 
+def start_topic_spikes(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Spikes among parsed events of a topic's text lines, in topic order.
+
+    The topic offset orders the single sequence; the last parsed event is
+    carried between micro-batches, so a spike spanning two batches is found.
+    Unparsable lines are not events and never break adjacency.
+    """
+    lines = values_as_text(records).select(F.col("offset").alias("seq"), F.col("value").alias("line"))
+    events, _ = parse_volume_lines(lines)
+    flagged = events.select("seq", "event_id", small_valid().alias("__a"), large_valid().alias("__b"),
+                            F.lit(0).alias("__all"))
+
+    def sink(pairs: DataFrame, batch_id: int) -> None:
+        write_batch(pairs.select(F.col("first.seq").alias("first_seq"), F.col("second.seq").alias("second_seq"),
+                                 F.col("first.event_id").alias("first_id"),
+                                 F.col("second.event_id").alias("second_id")), batch_id, path)
+
+    return start_keyed_pairs(flagged, key="__all", order="seq", first="__a", second="__b",
+                             state=f"{checkpoint}/last", checkpoint=checkpoint, sink=sink, trigger=trigger)
+
+
 def volume_spike_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spikes among parsed events in arrival order."""
     events, _ = parsed_events(spark, base_dir)
