@@ -14,6 +14,7 @@ from eventide.operators.cdc import (
     replica_rows, replica_state,
 )
 from eventide.session import work_dir
+from eventide.sources.kafka import as_records
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import await_done, read_latest, start_changelog
 
@@ -49,14 +50,27 @@ def change_messages_of(log: DataFrame) -> DataFrame:
     return encode_message(row_changes(log)).select("file", "offset", "row_index", "value")
 
 
+def send_messages(messages: DataFrame, path: str) -> None:
+    """Send messages as unkeyed topic records, sorted by log position within each task.
+
+    ``path`` is a folder of topic records; with a broker, the same records go
+    to :func:`eventide.sources.kafka.write_topic`. A consumer orders them by
+    the log position inside each message, since unkeyed records carry no order
+    of their own across topic partitions.
+    """
+    ordered = messages.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset", "row_index")
+    as_records(ordered, F.col("value"), keep=("file", "offset", "row_index")).write.parquet(path)
+
+
 def binlog_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flat JSON change messages, one per changed row, in log position order per task.
+    """Flat JSON change messages, one per changed row, sent unkeyed to a topic in log order.
 
-    Written to a topic with :func:`eventide.sources.kafka.write_topic`
-    (unkeyed); here the messages are returned with their log position.
+    Returns the sent messages with their log position.
     """
     messages = change_messages_of(read_table(spark, base_dir, "change_log"))
-    return messages.sortWithinPartitions("file", "offset", "row_index")
+    topic = work_dir(spark, "change_topic")
+    send_messages(messages, topic)
+    return spark.read.parquet(topic).select("file", "offset", "row_index", "value")
 
 
 # Messages compare as JSON objects: the image's fields, with base_info unless

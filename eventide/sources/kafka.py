@@ -34,9 +34,9 @@ def values_as_text(records: DataFrame) -> DataFrame:
                           F.col("timestamp"))
 
 
-def as_records(df: DataFrame, value: Column) -> DataFrame:
-    """Unkeyed records for a topic: a null ``key`` and ``value`` as text."""
-    return df.select(F.lit(None).cast("string").alias("key"), value.cast("string").alias("value"))
+def as_records(df: DataFrame, value: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unkeyed records for a topic: a null ``key`` and ``value`` as text (plus ``keep`` columns)."""
+    return df.select(*keep, F.lit(None).cast("string").alias("key"), value.cast("string").alias("value"))
 
 
 def write_topic(df: DataFrame, value: Column, servers: str, topic: str) -> None:
