@@ -142,6 +142,32 @@ FROM matches m JOIN ev b ON b.stream_id = m.stream_id AND b.pos = m.b_pos
 LETTER_LOOP_MATCH_SQL = _LOOP_PAIRS + _LOOP_SELECT
 LETTER_LOOP_CONSECUTIVE_SQL = _LOOP_PAIRS + _LOOP_SELECT + " WHERE m.gaps = 0\n"
 
+# Combinations: the first a after a c, extended step by step with any later
+# a, each set ending at the first b after its last chosen a.
+LETTER_LOOP_COMBINATIONS_SQL = _LETTER_BASE.replace("WITH ev AS", "WITH RECURSIVE ev AS", 1) + """,
+a AS (SELECT stream_id, pos, seq, t FROM ev WHERE s = 'a'),
+firsts AS (
+  SELECT c.stream_id, c.seq AS start_seq, c.t AS c_t,
+         (SELECT MIN(a.pos) FROM a WHERE a.stream_id = c.stream_id AND a.pos > c.pos) AS a1
+  FROM ev c WHERE c.s = 'c'
+),
+sets(stream_id, start_seq, c_t, last_pos, seqs, texts) AS (
+  SELECT f.stream_id, f.start_seq, f.c_t, a.pos, [a.seq], [a.t]
+  FROM firsts f JOIN a ON a.stream_id = f.stream_id AND a.pos = f.a1
+  UNION ALL
+  SELECT s.stream_id, s.start_seq, s.c_t, a.pos, list_append(s.seqs, a.seq), list_append(s.texts, a.t)
+  FROM sets s JOIN a ON a.stream_id = s.stream_id AND a.pos > s.last_pos
+),
+ends AS (
+  SELECT s.*, (SELECT MIN(b.pos) FROM ev b WHERE b.stream_id = s.stream_id AND b.s = 'b'
+                                                  AND b.pos > s.last_pos) AS b_pos
+  FROM sets s
+)
+SELECT e.stream_id, e.start_seq, e.seqs AS loop_seqs, b.seq AS end_seq, CAST(len(e.seqs) AS INTEGER) AS loop_len,
+       e.c_t || ' ' || array_to_string(e.texts, ' ') || ' ' || b.t AS text
+FROM ends e JOIN ev b ON b.stream_id = e.stream_id AND b.pos = e.b_pos
+"""
+
 # Greedy b+ then c, visited by end then start, with each skip strategy applied
 # by a recursive walk over the candidates of a stream.
 _GREEDY_BASE = _LETTER_BASE + """,

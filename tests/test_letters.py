@@ -175,3 +175,10 @@ def test_greedy_every_pair_on_one_sided_layouts(spark):
     actual = sorted((r[0], tuple(x - offsets[r[0]] for x in r[1]), r[2] - offsets[r[0]]) for r in rows)
     expected = sorted((sid, loop, j) for sid, s in enumerate(LAYOUTS) for loop, j in model_greedy(s, "none"))
     assert actual == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_combinations_match_sql(spark, folder):
+    base = data_dir(folder)
+    assert assert_same(letters.letter_loop_combinations(spark, base), base,
+                       letters.LETTER_LOOP_COMBINATIONS_SQL) > 0
