@@ -170,6 +170,24 @@ def arrival_fired_window(spark: SparkSession, base_dir: str, rows_per_range: int
                       F.col("fired_by").alias("fired_by_seq"))
 
 
+# Each value is emitted with its window by the first later value of its parity
+# whose window starts later (tested against the sequential held-window map).
+ARRIVAL_FIRED_WINDOW_SQL = """
+WITH v AS (
+  SELECT seq, CAST(value AS BIGINT) AS value, CAST(value % 2 AS INTEGER) AS parity,
+         ts_ms - (((ts_ms % 1000) + 1000) % 1000) AS window_start
+  FROM keyed_values WHERE value IS NOT NULL
+), fired AS (
+  SELECT v.*, (SELECT MIN(x.seq) FROM v x WHERE x.parity = v.parity AND x.seq > v.seq
+                                          AND x.window_start > v.window_start) AS fired_by_seq
+  FROM v
+)
+SELECT parity, window_start, CAST(SUM(value) AS BIGINT) AS sum, fired_by_seq
+FROM fired WHERE fired_by_seq IS NOT NULL
+GROUP BY parity, window_start, fired_by_seq
+"""
+
+
 def monotonic_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stamp each row with the running maximum event time; watermark 500 ms behind."""
     df = read_table(spark, base_dir, TABLE).select("seq", "ts_ms")

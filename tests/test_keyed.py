@@ -14,6 +14,7 @@ CASES = [
     (keyed.monotonic_event_time, keyed.MONOTONIC_EVENT_TIME_SQL),
     (keyed.event_time_parity_sum, keyed.EVENT_TIME_PARITY_SUM_SQL),
     (keyed.processing_time_parity_sum, keyed.PROCESSING_TIME_PARITY_SUM_SQL),
+    (keyed.arrival_fired_window, keyed.ARRIVAL_FIRED_WINDOW_SQL),
 ]
 
 
