@@ -9,9 +9,11 @@ relational steps:
   unique, so no join partition is skewed;
 * "followed by" (relaxed contiguity) joins a start to the next matching end
   found by a backward scan;
-* loops (``c a+ b``, ``b+ c``) pair starts with candidate loop events of the
-  same key; the pairs are the matches themselves, so the work follows the size
-  of the output. Their loop events are collected per start by a window.
+* loops (``c a+ b``, ``b+ c``) number loop events densely per key; a start
+  lists the ranks it can use and meets them in an equi-join on the unique
+  ``(key, rank)``, so the work follows the size of the output however a hot
+  key's events are laid out. Loop events are collected per start by a window,
+  or per end by an equi-key aggregation.
 
 After-match skip strategies for a greedy loop are evaluated in closed form from
 per-event scan values instead of visiting matches one by one; see
