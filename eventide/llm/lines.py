@@ -125,7 +125,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
     variants = texts.select("text", "line", "start", "end").mapInArrow(_variants, "variant bigint, gap int, line bigint")
     met = variants.groupBy("variant").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter("least < most")
-    met = variants.join(met.select("variant"), "variant").join(texts.select("line", "at"), "line")
+    met = saved(variants.join(met.select("variant"), "variant").join(texts.select("line", "at"), "line"))
     # A replaced character leaves the same gap in both lines; an added one leaves the whole other line.
     by_gap = met.filter("gap >= 0").groupBy("variant", "gap").agg(F.min("at").alias("earliest"))
     whole = met.filter("gap = -1").select("variant", F.col("at").alias("earliest"))
