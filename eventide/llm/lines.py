@@ -152,11 +152,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     lines = docs.select("id", "doc", F.explode(keys(text_bytes("text"))).alias("l"))
     lines = saved(lines.select(F.struct("id", "doc", "l.pos").alias("at"), "l.line", "l.halves"))
-    firsts = lines.groupBy("line").agg(F.min(F.struct("at", "halves")).alias("first")).select("line", "first.*")
+    firsts = lines.groupBy("line").agg(
+        F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")).select("line", "first.*", "n")
     firsts = saved(firsts)
-    near = _near_repeats(docs, firsts).withColumn("near", F.lit(True))
-    known = firsts.select("line", F.col("at").alias("first")).join(near, "line", "left")
-    repeats = lines.select("line", "at").join(known, "line").filter("near or at <> first")
+    near = saved(_near_repeats(docs, firsts))
+    known = firsts.filter("n > 1").select("line", F.col("at").alias("first"))
+    exact = join_saved(lines.select("line", "at"), known, "line").filter("at <> first").select("at")
+    repeats = exact.union(join_saved(lines.select("line", "at"), near, "line").select("at"))
     return repeats.groupBy("at.doc").agg(F.collect_set("at.pos").alias("repeats"))
 
 
