@@ -9,8 +9,8 @@ from eventide.functions.text import split_tokens
 
 # Event time text: exactly yyyy-MM-dd HH:mm:ss, read as UTC.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_INTEGER_SHAPE = r"^-?[0-9]+$"
+_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 
 def delimited_fields(line: Column, delimiter: str = ",") -> Column:

@@ -20,8 +20,9 @@ NON_WORD_RUN = r"[^A-Za-z0-9_]+"
 
 
 def split_tokens(line: Column, delimiter: str = SPACE) -> Column:
-    """``ARRAY<STRING>`` of the tokens of ``line`` split on the ``delimiter`` regex."""
-    trimmed = F.regexp_replace(line, f"(?:{delimiter})+\\z", "")
+    """``ARRAY<STRING>`` of the tokens of ``line`` split on ``delimiter``: one character, a class, or a run of one."""
+    # From the back, trailing delimiters come first, so one look finds them in any line.
+    trimmed = F.reverse(F.regexp_replace(F.reverse(line), f"^(?:{delimiter})+", ""))
     return (F.when(line.isNull(), F.lit(None))
             .when(line == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_OPS_WITH_AFTER_IMAGE = ("INSERT", "UPDATE")
-_BASE_INFO_SHAPE = r"^(.*)-([0-9]+)-([^-]*)-([0-9]+)-([^-]*)$"
-_INTEGER_SHAPE = r"^-?[0-9]+$"
+_BASE_INFO_SHAPE = r"^(.*)-([0-9]+)-([^-]*)-([0-9]+)-([^-]*)\z"
+_INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 
 def distinct_entries(log: DataFrame, key: Sequence[str] = ("file", "offset")) -> DataFrame:
@@ -77,25 +77,39 @@ def strict_long(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_SHAPE), text.try_cast("long"))
 
 
+def json_object(text: Column) -> Column:
+    """``MAP<STRING,STRING>`` of a text that is one JSON object and nothing else; otherwise null.
+
+    The parser stops after the first value, so the text is read once inside a
+    list and once inside an object: what follows the value breaks one of them.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    inside = F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), "m map<string,string>", strict)
+    return F.when(F.size(listed) == 1, inside["m"])
+
+
 def decode_messages(messages: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """Decode JSON change messages into typed user change rows.
 
     Returns ``(changes, quarantine)``. A message goes to quarantine when it
     is not a JSON object, lacks a ``base_info`` of the form
     ``file-offset-db-execute_ms-op`` (split from the right, so the file name
-    may hold dashes), or has no integer ``userId``. The other columns of
+    may hold dashes; both numbers must fit in 64 bits), or has no integer
+    ``userId``. The other columns of
     ``messages`` are kept on both sides.
     """
-    parsed = messages.withColumn("__m", F.from_json(F.col(value), "map<string,string>"))
+    parsed = messages.withColumn("__m", json_object(F.col(value)))
     info = F.col("__m")["base_info"]
     parts = [F.regexp_extract(info, _BASE_INFO_SHAPE, i) for i in range(1, 6)]
-    staged = parsed.withColumn("__ok", F.coalesce(info.rlike(_BASE_INFO_SHAPE), F.lit(False))) \
+    numbers = parts[1].try_cast("long").isNotNull() & parts[3].try_cast("long").isNotNull()
+    staged = parsed.withColumn("__ok", F.coalesce(info.rlike(_BASE_INFO_SHAPE) & numbers, F.lit(False))) \
         .withColumn("__uid", strict_long(F.col("__m")["userId"]))
     good = staged.filter(F.col("__ok") & F.col("__uid").isNotNull())
     changes = good.select(
         *[c for c in messages.columns if c != value],
-        parts[0].alias("file"), parts[1].cast("long").alias("log_offset"), parts[2].alias("db"),
-        parts[3].cast("long").alias("execute_ms"), parts[4].alias("op"),
+        parts[0].alias("file"), parts[1].try_cast("long").alias("log_offset"), parts[2].alias("db"),
+        parts[3].try_cast("long").alias("execute_ms"), parts[4].alias("op"),
         F.col("__uid").alias("user_id"), F.col("__m")["userName"].alias("user_name"),
         strict_long(F.col("__m")["userAge"]).try_cast("int").alias("user_age"))
     quarantine = staged.filter(~(F.col("__ok") & F.col("__uid").isNotNull())).drop("__m", "__ok", "__uid")
@@ -114,6 +128,34 @@ def replica_state(changes: DataFrame, *, key: str, position: Sequence[str], valu
         F.max(F.when(is_value, F.struct(pos.alias("pos"), *[F.col(v) for v in values]))).alias("latest"))
 
 
+def newest_messages(changes: DataFrame, *, key: str, log: Sequence[str], sent: Sequence[str], text: str,
+                    values: Sequence[str], op: str = "op") -> DataFrame:
+    """What a replica must remember of change messages, some of which were sent more than once.
+
+    Per key, once for its presence (INSERT, DELETE) and once for its values
+    (INSERT, UPDATE), these are the messages at the highest ``log`` position: one
+    per distinct ``text``, with its earliest ``sent`` position. The result of
+    several batches, put together, may go through here again; order, repeats
+    and the time between copies don't matter.
+    """
+    sides = F.expr(f"""filter(array(IF({op} IN ('INSERT', 'DELETE'), 'presence', NULL),
+                                    IF({op} IN ('INSERT', 'UPDATE'), 'values', NULL)), s -> s IS NOT NULL)""")
+    side = F.col("side") if "side" in changes.columns else F.explode(sides).alias("side")
+    rows = changes.select(key, side, F.struct(*log).alias("at"), text, F.struct(*sent, op, *values).alias("message"))
+    top = rows.groupBy(key, "side").agg(F.max("at").alias("at"))
+    kept = rows.join(top, [key, "side", "at"]).groupBy(key, "side", "at", text).agg(F.min("message").alias("message"))
+    return kept.select(key, "side", "at.*", text, "message.*")
+
+
+def messages_state(newest: DataFrame, *, key: str, sent: Sequence[str], values: Sequence[str],
+                   op: str = "op") -> DataFrame:
+    """The state (see :func:`replica_state`) that follows from the newest messages: the last one sent decides."""
+    pos = F.struct(*sent)
+    return newest.groupBy(key).agg(
+        F.max(F.when(F.col("side") == "presence", F.struct(pos.alias("pos"), F.col(op).alias("op")))).alias("presence"),
+        F.max(F.when(F.col("side") == "values", F.struct(pos.alias("pos"), *values))).alias("latest"))
+
+
 def merge_states(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     """Combine two replica states; associative, commutative and idempotent."""
     both = a.unionByName(b)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from eventide.operators.cdc import (
     apply_changes, decode_messages, distinct_entries, encode_message, flatten_entries, image_map,
-    replica_rows, replica_state,
+    messages_state, newest_messages, replica_rows,
 )
 from eventide.session import work_dir
 from eventide.sources.kafka import as_records
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import await_done, read_latest, start_changelog
+from eventide.streaming.runner import AVAILABLE_NOW, await_done, write_batch
 
 USER_TABLE = "user_profile"
 USER_VALUES = ("user_name", "user_age")
@@ -120,51 +120,53 @@ WHERE regexp_full_match(bi, '(.*)-([0-9]+)-([^-]*)-([0-9]+)-([^-]*)')
   AND regexp_full_match(uid, '-?[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL
 """
 
-MESSAGE_POSITION = ("file", "log_offset", "kafka_ts", "kafka_partition", "kafka_offset")
+# Changes apply in log order; between messages at one log position the topic's order decides.
+LOG_POSITION = ("file", "log_offset")
+SENT_POSITION = ("kafka_ts", "kafka_partition", "kafka_offset")
 
 
-def decoded_changes(messages: DataFrame) -> DataFrame:
-    """Decoded user changes with one copy of each message sent twice."""
-    changes, _ = decode_messages(messages.dropDuplicates(["value"]))
-    return changes
+def newest_changes(messages: DataFrame) -> DataFrame:
+    """Decode messages and keep what the user replica must remember of them."""
+    changes, _ = decode_messages(messages.withColumn("text", F.col("value")))
+    return newest_messages(changes, key="user_id", log=LOG_POSITION, sent=SENT_POSITION, text="text", values=USER_VALUES)
+
+
+def replica_of(newest: DataFrame) -> DataFrame:
+    """The user replica from the remembered changes of any number of batches."""
+    merged = newest_messages(newest, key="user_id", log=LOG_POSITION, sent=SENT_POSITION, text="text", values=USER_VALUES)
+    state = messages_state(merged, key="user_id", sent=SENT_POSITION, values=USER_VALUES)
+    return replica_rows(state, key="user_id", values=USER_VALUES)
 
 
 def replicate_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user replica after applying every change message, in one batch."""
-    messages = read_table(spark, base_dir, "change_messages").select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value")
-    return apply_changes(decoded_changes(messages), key="user_id", position=MESSAGE_POSITION,
-                         values=USER_VALUES)
+    return replica_of(newest_changes(read_table(spark, base_dir, "change_messages")))
 
 
 def start_replication(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Streaming replication: the per-user state is a streaming aggregation.
+    """Streaming replication: each micro-batch writes what must be remembered of its changes to ``path``.
 
-    Each micro-batch emits the users whose state changed; the change log at
-    ``path`` holds the newest state per user. Because the state is a maximum
-    by log position, batches may carry changes out of log order, and a
-    replayed batch leaves the state as it was. For a database replica, turn
-    each batch into :func:`eventide.operators.cdc.merge_rows` and pass them to
+    :func:`replica_of` over ``path`` is the replica. Batches can be put together
+    in any order and a replayed one replaces itself, so topic partitions may lag
+    behind each other, and messages be sent again, by any time. For a database
+    replica, turn the state of the users in a batch into
+    :func:`eventide.operators.cdc.merge_rows` and pass them to
     :func:`eventide.sources.jdbc.apply_batch`, which merges them in one
     transaction.
     """
-    # A message sent again carries the same text; copies within an hour of
-    # produce time are dropped, which bounds the state kept for deduplication.
-    once = messages.withWatermark("kafka_ts", "1 hour").dropDuplicatesWithinWatermark(["value"])
-    changes, _ = decode_messages(once)
-    state = replica_state(changes, key="user_id", position=MESSAGE_POSITION, values=USER_VALUES)
-    return start_changelog(state, path, checkpoint, output_mode="update", trigger=trigger,
-                           name=None)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(newest_changes(batch), batch_id, path)
+
+    return (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def replicate_user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume the change messages as a stream and maintain the user replica."""
     root = work_dir(spark, "user_replica")
-    messages = stream_table(spark, base_dir, "change_messages").select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value")
-    await_done(start_replication(messages, f"{root}/state", f"{root}/checkpoint"))
-    state = read_latest(spark, f"{root}/state", ["user_id"])
-    return replica_rows(state, key="user_id", values=USER_VALUES)
+    messages = stream_table(spark, base_dir, "change_messages")
+    await_done(start_replication(messages, f"{root}/changes", f"{root}/checkpoint"))
+    return replica_of(spark.read.parquet(f"{root}/changes"))
 
 
 def _replica_sql(changes_cte: str, position: str) -> str:
@@ -185,7 +187,7 @@ FROM latest l JOIN presence s ON s.user_id = l.user_id WHERE s.op = 'INSERT'
 REPLICATE_USER_CHANGES_SQL = _replica_sql("""
 WITH msgs AS (
   SELECT DISTINCT ON (value) kafka_partition, kafka_offset, kafka_ts, value
-  FROM change_messages ORDER BY value, kafka_partition, kafka_offset
+  FROM change_messages ORDER BY value, kafka_ts, kafka_partition, kafka_offset
 ), m AS (
   SELECT kafka_partition, kafka_offset, kafka_ts,
          CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j

@@ -40,12 +40,9 @@ def rocksdb_state_conf(incremental: bool = True) -> dict[str, str]:
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def await_done(query, timeout_seconds: float = 3600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; raise if it failed or hung."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds} s")
+def await_done(query) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes; raise if it failed."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

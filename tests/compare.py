@@ -12,6 +12,11 @@ TABLES = [
 ]
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck_rows(base_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

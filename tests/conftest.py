@@ -1,16 +1,7 @@
-import os
-
 import pytest
 
 from eventide.session import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

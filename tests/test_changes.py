@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same, data_dir
 from eventide.plans import changes
-from compare import assert_same
-from conftest import data_dir
+from eventide.streaming.runner import await_done
 
 CASES = [
     (changes.binlog_row_changes, changes.BINLOG_ROW_CHANGES_SQL),
@@ -50,12 +50,38 @@ def test_replay_of_fixture_log(spark):
         rows.append((0, i, value))
     messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string") \
         .withColumn("kafka_ts", F.current_timestamp())
-    decoded = changes.decoded_changes(messages)
-    from eventide.operators.cdc import apply_changes
-    replica = apply_changes(decoded, key="user_id", position=changes.MESSAGE_POSITION, values=changes.USER_VALUES)
+    replica = changes.replica_of(changes.newest_changes(messages))
     assert [tuple(r) for r in replica.collect()] == [(1, "ann", 31)]
 
 
+def test_lagging_partitions_and_late_copies(spark, tmp_path):
+    # The topic's partitions arrive one after another, hours apart, then the first one again, with a stop in between.
+    base = data_dir("odd")
+    messages = spark.read.parquet(f"{base}/change_messages.parquet")
+    whole = sorted(map(tuple, changes.replicate_batch(spark, base).collect()), key=str)
+    landing, log, checkpoint = (str(tmp_path / name) for name in ("landing", "log", "checkpoint"))
+    partitions = sorted(r[0] for r in messages.select("kafka_partition").distinct().collect())
+    for partition in [*partitions, partitions[0]]:
+        part = messages.filter(F.col("kafka_partition") == partition)
+        part.coalesce(1).write.mode("append").parquet(landing)
+        if partition % 3 == 0:
+            await_done(changes.start_replication(spark.readStream.schema(messages.schema).parquet(landing), log, checkpoint))
+    await_done(changes.start_replication(spark.readStream.schema(messages.schema).parquet(landing), log, checkpoint))
+    assert sorted(map(tuple, changes.replica_of(spark.read.parquet(log)).collect()), key=str) == whole
+
+
+def test_only_whole_json_objects_decode(spark):
+    from eventide.operators.cdc import decode_messages
+    # Made-up messages: one that is right, then ones that must be set aside.
+    good = '{"base_info":"db-00-bin.1-17-shop-99-INSERT","userId":"5","userName":"ann","userAge":"x"}'
+    bad = [good + " x", good + good, f"{good},{good}", good.replace('"', "'"), good.replace("-17-", "-" + "9" * 20 + "-"),
+           good.replace("-99-", "-" + "9" * 20 + "-"), good.replace('"5"', '"5\\n"'), good.replace("INSERT", "INSERT\\n-"),
+           f"[{good}]", good + "],[" + good, "", "heartbeat", "null", None, '{"userId":"5"}', good.replace('"5"', '"5.0"')]
+    decoded, aside = decode_messages(spark.createDataFrame([(v,) for v in [good, *bad]], "value string"))
+    assert [(r.file, r.log_offset, r.user_id, r.user_age) for r in decoded.collect()] == [("db-00-bin.1", 17, 5, None)]
+    assert aside.count() == len(bad)
+
+
 def test_merge_rows_from_state(spark):
     from eventide.operators.cdc import merge_rows, replica_state
     # Made-up decoded changes for three users, in log position order.

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
+from compare import data_dir
 from eventide.plans import keyed
-from conftest import data_dir
 
 
 def model(rows):

@@ -23,6 +23,18 @@ def test_non_word_tokens(spark):
     assert got == [["hello", "world"], [], ["", "a"], ["caf", "au", "lait"], ["", "go_1"]]
 
 
+def test_long_runs_of_separators_are_quick(spark):
+    import time
+    line = "," * 100_000 + "a"
+    start = time.perf_counter()
+    assert _one(spark, split_tokens(F.col("v"), NON_WORD_RUN), [line, line + "日" * 100_000]) == [["", "a"]] * 2
+    assert time.perf_counter() - start < 5  # takes hours if each separator is tried anew
+
+
+def test_integers_end_with_the_text(spark):
+    assert _one(spark, strict_int(F.col("v")), ["12", "12\r", "12\n", "-3", "--3"]) == [12, None, None, -3, None]
+
+
 def test_code_points(spark):
     # A made-up name with an emoji outside the basic plane and a trailing space.
     got = _one(spark, code_points(F.col("v")), ["ab ", "", None, "x😀y"])

@@ -1,8 +1,7 @@
 import pytest
 
 from eventide.plans import keyed
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 CASES = [
     (keyed.doubled_global_sum, keyed.DOUBLED_GLOBAL_SUM_SQL),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.patterns import greedy_loop_matches, loop_matches
 from eventide.plans import letters
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 CASES = [
     (letters.letter_followed_by, letters.LETTER_FOLLOWED_BY_SQL),

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from eventide.operators.ordered import Scan, running
-from conftest import data_dir
 
 
 def _plain(df, by, desc):

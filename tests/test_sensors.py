@@ -1,8 +1,7 @@
 import pytest
 
 from eventide.plans import sensors
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 CASES = [
     (sensors.watermark_trace, sensors.WATERMARK_TRACE_SQL),

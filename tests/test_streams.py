@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import items, keyed, words
 from eventide.streaming.runner import await_done, read_latest
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 CASES = [
     (words.checkpointed_word_count, words.CHECKPOINTED_WORD_COUNT_SQL),

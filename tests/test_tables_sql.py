@@ -3,8 +3,7 @@
 import pytest
 
 from eventide.plans import items, orders, words
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 CASES = [
     (orders.order_table_load, orders.ORDER_TABLE_LOAD_SQL),

@@ -3,8 +3,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parse import parse_volume_lines
 from eventide.plans import searches, volumes
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 CASES = [
     (volumes.volume_line_parse, volumes.VOLUME_LINE_PARSE_SQL),
