@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from eventide.llm.shared import saved, text_bytes
 from eventide.sources.tables import read_table
@@ -31,6 +32,8 @@ _FOLD |= {c: " " for c in (*range(0xA0, 0xC0), *range(0x2000, 0x2070), 0x3000, 0
 # Labelled documents that a lexicon is learned from at most, and the terms that it keeps.
 SAMPLE_DOCUMENTS = 20_000
 LEXICON_TERMS = 5_000
+# Terms of a lexicon must stand out by far more than chance.
+_LEAST_SURPRISE = 8
 
 
 def fold(text: str) -> str:
@@ -77,6 +80,28 @@ def density(text: str, lexicon: Lexicon) -> float:
     return total / math.log(math.e + folded.count(" "))
 
 
+def copy_marks(text: str) -> tuple[int, int, int]:
+    """Three extreme hashes over runs of five words, most of which copies share even if some words differ."""
+    found = fold(text).split()
+    runs = [" ".join(found[i:i + 5]) for i in range(max(1, len(found) - 4))]
+    hashes = np.fromiter((xxh3_64_intdigest(r.encode()) for r in runs), "u8", len(runs))
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+    return tuple(np.array([hashes.min(), hashes.max(), mixed.min()]).view("i8").tolist())
+
+
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One of each group of copies, so that chance words of a text that was copied often don't count often."""
+    @F.arrow_udf("array<bigint>")
+    def marks(column: pa.Array) -> pa.Array:
+        return pa.array((copy_marks(t.as_py().decode()) for t in column), pa.list_(pa.int64()))
+
+    marked = texts.withColumn("marks", marks("text"))
+    marked = marked.select(*texts.columns, *(F.col("marks")[i].alias(f"mark{i}") for i in range(3)))
+    for i in range(3):
+        marked = marked.dropDuplicates([f"mark{i}"])
+    return marked.select(*texts.columns)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per term the toxic and other documents that hold it, summed over one task's share of the sample."""
     counts = Counter(), Counter()
@@ -98,9 +123,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "toxic", sample: int = SAMPLE_DOCUMENTS, size: int = LEXICON_TERMS) -> Lexicon:
     """Learn weights from labelled documents (label 1 toxic, 0 not; others are ignored).
 
-    At most about ``sample`` labels are used, chosen by a hash of their id. Half
-    of their texts give the weights: the logarithm of how much more often toxic
-    texts hold a term. The other half set the curve from density to score.
+    At most about ``sample`` labels are used, chosen by a hash of their id. Four
+    fifths of their texts give the weights: the logarithm of how much more often
+    toxic texts hold a term. The others set the curve from density to score.
     Without toxic examples the lexicon is empty and every score is low.
     """
     places = 1_000_000
@@ -110,17 +135,22 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     labels = labels.filter(F.col("place") < places * sample // max(1, labels.count()))
     chosen = docs.select(F.col(id_col).alias("labelled"), text_bytes(text_col).alias("text")).join(
         F.broadcast(labels), "labelled").select("text", "toxic", "place")
-    chosen = saved(chosen)
-    teach, tune = chosen.filter("place % 2 = 0"), chosen.filter("place % 2 = 1")
+    chosen = saved(_without_copies(chosen))
+    teach, tune = chosen.filter("place % 5 > 0"), chosen.filter("place % 5 = 0")
 
     totals = {r.toxic: r["count"] for r in teach.groupBy("toxic").count().collect()}
     if not totals.get(1):
         return Lexicon(())
     counted = teach.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, other long")
     odds = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("other") + 0.5) / (totals.get(0, 0) + 1))
+    # How unlikely so many toxic texts would hold the term if it meant nothing (Chernoff's bound, as a logarithm).
+    texts, share = F.col("toxic") + F.col("other"), totals[1] / (totals[1] + totals.get(0, 0))
+    surprise = F.col("toxic") * F.log(F.col("toxic") / texts / share) + F.when(F.col("other") == 0, 0.0).otherwise(
+        F.col("other") * F.log(F.col("other") / texts / max(1 - share, 1e-9)))
     found = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter(
-        "toxic >= 3").select("term", odds.alias("weight"), "toxic").filter("weight > 2").orderBy(
-        F.desc(F.col("weight") * F.sqrt("toxic")), "term").limit(size).collect()
+        "toxic > 0").select("term", odds.alias("weight"), surprise.alias("surprise")).filter(
+        (F.col("weight") > 2) & (F.col("surprise") > _LEAST_SURPRISE)).orderBy(
+        F.desc("surprise"), "term").limit(size).collect()
     weights: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (len(r.term), r.term)):
         stems = (row.term[:n] for n in range(4, len(row.term)))
