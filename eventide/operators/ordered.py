@@ -7,18 +7,17 @@ under skew, when one key holds a large share of the rows.
 ``running`` computes the same values in two levels instead:
 
 1. The order column is cut into contiguous ranges of about
-   ``rows_per_range`` rows. Range bounds come from one scalar subquery
-   returning (min, max, count), which Spark runs once and inlines.
+   ``rows_per_range`` rows, at quantiles of its values. One aggregation finds
+   them, so gaps and far-off values don't fill a range.
 2. Each (key, range) is scanned by a window; these groups are bounded by the
    range size whatever the key skew.
 3. Per (key, range) totals form a small table; an exclusive prefix over ranges
    gives each group the total of everything before it.
 4. The prefix is joined back and combined with the in-range value.
 
-With no key the totals table has one row per range, at most
-:data:`MAX_RANGES` rows whatever the input size, so it is broadcast. With keys it has at most
-one row per (key, range) and is joined by a shuffle on the same columns the
-window already partitioned by.
+The totals table has one row per (key, range) and is joined on the columns that
+the window already partitioned by, so only the small table is shuffled again;
+adaptive execution broadcasts it where its measured size allows.
 """
 
 from __future__ import annotations
@@ -33,11 +32,8 @@ from eventide.session import checkpoint_root
 
 # About a million rows per range keeps one range well inside a task's memory.
 ROWS_PER_RANGE = 1 << 20
-# At most this many ranges, whatever the input size: the per-range totals of
-# an unkeyed scan are broadcast, and this caps that table (a few MB). Beyond
-# 2^36 rows the ranges grow instead; a range is sorted with spilling, so a
-# larger range costs time, not memory.
-MAX_RANGES = 1 << 16
+# Quantiles that ranges are cut at: one less than a power of two, for binary search.
+QUANTILES = 1023
 
 _RANGE = "__range"
 # Name of the range column: add it once with :func:`with_range_id` before a
@@ -52,12 +48,14 @@ class Scan:
 
     ``kind`` is ``sum``, ``count``, ``max`` or ``min``. With ``inclusive``
     the current row counts; otherwise only strictly earlier rows do, and the
-    result is null for the first row of a key.
+    result is null for the first row of a key. With ``backward`` the rows after
+    the current one take the place of those before it.
     """
 
     kind: str
     expr: Column
     inclusive: bool = True
+    backward: bool = False
 
 
 def _local_fn(kind: str, col: Column) -> Column:
@@ -81,16 +79,27 @@ def _combine(kind: str, before: Column, local: Column) -> Column:
 
 def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE,
                   name: str = _RANGE) -> DataFrame:
-    """Add ``name`` = index of the contiguous range of ``order_col`` a row falls in."""
-    stats = df.select(F.col(order_col).alias("o")).agg(
-        F.struct(F.min("o").alias("lo"), F.max("o").alias("hi"), F.count("o").alias("n")).alias("s"))
-    bounds = stats.scalar()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-    span = hi.cast("double") - lo.cast("double") + F.lit(1.0)
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_range)) / F.greatest(n, F.lit(1))),
-                       F.ceil(span / F.lit(float(MAX_RANGES))))
-    offset = F.col(order_col) - lo
-    return df.withColumn(name, F.floor(offset / width).cast("long"))
+    """Add ``name`` = index of the contiguous range of ``order_col`` a row falls in.
+
+    ``order_col`` is an integer column. Its count and quantiles are read first, in
+    one job that returns a fixed number of values. Between two quantiles, ranges
+    have equal widths.
+    """
+    o = F.col(order_col)
+    slices = QUANTILES + 1
+    stats = df.agg(F.count(o).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi"), F.percentile_approx(
+        o, [i / slices for i in range(1, slices)], 10 * slices).alias("cuts")).first()
+    ranges = -(-stats["n"] // rows_per_range)
+    if ranges <= 1:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    edges = F.lit([stats["lo"], *sorted(stats["cuts"]), stats["hi"] + 1])
+    steps = F.lit([slices >> i for i in range(1, slices.bit_length())])
+    # The last edge at or below the value, found by halving steps.
+    below = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(edges, i + step) <= o, i + step).otherwise(i))
+    placed = df.withColumn("__slice", below)
+    lower, upper = F.get(edges, F.col("__slice")), F.get(edges, F.col("__slice") + 1)
+    share = F.col("__slice") + (o - lower).cast("double") / (upper - lower)
+    return placed.withColumn(name, F.floor(share * ranges / slices).cast("long")).drop("__slice")
 
 
 def with_balanced_range_id(df: DataFrame, order: Sequence[str], num_ranges: int,
@@ -134,33 +143,32 @@ def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
         ranged = with_balanced_range_id(df, order, n)
     else:
         ranged = with_range_id(df, order[0], rows_per_range)
-    sort = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
-    w = Window.partitionBy(*by, _RANGE).orderBy(*sort)
-    inclusive_frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exclusive_frame = w.rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(spec: Scan, partition: Sequence[str], columns: Sequence[str], inclusive: bool):
+        """The rows that ``spec`` has passed, in its own direction."""
+        back = spec.backward != descending
+        sort = [F.col(c).desc() if back else F.col(c) for c in columns]
+        return Window.partitionBy(*partition).orderBy(*sort).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
     value_cols = {f"__v_{name}": spec.expr for name, spec in scans.items()}
     ranged = ranged.select("*", *[expr.alias(col) for col, expr in value_cols.items()])
 
     local = ranged
     for name, spec in scans.items():
-        frame = inclusive_frame if spec.inclusive else exclusive_frame
+        frame = earlier(spec, [*by, _RANGE], order, spec.inclusive)
         local = local.withColumn(f"__l_{name}", _local_fn(spec.kind, F.col(f"__v_{name}")).over(frame))
 
     totals = ranged.groupBy(*by, _RANGE).agg(
         *[_local_fn(spec.kind, F.col(f"__v_{name}")).alias(f"__t_{name}")
           for name, spec in scans.items()])
-    range_order = F.col(_RANGE).desc() if descending else F.col(_RANGE)
-    before = Window.partitionBy(*by).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *[F.col(k).alias(f"__k_{k}") for k in by], F.col(_RANGE).alias("__k_range"),
-        *[_merge_fn(spec.kind, F.col(f"__t_{name}")).over(before).alias(f"__p_{name}")
+        *[_merge_fn(spec.kind, F.col(f"__t_{name}")).over(earlier(spec, by, [_RANGE], False)).alias(f"__p_{name}")
           for name, spec in scans.items()])
 
     cond = [F.col(_RANGE) == F.col("__k_range")]
     cond += [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in by]
-    if not by:
-        prefix = F.broadcast(prefix)
     joined = local.join(prefix, on=cond, how="left")
 
     out = joined

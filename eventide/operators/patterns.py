@@ -30,7 +30,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Scan, running, with_range_id
+from eventide.operators.ordered import Scan, running
+from eventide.session import checkpoint_root
+
+# Loop events of a combination that one list of subsets covers.
+SUBSET_BITS = 20
 
 SKIP_STRATEGIES = ("none", "to_next", "past_last", "to_first", "to_last")
 
@@ -84,6 +88,12 @@ def followed_by_first(events: DataFrame, start: Column, end: Column, *, key: str
     return joined.select(key, "start", "end")
 
 
+def _written_once(df: DataFrame) -> DataFrame:
+    """A reliable copy of scanned events, for plans that read them on several branches."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *, key: str,
                  order: str, mode: str = "relaxed") -> DataFrame:
     """``start``, then one or more ``loop`` events, then ``end``; other events may sit between stages.
@@ -107,24 +117,18 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     if mode not in ("relaxed", "consecutive", "combinations"):
         raise ValueError(f"unknown loop mode {mode!r}")
     cols = events.columns
-    flagged = (with_range_id(events, order)
+    flagged = (events
                .withColumn("__is_s", F.coalesce(start, F.lit(False)))
                .withColumn("__is_l", F.coalesce(loop, F.lit(False)))
                .withColumn("__is_e", F.coalesce(end, F.lit(False))))
-    fwd = running(flagged, by=[key], order=[order], scans={
+    both = _written_once(running(flagged, by=[key], order=[order], scans={
         "__pos": Scan("count", F.lit(1)),
         "__rank": Scan("count", F.when(F.col("__is_l"), F.lit(1))),
-    })
-    both = running(fwd, by=[key], order=[order], descending=True, scans={
-        "__next_end": Scan("min", F.when(F.col("__is_e"), F.col(order)), inclusive=False),
-        "__next_l_pos": Scan("min", F.when(F.col("__is_l"), F.col("__pos")), inclusive=False),
-    })
-
-    # A gap-free run of loop events keeps position - rank constant; the run a
-    # start's loop begins with is that of the first loop event after it.
+        "__next_end": Scan("min", F.when(F.col("__is_e"), F.col(order)), inclusive=False, backward=True),
+    }))
+
     starts = both.filter(F.col("__is_s")).select(
-        F.col(key).alias("__k"), F.col("__rank").alias("__s_rank"),
-        (F.col("__next_l_pos") - F.col("__rank") - 1).alias("__s_run"), F.struct(*cols).alias("start"))
+        F.col(key).alias("__k"), F.col("__rank").alias("__s_rank"), F.struct(*cols).alias("start"))
     # Loop events with no end after them sit at the tail of a key and can be
     # in no match; the running loop lists never need them.
     loops = both.filter(F.col("__is_l") & F.col("__next_end").isNotNull()).select(
@@ -140,6 +144,11 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
     # unique (key, rank): the work follows the output, however the starts and
     # loop events of a hot key are arranged.
     if mode == "consecutive":
+        # A gap-free run of loop events keeps position - rank constant; a
+        # start's loop lies in the run of the first loop event after it.
+        first = loops.select(F.col(key).alias("__fk"), (F.col("__rank") - 1).alias("__fr"),
+                             F.col("__run").alias("__s_run"))
+        starts = starts.join(first, (F.col("__k") == F.col("__fk")) & (F.col("__s_rank") == F.col("__fr")))
         upper = loops.groupBy(F.col(key).alias("__uk"), F.col("__run").alias("__ur")).agg(
             F.max("__rank").alias("__upper"))
         bounded = starts.join(upper, (F.col("__k") == F.col("__uk")) & (F.col("__s_run") == F.col("__ur")))
@@ -162,11 +171,14 @@ def loop_matches(events: DataFrame, start: Column, loop: Column, end: Column, *,
 def _loop_subsets(matches: DataFrame) -> DataFrame:
     """Expand each (start, l1..lk, end) into every loop ``l1 + subset(l2..l(k-1)) + lk``."""
     inner = "greatest(size(loop) - 2, 0)"
-    # A 64-bit mask enumerates the subsets; longer loops cannot be listed at all.
-    masks = F.expr(f"sequence(0L, CASE WHEN {inner} > 62 THEN "
-                   f"raise_error('loop too long to enumerate its subsets') "
-                   f"ELSE shiftleft(1L, {inner}) - 1 END)")
-    expanded = matches.select("*", F.explode(masks).alias("__mask"))
+    # A 64-bit mask enumerates the subsets, in two steps so that no row holds a
+    # long list of masks; longer loops cannot be listed at all.
+    high = F.expr(f"sequence(0L, CASE WHEN {inner} > 62 THEN "
+                  f"raise_error('loop too long to enumerate its subsets') "
+                  f"ELSE shiftleft(1L, greatest({inner} - {SUBSET_BITS}, 0)) - 1 END)")
+    low = F.expr(f"sequence(0L, shiftleft(1L, least({inner}, {SUBSET_BITS})) - 1)")
+    expanded = (matches.select("*", F.explode(high).alias("__high")).select("*", F.explode(low).alias("__low"))
+                .withColumn("__mask", F.shiftleft("__high", SUBSET_BITS) + F.col("__low")))
     subset = F.expr(
         f"CASE WHEN size(loop) = 1 THEN loop ELSE concat(slice(loop, 1, 1), "
         f"filter(slice(loop, 2, {inner}), (x, i) -> (shiftright(__mask, i) & 1) = 1), "
@@ -212,17 +224,15 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
         raise ValueError(f"unknown skip strategy {skip!r}")
     cols = events.columns
     o = F.col(order)
-    flagged = (with_range_id(events, order)
+    flagged = (events
                .withColumn("__is_l", F.coalesce(loop, F.lit(False)))
                .withColumn("__is_e", F.coalesce(end, F.lit(False))))
-    fwd = running(flagged, by=[key], order=[order], scans={
+    scanned = _written_once(running(flagged, by=[key], order=[order], scans={
         "__last_l": Scan("max", F.when(F.col("__is_l"), o), inclusive=False),
         "__last_e": Scan("max", F.when(F.col("__is_e"), o), inclusive=False),
         "__l_before": Scan("count", F.when(F.col("__is_l"), F.lit(1)), inclusive=False),
-    })
-    scanned = running(fwd, by=[key], order=[order], descending=True, scans={
-        "__next_e": Scan("min", F.when(F.col("__is_e"), o), inclusive=False),
-    })
+        "__next_e": Scan("min", F.when(F.col("__is_e"), o), inclusive=False, backward=True),
+    }))
 
     loops = scanned.filter(F.col("__is_l")).select(
         key, F.col(order).alias("__i"), (F.col("__l_before") + 1).alias("__l_rank"), "__next_e",
@@ -273,3 +283,41 @@ def greedy_loop_matches(events: DataFrame, loop: Column, end: Column, *, key: st
         loops_out = F.when(F.size(with_cut) > 1, F.array(with_cut, last_alone)).otherwise(F.array(with_cut))
     matches = per_end.select(key, "end", F.explode(loops_out).alias("loop"))
     return matches.filter(F.size("loop") > 0).select(key, "loop", "end")
+
+
+def loop_matches_within(events: DataFrame, start: Column, loop: Column, end: Column, *, key: str,
+                        time: str, order: str, within: int) -> DataFrame:
+    """``start``, one or more ``loop`` events, then ``end``, with less than ``within`` from first to last.
+
+    Events of a key are ordered by ``(time, order)``; other events may sit
+    between stages. For every ``k``, the first ``k`` loop events after a start and
+    the first end after them are a match if its ``time`` is near enough.
+
+    Time is cut into pieces of ``within``. A match lies in the piece of its start
+    and the next one, so each event goes to the groups of both, and no group holds
+    more of a busy key than two pieces.
+
+    Returns ``key``, ``start``, ``loop`` (an array) and ``end``, each event as a
+    struct of ``time`` and ``order``, plus ``loop_len``.
+    """
+    at = F.struct(F.col(time).alias(time), F.col(order).alias(order))
+    piece = F.floor(F.col(time) / within)
+    staged = events.select(
+        key, time, at.alias("__at"), piece.alias("__own"), *[F.coalesce(stage, F.lit(False)).alias(name) for name, stage in
+                                                           (("__is_s", start), ("__is_l", loop), ("__is_e", end))])
+    spread = staged.filter("__is_s OR __is_l OR __is_e").withColumn(
+        "__piece", F.explode(F.array(F.col("__own") - 1, F.col("__own"))))
+    group = Window.partitionBy(key, "__piece")
+    later = group.orderBy(F.col("__at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    near = group.orderBy(time).rangeBetween(Window.currentRow, within - 1)
+    ended = spread.withColumn("__end", F.min(F.when(F.col("__is_e"), F.col("__at"))).over(later))
+    usable = F.when(F.col("__is_l") & F.col("__end").isNotNull(), F.struct("__at", "__end"))
+    starts = ended.withColumn("__loops", F.sort_array(F.collect_list(usable).over(near))).filter(
+        F.col("__is_s") & (F.col("__own") == F.col("__piece")))
+    # Ends never step back along the loop events, so those near enough come first.
+    loops = F.filter("__loops", lambda x: (x["__at"] > F.col("__at")) & (x["__end"][time] - F.col(time) < within))
+    matches = starts.withColumn("__loops", loops).select(
+        key, F.col("__at").alias("start"), "__loops", F.posexplode("__loops").alias("__k", "__last"))
+    return matches.select(
+        key, "start", F.transform(F.slice("__loops", F.lit(1), F.col("__k") + 1), lambda x: x["__at"]).alias("loop"),
+        F.col("__last.__end").alias("end"), (F.col("__k") + 1).alias("loop_len"))

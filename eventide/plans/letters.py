@@ -1,4 +1,4 @@
-"""Pattern jobs over ``letter_events``: many short letter streams, interleaved.
+"""Pattern jobs over ``letter_events`` and ``timed_letters``: many letter streams, interleaved.
 
 Each ``stream_id`` is its own sequence in ``seq`` order. A stage matches when
 ``s`` equals its letter exactly. Matches render as text such as ``c1 a1 a2 b1``:
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.patterns import event_text, followed_by_first, greedy_loop_matches, loop_matches
+from eventide.operators.patterns import (
+    event_text, followed_by_first, greedy_loop_matches, loop_matches, loop_matches_within,
+)
 from eventide.sources.tables import read_table
 
 TABLE = "letter_events"
@@ -57,6 +59,34 @@ def letter_loop_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
     return _loop_job(spark, base_dir, "combinations")
 
 
+def letter_loop_within(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``c``, one or more ``a``, then ``b`` in event-time order, all within ten seconds."""
+    events = read_table(spark, base_dir, "timed_letters")
+    matches = loop_matches_within(events, _is("c"), _is("a"), _is("b"), key="stream_id", time="ts_ms", order="seq",
+                                  within=10_000)
+    return matches.select(
+        "stream_id", F.col("start.seq").alias("start_seq"), F.transform("loop", lambda x: x["seq"]).alias("loop_seqs"),
+        F.col("end.seq").alias("end_seq"), "loop_len", (F.col("end.ts_ms") - F.col("start.ts_ms")).alias("span_ms"))
+
+
+LETTER_LOOP_WITHIN_SQL = """
+WITH ev AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY stream_id ORDER BY ts_ms, seq) AS pos FROM timed_letters
+), ended AS (
+  SELECT *, MIN(CASE WHEN s = 'b' THEN pos END) OVER (
+              PARTITION BY stream_id ORDER BY pos ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b_pos
+  FROM ev
+)
+SELECT c.stream_id, c.seq AS start_seq,
+       list(a.seq) OVER (PARTITION BY c.seq ORDER BY a.pos) AS loop_seqs, b.seq AS end_seq,
+       CAST(COUNT(*) OVER (PARTITION BY c.seq ORDER BY a.pos) AS INTEGER) AS loop_len, b.ts_ms - c.ts_ms AS span_ms
+FROM ended c
+JOIN ended a ON a.stream_id = c.stream_id AND a.s = 'a' AND a.pos > c.pos
+JOIN ended b ON b.stream_id = a.stream_id AND b.pos = a.b_pos AND b.ts_ms - c.ts_ms < 10000
+WHERE c.s = 'c'
+"""
+
+
 def letter_followed_by(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ``c`` paired with the first later ``b`` of its stream."""
     pairs = followed_by_first(_events(spark, base_dir), _is("c"), _is("b"), key="stream_id", order="seq")

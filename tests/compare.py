@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "sensor_readings", "text_lines", "item_feed", "volume_lines", "letter_events", "searches",
-    "keyed_values", "products", "order_detail", "change_log", "change_messages",
+    "keyed_values", "products", "order_detail", "change_log", "change_messages", "timed_letters",
 ]
 
 

@@ -13,6 +13,7 @@ from compare import assert_same, data_dir
 
 CASES = [
     (letters.letter_followed_by, letters.LETTER_FOLLOWED_BY_SQL),
+    (letters.letter_loop_within, letters.LETTER_LOOP_WITHIN_SQL),
     (letters.letter_loop_match, letters.LETTER_LOOP_MATCH_SQL),
     (letters.letter_loop_consecutive, letters.LETTER_LOOP_CONSECUTIVE_SQL),
     (letters.greedy_no_skip, letters.GREEDY_NO_SKIP_SQL),

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from eventide.operators.ordered import Scan, running
+from eventide.operators.ordered import Scan, running, with_range_id
 
 
 def _plain(df, by, desc):
@@ -37,3 +37,20 @@ def test_running_equals_window(spark, rows_per_range, by, desc):
     assert got.count() == df.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_far_off_value_does_not_fill_a_range(spark):
+    ids = spark.range(30_000).union(spark.range(1 << 60, (1 << 60) + 1))
+    sizes = [r["count"] for r in with_range_id(ids, "id", 1000, name="part").groupBy("part").count().collect()]
+    assert sum(sizes) == 30_001
+    assert max(sizes) <= 1200
+
+
+def test_both_directions_in_one_scan(spark):
+    df = spark.range(100).withColumn("key", F.col("id") % 3)
+    got = running(df, by=["key"], order=["id"], rows_per_range=9, scans={
+        "before": Scan("max", F.col("id"), inclusive=False),
+        "after": Scan("min", F.col("id"), inclusive=False, backward=True)})
+    for r in got.collect():
+        assert r.before == (r.id - 3 if r.id >= 3 else None)
+        assert r.after == (r.id + 3 if r.id + 3 < 100 else None)
