@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running
+from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running, with_range_id
 
 
 def window_start_ms(event_ms: Column, size_ms: int) -> Column:
@@ -50,8 +50,12 @@ def mark_late(df: DataFrame, event_ms: str, *, order: str, delay_ms: int, size_m
     this row's tumbling window, so a live job would already have emitted and
     closed it.
     """
-    traced = with_watermark_trace(df, event_ms, order=order, delay_ms=delay_ms, by=by,
-                                  rows_per_range=rows_per_range)
+    return with_lateness(with_watermark_trace(df, event_ms, order=order, delay_ms=delay_ms, by=by,
+                                              rows_per_range=rows_per_range), event_ms, size_ms)
+
+
+def with_lateness(traced: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
+    """The columns of :func:`mark_late` for rows that have ``watermark_before``."""
     start = window_start_ms(F.col(event_ms), size_ms)
     return (traced
             .withColumn("window_start", start)
@@ -60,13 +64,25 @@ def mark_late(df: DataFrame, event_ms: str, *, order: str, delay_ms: int, size_m
                                               F.lit(False))))
 
 
-def drop_late(df: DataFrame, event_ms: str, *, order: str, delay_ms: int, size_ms: int,
-              rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Rows a bounded-disorder watermark keeps, with ``window_start``/``window_end``."""
-    marked = mark_late(df, event_ms, order=order, delay_ms=delay_ms, size_ms=size_ms,
-                       rows_per_range=rows_per_range)
-    return marked.filter(~F.col("is_late")).drop(
-        "is_late", "watermark_before", "watermark_ms", "max_event_ms")
+def in_time(traced: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
+    """Rows with ``watermark_before`` that their tumbling window still takes, with its start and end."""
+    return with_lateness(traced, event_ms, size_ms).filter(~F.col("is_late"))
+
+
+def merged_sessions(spans: DataFrame, *, key: str, gap: int) -> DataFrame:
+    """Join spans of activity of a key that lie less than ``gap`` apart.
+
+    ``spans`` has ``key``, ``first`` and ``last`` (integer times), ``rows`` and ``sum``;
+    a single value is a span of no length. The result has the same columns and
+    may be merged again with others, in any order. A session can last any time,
+    and a busy key is scanned in ranges of time.
+    """
+    sums = [F.sum("rows").alias("rows"), F.sum("sum").alias("sum")]
+    distinct = with_range_id(spans.groupBy(key, "first").agg(F.max("last").alias("last"), *sums), "first")
+    seen = running(distinct, by=[key], order=["first"], scans={"__seen": Scan("max", F.col("last"), inclusive=False)})
+    opens = F.when(F.col("__seen").isNull() | (F.col("first") - F.col("__seen") >= gap), F.col("first"))
+    placed = running(seen, by=[key], order=["first"], scans={"__session": Scan("max", opens)})
+    return placed.groupBy(key, F.col("__session").alias("first")).agg(F.max("last").alias("last"), *sums)
 
 
 def live_tumbling(df: DataFrame, event_time: str, *, keys: Sequence[str], size: str,

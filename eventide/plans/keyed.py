@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from eventide.operators.fired import arrival_fired_sums
 from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running
 from eventide.operators.running import count_window_mean, running_sum, signed_parity
-from eventide.operators.windows import mark_late, window_start_ms
+from eventide.operators.windows import in_time, merged_sessions, window_start_ms
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.parts import merged_parts
 from eventide.streaming.runner import await_done, start_append
 from eventide.streaming.stateful import pairwise_mean_with_ttl, running_total
 
@@ -210,11 +211,13 @@ def event_time_parity_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     the watermark had already closed are dropped. Reported as
     (window_end, type, sum).
     """
-    df = read_table(spark, base_dir, TABLE).select("seq", "ts_ms", "value")
-    marked = mark_late(df, "ts_ms", order="seq", delay_ms=500, size_ms=1000)
-    kept = marked.filter(~F.col("is_late") & F.col("value").isNotNull())
-    return (kept.groupBy(F.col("window_end"), signed_parity(F.col("value")).alias("type"))
-            .agg(F.sum(F.col("value").cast("long")).alias("sum")))
+    def part(rows: DataFrame) -> DataFrame:
+        return (_kept(in_time(rows, "ts_ms", 1000)).groupBy("window_end", signed_parity(F.col("value")).alias("type"))
+                .agg(F.sum(F.col("value").cast("long")).alias("sum")))
+
+    values = stream_table(spark, base_dir, TABLE).select("seq", "ts_ms", "value")
+    return merged_parts(values, "event_time_parity", part, lambda parts: parts.groupBy("window_end", "type").agg(
+        F.sum("sum").alias("sum")), event_ms="ts_ms", order="seq", delay_ms=500)
 
 
 EVENT_TIME_PARITY_SUM_SQL = """
@@ -233,8 +236,9 @@ GROUP BY window_end, value % 2
 
 def processing_time_parity_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per parity, the sum of values in 400 ms windows of arrival time."""
-    df = _kept(read_table(spark, base_dir, TABLE)).select("value", "arrival_ts")
-    return parity_arrival_windows(df)
+    values = _kept(stream_table(spark, base_dir, TABLE)).select("value", "arrival_ts")
+    return merged_parts(values, "arrival_parity", parity_arrival_windows, lambda parts: parts.groupBy(
+        "parity", "window_start", "window_end").agg(F.sum("sum").alias("sum")))
 
 
 def parity_arrival_windows(df: DataFrame) -> DataFrame:
@@ -254,3 +258,36 @@ SELECT CAST(value % 2 AS INTEGER) AS parity,
 FROM keyed_values WHERE value IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def activity_sessions(values: DataFrame, gap_seconds: int = 10) -> DataFrame:
+    """Bursts of a stream of values per key; ``gap_seconds`` without a value end one."""
+    def merge(spans: DataFrame) -> DataFrame:
+        return merged_sessions(spans, key="key", gap=gap_seconds * 1_000_000)
+
+    arrival = F.unix_micros("arrival_ts")
+    spans = _kept(values).select("key", arrival.alias("first"), arrival.alias("last"), F.lit(1).cast("long").alias("rows"),
+                                 F.col("value").cast("long").alias("sum"))
+    return merged_parts(spans, "sessions", merge, merge)
+
+
+def key_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and sum of each burst of values per key, ended by ten seconds of silence."""
+    return activity_sessions(stream_table(spark, base_dir, TABLE)).select(
+        "key", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+        F.col("rows").alias("value_count"), "sum")
+
+
+KEY_ACTIVITY_SESSIONS_SQL = """
+WITH v AS (
+  SELECT key, arrival_ts, value, seq, epoch_us(arrival_ts)
+           - LAG(epoch_us(arrival_ts)) OVER (PARTITION BY key ORDER BY arrival_ts, seq) AS silence
+  FROM keyed_values WHERE value IS NOT NULL
+), s AS (
+  SELECT *, COUNT(CASE WHEN silence >= 10000000 THEN 1 END) OVER (PARTITION BY key ORDER BY arrival_ts, seq) AS session
+  FROM v
+)
+SELECT key, MIN(arrival_ts) AS session_start, MAX(arrival_ts) AS session_end, COUNT(*) AS value_count,
+       CAST(SUM(value) AS BIGINT) AS sum
+FROM s GROUP BY key, session
+"""

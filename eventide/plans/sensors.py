@@ -2,9 +2,10 @@
 
 The watermark is the largest event time seen so far over all sensors, minus
 five seconds. Late readings are those whose window the watermark had already
-closed when they arrived. The replay is exact per row (see
-:mod:`eventide.operators.windows`); :func:`live_sensor_average` is the
-streaming form of the average.
+closed when they arrived. Window jobs read the readings as a stream and judge
+lateness exactly per row, wherever micro-batches are cut (see
+:mod:`eventide.streaming.parts`). :func:`live_sensor_average` uses Spark's own
+watermark instead, which moves once per micro-batch.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import drop_late, live_tumbling, mark_late, with_watermark_trace
-from eventide.sources.tables import read_table
+from eventide.operators.windows import in_time, live_tumbling, mark_late, window_start_ms, with_watermark_trace
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.parts import merged_parts
 
 TABLE = "sensor_readings"
 DELAY_MS = 5000
@@ -23,6 +25,20 @@ def celsius(fahrenheit: Column) -> Column:
     return (fahrenheit - F.lit(32)) * F.lit(5) / F.lit(9)
 
 
+def windows_of(readings: DataFrame, name: str, part, merge) -> DataFrame:
+    """Merge the parts of a stream of readings whose rows carry the watermark before them."""
+    return merged_parts(readings, name, part, merge, event_ms="time_stamp", order="seq", delay_ms=DELAY_MS)
+
+
+def _sums(rows: DataFrame, *by: str) -> DataFrame:
+    warmth = celsius(F.col("temperature"))
+    return rows.groupBy("sensor_id", *by).agg(F.sum(warmth).alias("total"), F.count(warmth).alias("n"))
+
+
+def _means(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("sensor_id", "window_end").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_celsius"))
+
+
 def watermark_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading's event time and the watermark right after it."""
     df = read_table(spark, base_dir, TABLE).select("seq", "time_stamp")
@@ -57,12 +73,15 @@ FROM t
 """
 
 
+def average_celsius(readings: DataFrame) -> DataFrame:
+    """Mean Celsius per sensor and 1 s window of a stream of readings, without late ones."""
+    return windows_of(readings, "sensor_average", lambda rows: _sums(in_time(rows, "time_stamp", 1000), "window_end"),
+                      _means)
+
+
 def sensor_average_celsius(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean Celsius per sensor per 1 s event-time window, after late readings drop."""
-    df = read_table(spark, base_dir, TABLE).select("seq", "sensor_id", "time_stamp", "temperature")
-    kept = drop_late(df, "time_stamp", order="seq", delay_ms=DELAY_MS, size_ms=1000)
-    return (kept.groupBy("sensor_id", "window_end")
-            .agg(F.avg(celsius(F.col("temperature"))).alias("avg_celsius")))
+    return average_celsius(stream_table(spark, base_dir, TABLE))
 
 
 SENSOR_AVERAGE_CELSIUS_SQL = """
@@ -87,14 +106,52 @@ def live_sensor_average(readings: DataFrame) -> DataFrame:
     return agg.select("sensor_id", F.unix_millis(F.col("window.end")).alias("window_end"), "avg_celsius")
 
 
+def sliding_celsius(readings: DataFrame, size_ms: int = 10_000, slide_ms: int = 1000) -> DataFrame:
+    """Mean Celsius per sensor and sliding window of a stream of readings.
+
+    A reading is late only for those of its windows that had closed. Readings are
+    summed per slide and first open window before they go to all their windows.
+    """
+    def part(rows: DataFrame) -> DataFrame:
+        slide = window_start_ms(F.col("time_stamp"), slide_ms)
+        still_open = F.greatest(slide, window_start_ms(F.col("watermark_before"), slide_ms)) + slide_ms
+        sums = _sums(rows.withColumns({"last_end": slide + size_ms, "first_end": still_open})
+                     .filter("first_end <= last_end"), "first_end", "last_end")
+        ends = F.explode(F.sequence("first_end", "last_end", F.lit(slide_ms).cast("long")))
+        return sums.select("sensor_id", ends.alias("window_end"), "total", "n").groupBy("sensor_id", "window_end").agg(
+            F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+    return windows_of(readings, "sensor_sliding", part, _means)
+
+
+def sensor_sliding_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean Celsius per sensor over 10 s event-time windows that slide by 1 s."""
+    return sliding_celsius(stream_table(spark, base_dir, TABLE))
+
+
+SENSOR_SLIDING_AVERAGE_SQL = """
+WITH t AS (
+  SELECT sensor_id, time_stamp, temperature,
+         MAX(time_stamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS watermark_before
+  FROM sensor_readings
+), w AS (
+  SELECT *, time_stamp - (((time_stamp % 1000) + 1000) % 1000) + k * 1000 AS window_end FROM t, range(1, 11) AS r(k)
+)
+SELECT sensor_id, window_end, AVG((temperature - 32) * 5 / 9) AS avg_celsius
+FROM w WHERE NOT coalesce(watermark_before >= window_end, false)
+GROUP BY sensor_id, window_end
+"""
+
+
 def watermark_window_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and 5 s window, the kept reading with the earliest time (then smallest seq)."""
-    df = read_table(spark, base_dir, TABLE).select("seq", "sensor_id", "time_stamp", "temperature")
-    kept = drop_late(df, "time_stamp", order="seq", delay_ms=DELAY_MS, size_ms=5000)
-    first = (kept.groupBy("sensor_id", "window_start")
-             .agg(F.min_by(F.struct("seq", "time_stamp", "temperature"),
-                           F.struct("time_stamp", "seq")).alias("r")))
-    return first.select("sensor_id", "window_start", "r.seq", "r.time_stamp", "r.temperature")
+    def earliest(rows: DataFrame) -> DataFrame:
+        reading = F.struct("time_stamp", "seq", "temperature")
+        return rows.groupBy("sensor_id", "window_start").agg(F.min(reading).alias("r")).select(
+            "sensor_id", "window_start", "r.seq", "r.time_stamp", "r.temperature")
+
+    return windows_of(stream_table(spark, base_dir, TABLE), "window_min",
+                      lambda rows: earliest(in_time(rows, "time_stamp", 5000)), earliest)
 
 
 WATERMARK_WINDOW_MIN_SQL = """

@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from eventide.operators.ordered import Scan, running
 
@@ -47,8 +48,8 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def carried_totals(spark: SparkSession, state: str, batch_id: int, key: str, schema) -> DataFrame:
-    """Totals after the newest committed batch before ``batch_id`` (empty if none)."""
+def carried_state(spark: SparkSession, state: str, batch_id: int, schema) -> DataFrame:
+    """The state after the newest committed batch before ``batch_id`` (empty if none)."""
     earlier = [v for v in _versions(spark, state) if v < batch_id]
     if not earlier:
         return spark.createDataFrame([], schema)
@@ -81,7 +82,7 @@ def start_running_totals(stream: DataFrame, *, key: str, order: Sequence[str], v
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            carried = carried_totals(spark, state, batch_id, key, carried_schema)
+            carried = carried_state(spark, state, batch_id, carried_schema)
             rows, totals = running_with_carry(batch, carried, key=key, order=order, value=value, out=out)
             sink(rows, batch_id)
             totals.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
@@ -108,12 +109,10 @@ def start_keyed_pairs(stream: DataFrame, *, key: str, order: str, first: str, se
 
     spark = stream.sparkSession
     cols = stream.columns
-    carried_schema = stream.schema.add("__carried", "boolean")
+    carried_schema = StructType([*stream.schema, StructField("__carried", BooleanType())])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, state) if v < batch_id]
-        carried = (spark.read.parquet(f"{state}/v={earlier[-1]}") if earlier
-                   else spark.createDataFrame([], carried_schema))
+        carried = carried_state(spark, state, batch_id, carried_schema)
         events = batch.withColumn("__carried", F.lit(False)).unionByName(carried.withColumn(
             "__carried", F.lit(True))).persist()
         try:
