@@ -7,8 +7,8 @@ under skew, when one key holds a large share of the rows.
 ``running`` computes the same values in two levels instead:
 
 1. The order column is cut into contiguous ranges of about
-   ``rows_per_range`` rows, at quantiles of its values. One aggregation finds
-   them, so gaps and far-off values don't fill a range.
+   ``rows_per_range`` rows, at quantiles of its values. Gaps and
+   far-off values therefore don't fill a range.
 2. Each (key, range) is scanned by a window; these groups are bounded by the
    range size whatever the key skew.
 3. Per (key, range) totals form a small table; an exclusive prefix over ranges
@@ -77,22 +77,27 @@ def _combine(kind: str, before: Column, local: Column) -> Column:
     return F.least(before, local)
 
 
+def _list(values: Sequence[int | float], suffix: str) -> Column:
+    """A constant list, parsed at once: much faster than one call per element."""
+    return F.expr(f"array({', '.join(f'{v}{suffix}' for v in values)})")
+
+
 def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE,
                   name: str = _RANGE) -> DataFrame:
     """Add ``name`` = index of the contiguous range of ``order_col`` a row falls in.
 
-    ``order_col`` is an integer column. Its count and quantiles are read first, in
-    one job that returns a fixed number of values. Between two quantiles, ranges
-    have equal widths.
+    ``order_col`` is an integer column. Rows are counted first and, if one range
+    can't hold them, the column's quantiles are read, a fixed number of values.
+    Between two quantiles, ranges have equal widths.
     """
     o = F.col(order_col)
     slices = QUANTILES + 1
-    stats = df.agg(F.count(o).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi"), F.percentile_approx(
-        o, [i / slices for i in range(1, slices)], 10 * slices).alias("cuts")).first()
-    ranges = -(-stats["n"] // rows_per_range)
+    ranges = -(-df.select(o).count() // rows_per_range)
     if ranges <= 1:
         return df.withColumn(name, F.lit(0).cast("long"))
-    edges = F.lit([stats["lo"], *sorted(stats["cuts"]), stats["hi"] + 1])
+    stats = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.percentile_approx(
+        o, _list([i / slices for i in range(1, slices)], "D"), 10 * slices).alias("cuts")).first()
+    edges = _list([stats["lo"], *sorted(stats["cuts"]), stats["hi"] + 1], "L")
     steps = F.lit([slices >> i for i in range(1, slices.bit_length())])
     # The last edge at or below the value, found by halving steps.
     below = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(edges, i + step) <= o, i + step).otherwise(i))

@@ -115,13 +115,14 @@ def sliding_celsius(readings: DataFrame, size_ms: int = 10_000, slide_ms: int =
     def part(rows: DataFrame) -> DataFrame:
         slide = window_start_ms(F.col("time_stamp"), slide_ms)
         still_open = F.greatest(slide, window_start_ms(F.col("watermark_before"), slide_ms)) + slide_ms
-        sums = _sums(rows.withColumns({"last_end": slide + size_ms, "first_end": still_open})
+        return _sums(rows.withColumns({"last_end": slide + size_ms, "first_end": still_open})
                      .filter("first_end <= last_end"), "first_end", "last_end")
+
+    def merge(parts: DataFrame) -> DataFrame:
         ends = F.explode(F.sequence("first_end", "last_end", F.lit(slide_ms).cast("long")))
-        return sums.select("sensor_id", ends.alias("window_end"), "total", "n").groupBy("sensor_id", "window_end").agg(
-            F.sum("total").alias("total"), F.sum("n").alias("n"))
+        return _means(parts.select("sensor_id", ends.alias("window_end"), "total", "n"))
 
-    return windows_of(readings, "sensor_sliding", part, _means)
+    return windows_of(readings, "sensor_sliding", part, merge)
 
 
 def sensor_sliding_average(spark: SparkSession, base_dir: str) -> DataFrame:
