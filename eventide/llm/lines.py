@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 from eventide.llm.shared import join_saved, saved, text_bytes
 from eventide.sources.tables import read_table
 
-# Shorter lines, such as headings and closing brackets, are left alone.
+# Shorter lines repeat another only if they equal it: one character more or less can make them say something else.
 MIN_CHARS = 40
 
 # Two hashes of a line are sums of its characters' codes times powers of a base, modulo a prime.
@@ -47,14 +47,15 @@ def _halves(line: str) -> list[int]:
 
 
 def _line_keys(texts: pa.Array, least: int) -> pa.Array:
-    """Position, hash and half keys of each line that has at least ``least`` characters."""
+    """Position and hash of each line that isn't blank, with half keys if it has at least ``least`` characters."""
     places, hashes, keys, key_ends, line_ends = [], [], [], [0], [0]
     for text in texts:
         for place, line in enumerate(text.as_py().decode().split("\n")):
-            if len(line) >= least and len(line := normal(line)) >= least:
+            if line := normal(line):
                 places.append(place)
                 hashes.append(xxh3_64_intdigest(line.encode()))
-                keys += _halves(line)
+                if len(line) >= least:
+                    keys += _halves(line)
                 key_ends.append(len(keys))
         line_ends.append(len(places))
     halves = pa.ListArray.from_arrays(pa.array(key_ends, pa.int32()), pa.array(_signed(keys)))
@@ -170,9 +171,10 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     another if at most one character was added, left out or replaced, and the
     earliest of the corpus stays: that of the smallest id, then the topmost. A
     line goes if any earlier line is so close, also one that went itself. Lines
-    of fewer than ``min_chars`` characters stay. All other columns pass through;
-    a null text stays null, and a text of which nothing is left is empty. Rows
-    that repeat both id and text are one document and keep the same lines.
+    of fewer than ``min_chars`` characters go only if they equal an earlier one,
+    and blank lines stay. All other columns pass through; a null text stays
+    null, and a text of which nothing is left is empty. Rows that repeat both id
+    and text are one document and keep the same lines.
     """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     keyed = docs.select(row.alias("row"), F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("id"),

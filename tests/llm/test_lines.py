@@ -19,10 +19,11 @@ def brute(docs, least):
         kept = []
         for line in (text or "").split("\n"):
             plain = " ".join(line.lower().split())
-            if len(line) < least or len(plain) < least:
+            if not plain:
                 kept.append(line)
                 continue
-            if not any(one_edit_apart(plain, e) for e in earlier):
+            if plain not in earlier and not any(
+                    min(len(plain), len(e)) >= least and one_edit_apart(plain, e) for e in earlier):
                 kept.append(line)
             earlier.append(plain)
         out.append((key, None if text is None else "\n".join(kept)))
@@ -47,6 +48,12 @@ def test_same_as_comparing_all_lines(spark):
     assert sorted(map(tuple, found)) == brute(docs, 20)
 
 
+def test_short_lines_go_if_equal(spark):
+    df = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "read  more\n\nRead mare\nsecond")], "doc_id long, text string")
+    rows = without_repeated_lines(df).select("row.*").collect()
+    assert sorted(map(tuple, rows)) == [(1, "Read more\n\nfirst"), (2, "\nRead mare\nsecond")]
+
+
 def test_repeated_rows_and_columns(spark):
     line = "the same line of more than forty characters in each row"
     df = spark.createDataFrame([(1, line, "a"), (1, line, "b"), (2, f"{line}\nend", "c"), (None, line, "d")],
