@@ -1,7 +1,8 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for one character."""
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a character or a few words."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,12 @@ from eventide.sources.tables import read_table
 # Shorter lines repeat another only if they equal it: one character more or less can make them say something else.
 MIN_CHARS = 40
 
+# Two lines may differ in one word for every so many words of the shorter one.
+WORDS_PER_EDIT = 20
+
+# Edits at that rate leave ten words in a row unchanged. Of every ten, one run of _RUN words is a key of the line.
+_RUN, _CHOICES = 5, 6
+
 # Two hashes of a line are sums of its characters' codes times powers of a base, modulo a prime.
 _PRIMES, _BASES = (2_147_483_647, 2_147_483_629), (1_103_515_245, 1_664_525)
 
@@ -47,14 +54,18 @@ def _halves(line: str) -> list[int]:
 
 
 def _line_keys(texts: pa.Array, least: int) -> pa.Array:
-    """Position and hash of each line that isn't blank, with half keys if it has at least ``least`` characters."""
+    """Position and hash of each line that isn't blank, with half keys if it has at least ``least`` characters.
+
+    A changed character changes two words at most, as a space does. Lines that
+    may differ in two words need no half keys for it.
+    """
     places, hashes, keys, key_ends, line_ends = [], [], [], [0], [0]
     for text in texts:
         for place, line in enumerate(text.as_py().decode().split("\n")):
             if line := normal(line):
                 places.append(place)
                 hashes.append(xxh3_64_intdigest(line.encode()))
-                if len(line) >= least:
+                if len(line) >= least and line.count(" ") < 2 * WORDS_PER_EDIT:
                     keys += _halves(line)
                 key_ends.append(len(keys))
         line_ends.append(len(places))
@@ -104,6 +115,149 @@ def _variants(batches):
                 pa.array(np.full(last - first + 1, line, "i8"))], ["variant", "gap", "line"])
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of _RUN words, given each word's hash."""
+    count = max(0, len(hashes) - _RUN + 1)
+    mixed = np.zeros(count, "u8")
+    for i in range(_RUN):
+        mixed = (mixed ^ hashes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+class _WordHashes(dict):
+    """Hashes of words, each computed once."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = value = xxh3_64_intdigest(word.encode())
+        return value
+
+
+def chosen_runs(hashes: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the runs of words that stand for their lines, given each word's hash and line.
+
+    Of the runs within any ten words of a line the one with the smallest hash is
+    chosen, so that lines with ten words in common share a key.
+    """
+    mixed = _mixed(hashes)
+    count = len(mixed) - _CHOICES + 1
+    least = mixed[:count].copy()
+    for i in range(1, _CHOICES):
+        np.minimum(least, mixed[i:i + count], out=least)
+    inside = lines[:count] == lines[_RUN + _CHOICES - 2:]
+    chosen = np.zeros(len(mixed), bool)
+    for i in range(_CHOICES):
+        chosen[i:i + count] |= inside & (mixed[i:i + count] == least)
+    at = np.flatnonzero(chosen)
+    return at, mixed[at]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of all lines that are long enough to differ in a word, with the lines' hashes."""
+    def keys() -> pa.RecordBatch:
+        hashes, line = np.array(words, "u8"), np.repeat(np.arange(len(sizes)), sizes)
+        at, runs = chosen_runs(hashes, line)
+        return pa.RecordBatch.from_arrays([pa.array(runs.view("i8")), pa.array(_signed(found)[line[at]])], ["run", "line"])
+
+    known, words, sizes, found = _WordHashes(), [], [], []
+    for batch in batches:
+        for text in batch.column(0):
+            for line in text.as_py().decode().lower().split("\n"):
+                if len(split := line.split()) >= WORDS_PER_EDIT:
+                    words += map(known.__getitem__, split)
+                    sizes.append(len(split))
+                    found.append(xxh3_64_intdigest(" ".join(split).encode()))
+            if len(words) > 100_000:
+                yield keys()
+                words, sizes, found = [], [], []
+            if len(known) > 500_000:
+                known.clear()
+    if words:
+        yield keys()
+
+
+def within_words(a: list[str], b: list[str], most: int) -> bool:
+    """Whether at most ``most`` words added, left out or replaced turn one line into the other."""
+    def slide(i: int, diagonal: int) -> int:
+        while i < len(a) and i + diagonal < len(b) and a[i] == b[i + diagonal]:
+            i += 1
+        return i
+
+    goal = len(b) - len(a)
+    reached = {0: slide(0, 0)}  # per diagonal, how much of a is matched with the edits so far
+    for edits in range(most + 1):
+        if reached.get(goal, -1) >= len(a):
+            return True
+        step = {}
+        for d in range(-edits - 1, edits + 2):
+            i = max(reached.get(d, -2) + 1, reached.get(d - 1, -2), reached.get(d + 1, -2) + 1)
+            if i >= 0:
+                step[d] = slide(min(i, len(a), len(b) - d), d)
+        reached = step
+    return False
+
+
+def _reworded(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
+    """Distinct lines for which an earlier line differs in at most one word for every WORDS_PER_EDIT.
+
+    Most lines are close to the earliest that they share a run of words with.
+    Only the others are compared with all earlier ones.
+    """
+    runs = docs.select(text_bytes("text").alias("text")).mapInArrow(_runs, "run bigint, line bigint")
+    shared = saved(runs.groupBy("run").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter(
+        "least < most").select("run"))
+    active = saved(join_saved(runs, shared, "run", "left_semi").select("line").distinct())
+    texts = saved(_texts(docs, join_saved(firsts.select("line", "at"), active, "line").select(
+        "line", "at", "at.doc", "at.pos")).select("line", "at", "text").filter(F.length("text") >= min_chars))
+
+    @F.arrow_udf("boolean")
+    def close(a: pa.Array, b: pa.Array) -> pa.Array:
+        pairs = ((x.as_py().split(" "), y.as_py().split(" ")) for x, y in zip(a, b))
+        return pa.array([within_words(x, y, min(len(x), len(y)) // WORDS_PER_EDIT) for x, y in pairs], pa.bool_())
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        earlier = texts.select(F.col("line").alias("earlier"), F.col("text").alias("other"))
+        return pairs.distinct().join(earlier, "earlier").join(texts.select("line", "text"), "line").filter(
+            close("text", "other")).select("line").distinct()
+
+    @F.arrow_udf("array<struct<run:bigint,place:int>>")
+    def placed(lines: pa.Array) -> pa.Array:
+        known, out = _WordHashes(), []
+        for line in lines:
+            hashes = np.array([known[w] for w in line.as_py().split(" ")], "u8")
+            at, runs = chosen_runs(hashes, np.zeros(len(hashes), "i8"))
+            out.append([{"run": run, "place": place} for run, place in zip(runs.view("i8").tolist(), at.tolist())])
+        return pa.array(out, pa.list_(pa.struct([("run", pa.int64()), ("place", pa.int32())])))
+
+    def keyed(lines: DataFrame) -> DataFrame:
+        size = F.size(F.split("text", " ")).alias("size")
+        return join_saved(lines.select("line", "at", size, F.explode(placed("text")).alias("r")).select(
+            "line", "at", "size", "r.*"), shared, "run", "left_semi")
+
+    all_runs = keyed(texts)
+    first = all_runs.groupBy("run").agg(F.min(F.struct("at", "line")).alias("first")).select(
+        "run", F.col("first.line").alias("earlier"))
+    found = saved(confirmed(all_runs.select("run", "line").join(first, "run").filter("line <> earlier").select(
+        "line", "earlier")))
+    rest = keyed(join_saved(texts, found, "line", "left_anti")).alias("r")
+    # What stands before the run, and what follows it, can't differ in length by more than the edits.
+    most = F.least("e.size", "r.size") / WORDS_PER_EDIT
+    moved = F.col("e.place") - F.col("r.place")
+    pairs = rest.join(all_runs.alias("e"), "run").filter(
+        (F.col("e.at") < F.col("r.at")) & (F.abs(moved) + F.abs(F.col("e.size") - F.col("r.size") - moved) <= most))
+    return found.union(confirmed(pairs.select("r.line", F.col("e.line").alias("earlier"))))
+
+
+def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The saved ``lines`` with their normal ``text``, found by ``doc`` and ``pos``."""
+    @F.arrow_udf("string")
+    def normalized(found: pa.Array) -> pa.Array:
+        return pa.array((normal(line.as_py()) for line in found), pa.string())
+
+    return join_saved(docs.select("doc", F.split("text", "\n").alias("lines")), lines, "doc").withColumn(
+        "text", normalized(F.get("lines", F.col("pos")))).drop("lines").dropDuplicates(["line"])
+
+
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Distinct lines for which an earlier line differs in one character added, left out or replaced.
 
@@ -116,13 +270,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     starts = F.col("half").bitwiseAND(F.lit(1)) == 0
     active = halves.join(shared, "half").groupBy("line").agg(F.max(starts).alias("start"), F.max(~starts).alias("end"))
     active = saved(firsts.select("line", "at").join(active, "line").select("line", "at.doc", "at.pos", "start", "end", "at"))
-    @F.arrow_udf("string")
-    def normalized(found: pa.Array) -> pa.Array:
-        return pa.array((normal(line.as_py()) for line in found), pa.string())
-
-    texts = join_saved(docs.select("doc", F.split("text", "\n").alias("lines")), active, "doc").select(
-        normalized(F.get("lines", F.col("pos"))).alias("text"), "line", "start", "end", "at").dropDuplicates(["line"])
-    texts = saved(texts)
+    texts = saved(_texts(docs, active).select("text", "line", "start", "end", "at"))
 
     variants = texts.select("text", "line", "start", "end").mapInArrow(_variants, "variant bigint, gap int, line bigint")
     met = variants.groupBy("variant").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter("least < most")
@@ -156,7 +304,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     firsts = lines.groupBy("line").agg(
         F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")).select("line", "first.*", "n")
     firsts = saved(firsts)
-    near = saved(_near_repeats(docs, firsts))
+    near = saved(_near_repeats(docs, firsts).union(_reworded(docs, firsts, min_chars)).distinct())
     known = firsts.filter("n > 1").select("line", F.col("at").alias("first"))
     exact = join_saved(lines.select("line", "at"), known, "line").filter("at <> first").select("at")
     repeats = exact.union(join_saved(lines.select("line", "at"), near, "line").select("at"))
@@ -168,9 +316,10 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The documents without lines that repeat an earlier one, and with ``repeats``, the removed positions.
 
     Lines are compared in lower case and with single spaces. One repeats
-    another if at most one character was added, left out or replaced, and the
-    earliest of the corpus stays: that of the smallest id, then the topmost. A
-    line goes if any earlier line is so close, also one that went itself. Lines
+    another if at most one character was added, left out or replaced, or at most
+    one word for every WORDS_PER_EDIT words of the shorter line. The earliest of
+    the corpus stays: that of the smallest id, then the topmost. A line goes if
+    any earlier line is so close, also one that went itself. Lines
     of fewer than ``min_chars`` characters go only if they equal an earlier one,
     and blank lines stay. All other columns pass through; a null text stays
     null, and a text of which nothing is left is empty. Rows that repeat both id

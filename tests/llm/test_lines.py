@@ -1,6 +1,6 @@
 import random
 
-from eventide.llm.lines import deletion_hashes, without_repeated_lines
+from eventide.llm.lines import deletion_hashes, within_words, without_repeated_lines
 
 
 def one_edit_apart(a, b):
@@ -12,6 +12,22 @@ def one_edit_apart(a, b):
     return a[i + (len(a) == len(b)):] == b[i + 1:]
 
 
+def word_distance(a, b):
+    if set(a).isdisjoint(b):
+        return max(len(a), len(b))
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near(a, b):
+    x, y = a.split(), b.split()
+    return one_edit_apart(a, b) or word_distance(x, y) <= min(len(x), len(y)) // 20
+
+
 def brute(docs, least):
     """Compare every line with all earlier ones; docs are sorted by id."""
     earlier, out = [], []
@@ -23,7 +39,7 @@ def brute(docs, least):
                 kept.append(line)
                 continue
             if plain not in earlier and not any(
-                    min(len(plain), len(e)) >= least and one_edit_apart(plain, e) for e in earlier):
+                    min(len(plain), len(e)) >= least and near(plain, e) for e in earlier):
                 kept.append(line)
             earlier.append(plain)
         out.append((key, None if text is None else "\n".join(kept)))
@@ -69,3 +85,34 @@ def test_deletion_hashes_equal_those_of_shorter_lines():
     line = "héllo wörld \U0001f600 " * 9
     _, hashes = deletion_hashes(line, 3, len(line))
     assert hashes.tolist() == [deletion_hashes(line[:i] + line[i + 1:], 0, 0)[0] for i in range(3, len(line))]
+
+
+def edited(rng, words, edits):
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words) + 1)
+        words[at:at + rng.randrange(2)] = rng.choices(range(100, 999), k=rng.randrange(2))
+    return words
+
+
+def test_word_distance_within_a_bound():
+    rng = random.Random(3)
+    for _ in range(2000):
+        a = rng.choices(range(4), k=rng.randrange(1, 12))
+        b = edited(rng, a, rng.randrange(3)) if rng.random() < .5 else rng.choices(range(4), k=rng.randrange(12))
+        most = rng.randrange(5)
+        assert within_words(a, b, most) == (word_distance(a, b) <= most)
+
+
+def test_reworded_lines_same_as_comparing_all(spark):
+    rng = random.Random(5)
+    passage = rng.choices(range(100, 999), k=30)
+    lines = [rng.choices(range(100, 999), k=k) for k in (19, 20, 21, 39, 40, 41, 60, 100, 130)]
+    lines += [passage + rng.choices(range(100, 999), k=k) for k in (1, 2, 3, 5, 30)]
+    lines += [[rng.randrange(100, 102) for _ in range(45)]]
+    texts = [" ".join(map(str, edited(rng, rng.choice(lines), rng.randrange(9)))) for _ in range(250)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = without_repeated_lines(df.repartition(5)).select("row.*").collect()
+    gone = {key for key, text in brute(list(enumerate(texts)), 40) if not text}
+    assert {r.doc_id for r in rows if not r.text} == gone
+    assert 50 < len(gone) < 220
