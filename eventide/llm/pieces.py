@@ -7,6 +7,7 @@ import functools
 import heapq
 import itertools
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ _SPACE = "▁"
 # Ways to cut a text, finest first: into words and punctuation with the spaces before them, into words alone, or not at all.
 _CUTS = [regex.compile(p, regex.DOTALL) for p in (
     rf"{_SPACE}*(?:\p{{L}}+|[^\p{{L}}{_SPACE}]+)|{_SPACE}+", f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+", ".+")]
-# Distinct words whose pieces a worker remembers, and the longest of them; it starts afresh beyond that.
-_REMEMBERED, _LONGEST = 800_000, 60
+# Distinct words whose pieces a worker remembers, the first it meets, and the longest of them.
+_REMEMBERED, _LONGEST = 300_000, 60
 
 # A byte that isn't part of a character becomes one replacement character.
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
@@ -130,8 +131,22 @@ class PieceModel:
             end = places.pop()
         return "".join(out), np.array([*places, end], "i4")
 
-    def _merged(self, word: str) -> list[str]:
-        """The word's pieces after all merges: a heap gives the best pair, then the leftmost, a linked list its neighbours."""
+    def _merged_short(self, word: str) -> list[str]:
+        """A short word's pieces after all merges, the best pair first, then the leftmost."""
+        symbols, cost, never = list(word), self.costs.get, float("inf")
+        costs = [cost(a + b, never) for a, b in zip(word, word[1:])]
+        while costs and (least := min(costs)) < never:
+            i = costs.index(least)
+            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del costs[i]
+            if i:
+                costs[i - 1] = cost(symbols[i - 1] + symbols[i], never)
+            if i < len(costs):
+                costs[i] = cost(symbols[i] + symbols[i + 1], never)
+        return symbols
+
+    def _merged_long(self, word: str) -> list[str]:
+        """The same for any word: a heap gives the next pair, a linked list its neighbours."""
         symbols: list[str | None] = list(word)
         n, cost = len(symbols), self.costs.get
         heap = [(c, i, a + b) for i, (a, b) in enumerate(zip(word, word[1:])) if (c := cost(a + b)) is not None]
@@ -156,7 +171,7 @@ class PieceModel:
     def _encoded(self, word: str) -> bytes:
         """Pairs of piece id and number of characters; of a character's bytes only the last has its length."""
         pairs = []
-        for piece in self._merged(word):
+        for piece in self._merged_short(word) if len(word) <= _LONGEST else self._merged_long(word):
             if piece in self.ids:
                 pairs += self.ids[piece], len(piece)
             elif self.bytes:
@@ -164,7 +179,7 @@ class PieceModel:
                 pairs[-1] = len(piece)
             else:
                 pairs += self.unknown, len(piece)
-        return np.array(pairs, "i4").tobytes()
+        return array("i", pairs).tobytes()
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text's pieces, and the bytes of the text between them: one more than there are pieces."""
@@ -174,9 +189,7 @@ class PieceModel:
             pairs = known.get(word)
             if pairs is None:
                 pairs = self._encoded(word)
-                if len(word) <= _LONGEST:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
+                if len(word) <= _LONGEST and len(known) < _REMEMBERED:
                     known[word] = pairs
             parts.append(pairs)
         pairs = np.frombuffer(b"".join(parts), "i4").reshape(-1, 2)
@@ -221,17 +234,16 @@ def encode_pieces(text: str | Column, model_file: str, add_end: bool = False) ->
 
     @F.arrow_udf("struct<ids:array<int>,cuts:array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
-        model, ids, cuts, id_ends, cut_ends = _model(data), [], [], [0], [0]
-        end = np.array([model.end] * add_end, "i4")
+        model, ids, cuts, id_ends, cut_ends = _model(data), bytearray(), bytearray(), [0], [0]
+        end = np.array([model.end] * add_end, "i4").tobytes()
         for text in texts:
             found, places = model.encode(text.as_py().decode("utf-8", "each_byte"))
-            ids += found, end
-            cuts += places, places[-1:] if add_end else places[:0]
+            ids += found.tobytes() + end
+            cuts += places.tobytes() + (places[-1:].tobytes() if add_end else b"")
             id_ends.append(id_ends[-1] + len(found) + add_end)
             cut_ends.append(cut_ends[-1] + len(places) + add_end)
-        empty = [np.zeros(0, "i4")]
-        arrays = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts + empty)))
-                  for ends, parts in ((id_ends, ids), (cut_ends, cuts))]
+        arrays = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(numbers, "i4")))
+                  for ends, numbers in ((id_ends, ids), (cut_ends, cuts))]
         return pa.StructArray.from_arrays(arrays, ["ids", "cuts"])
 
     return encode(text_bytes(text))

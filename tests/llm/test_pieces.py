@@ -67,3 +67,10 @@ def test_decodes_any_ids():
         ids = rng.choices([0, 1, 2, *range(3, 300), *range(300, 32_000, 700)], k=rng.randrange(8))
         assert own.decode(ids) == library.decode(ids), ids
     assert own.decode([]) == ""
+
+
+def test_long_and_short_words_merge_alike():
+    own, rng = PieceModel(open(FILE, "rb").read()), random.Random(3)
+    for _ in range(2000):
+        word = "▁" * rng.randrange(4) + "".join(rng.choices("theinsor▁", k=rng.randrange(1, 40)))
+        assert own._merged_short(word) == own._merged_long(word)
