@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,12 @@ MIN_CHARS = 40
 # Two lines may differ in one word for every so many words of the shorter one.
 WORDS_PER_EDIT = 20
 
-# Edits at that rate leave ten words in a row unchanged. Of every ten, one run of _RUN words is a key of the line.
-_RUN, _CHOICES = 5, 6
+# One character added, left out or replaced changes up to four pairs of neighbouring characters, in both lines together.
+_PAIR_CHANGES = 4
+# Bits of a token's hash that are kept, below the number of its line, and how often a variant without tokens is cut anew.
+_TOKEN_BITS, _DEPTH = 44, 3
 
-# Two hashes of a line are sums of its characters' codes times powers of a base, modulo a prime.
-_PRIMES, _BASES = (2_147_483_647, 2_147_483_629), (1_103_515_245, 1_664_525)
-
-_LINES = "array<struct<pos:int,line:bigint,halves:array<bigint>>>"
+_LINES = "array<struct<pos:int,line:bigint>>"
 
 
 def normal(line: str) -> str:
@@ -38,91 +36,61 @@ def _signed(values: list[int]) -> np.ndarray:
     return np.array(values, "u8").view("i8")
 
 
-def _halves(line: str) -> list[int]:
-    """Keys of a line's start and end, at least one of which any line one edit away shares.
-
-    An edit leaves half of the shorter line untouched, before or after it. A
-    line can be the shorter or the longer one, so it has keys for both lengths
-    where these differ. Keys of ends are odd, those of starts even.
-    """
-    sizes = {(n - 1) // 2 // 8 * 8 for n in (len(line), len(line) - 1)}
-    keys = []
-    for size in sizes:
-        keys.append(xxh3_64_intdigest(line[:size].encode(), size) & ~1)
-        keys.append(xxh3_64_intdigest(line[len(line) - size:].encode(), size) | 1)
-    return keys
-
-
-def _line_keys(texts: pa.Array, least: int) -> pa.Array:
-    """Position and hash of each line that isn't blank, with half keys if it has at least ``least`` characters.
-
-    A changed character changes two words at most, as a space does. Lines that
-    may differ in two words need no half keys for it.
-    """
-    places, hashes, keys, key_ends, line_ends = [], [], [], [0], [0]
+def _line_hashes(texts: pa.Array) -> pa.Array:
+    """Position and hash of each line that isn't blank."""
+    places, hashes, ends = [], [], [0]
     for text in texts:
         for place, line in enumerate(text.as_py().decode().split("\n")):
             if line := normal(line):
                 places.append(place)
                 hashes.append(xxh3_64_intdigest(line.encode()))
-                if len(line) >= least and line.count(" ") < 2 * WORDS_PER_EDIT:
-                    keys += _halves(line)
-                key_ends.append(len(keys))
-        line_ends.append(len(places))
-    halves = pa.ListArray.from_arrays(pa.array(key_ends, pa.int32()), pa.array(_signed(keys)))
-    lines = pa.StructArray.from_arrays([pa.array(places, pa.int32()), pa.array(_signed(hashes)), halves],
-                                       ["pos", "line", "halves"])
-    return pa.ListArray.from_arrays(pa.array(line_ends, pa.int32()), lines)
-
-
-@lru_cache(maxsize=8)
-def _powers(size: int, base: int, prime: int) -> np.ndarray:
-    """Powers of the base from 0 to ``size`` - 1, by doubling."""
-    powers = np.ones(1, "u8")
-    while len(powers) < size:
-        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), prime)) % np.uint64(prime)])
-    return powers
-
-
-def deletion_hashes(line: str, first: int, last: int) -> tuple[int, np.ndarray]:
-    """Hash of a line, and those of the line without its character at ``first`` to ``last`` - 1."""
-    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype("u8") + np.uint64(1)
-    room = 1 << max(10, len(codes).bit_length())
-    whole, hashes = 0, np.zeros(last - first, "u8")
-    for base, prime in zip(_BASES, _PRIMES):
-        p = np.uint64(prime)
-        sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(codes * _powers(room, base, prime)[:len(codes)] % p)])
-        back = np.uint64(pow(base, -1, prime))  # what stands after the gap moves up one place
-        after = (sums[-1] - sums[first + 1:last + 1]) % p * back
-        hashes = hashes << np.uint64(31) | (sums[first:last] + after) % p
-        whole = whole << 31 | int(sums[-1] % p)
-    return whole, hashes
-
-
-def _variants(batches):
-    """Every line's own hash (``gap`` -1), and that of each variant with one character deleted at ``gap``.
-
-    Only gaps in the part that the half keys leave open are needed.
+        ends.append(len(places))
+    lines = pa.StructArray.from_arrays([pa.array(places, pa.int32()), pa.array(_signed(hashes))], ["pos", "line"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Well-spread hashes of numbers."""
+    values = (values ^ values >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ values >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ values >> np.uint64(32)
+
+
+def variant_hashes(tokens: np.ndarray, line: np.ndarray, changes: np.ndarray, salt: np.ndarray,
+                   depth: int = _DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's variants, and the line of each; lines within the bound of changes share one.
+
+    ``tokens`` are hashes of what the lines consist of, ``line`` the line of
+    each, in order, and ``changes`` how many tokens two lines may not have in
+    common. Tokens are dealt by hash into one more group than that. A variant is
+    what is left of a line after deleting all groups but one, so at least one
+    variant is free of changes. Repeated tokens of a line count as different
+    ones. A variant without any token says nothing; then the line's tokens are
+    dealt anew, and the variants of that deal take its place.
     """
-    for batch in batches:
-        for text, line, start, end in zip(*(batch.column(i).to_pylist() for i in range(4))):
-            shared = (len(text) - 1) // 2 // 8 * 8 - 8
-            first, last = (0 if end else max(0, shared)), (len(text) if start else len(text) - max(0, shared))
-            whole, hashes = deletion_hashes(text, first, last)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(hashes, np.uint64(whole)).view("i8")),
-                pa.array(np.append(np.arange(first, last, dtype="i4"), np.int32(-1))),
-                pa.array(np.full(last - first + 1, line, "i8"))], ["variant", "gap", "line"])
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of _RUN words, given each word's hash."""
-    count = max(0, len(hashes) - _RUN + 1)
-    mixed = np.zeros(count, "u8")
-    for i in range(_RUN):
-        mixed = (mixed ^ hashes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-    return mixed
+    both = np.sort(line.astype("u8") << np.uint64(_TOKEN_BITS) | tokens >> np.uint64(64 - _TOKEN_BITS))
+    at, first = np.arange(len(both)), np.ones(len(both), bool)
+    first[1:] = both[1:] != both[:-1]
+    repeat = at - np.maximum.accumulate(np.where(first, at, 0))
+    line = (both >> np.uint64(_TOKEN_BITS)).astype("i8")
+    own = _mixed((both & np.uint64((1 << _TOKEN_BITS) - 1)) + _mixed(repeat.astype("u8") + salt[line]))
+
+    groups = changes + 1
+    starts = np.cumsum(groups) - groups
+    slot = starts[line] + (own % groups[line].astype("u8")).astype("i8")
+    of_line = np.repeat(np.arange(len(groups)), groups)
+    hashes = salt[of_line] + (np.arange(len(of_line)) - starts[of_line]).astype("u8")
+    np.add.at(hashes, slot, _mixed(own))
+    hashes = _mixed(hashes)
+    empty = np.bincount(slot, minlength=len(of_line)) == 0
+    if depth and empty.any():
+        again = of_line[empty]
+        begin, size = np.searchsorted(line, again), np.bincount(line, minlength=len(groups))[again]
+        number = np.repeat(np.arange(len(again)), size)
+        inside = np.arange(len(number)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)
+        more, lines = variant_hashes(both[inside] << np.uint64(64 - _TOKEN_BITS), number, changes[again], hashes[empty], depth - 1)
+        return np.concatenate([hashes[~empty], more]), np.concatenate([of_line[~empty], again[lines]])
+    return hashes, of_line
 
 
 class _WordHashes(dict):
@@ -133,47 +101,68 @@ class _WordHashes(dict):
         return value
 
 
-def chosen_runs(hashes: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the runs of words that stand for their lines, given each word's hash and line.
-
-    Of the runs within any ten words of a line the one with the smallest hash is
-    chosen, so that lines with ten words in common share a key.
-    """
-    mixed = _mixed(hashes)
-    count = len(mixed) - _CHOICES + 1
-    least = mixed[:count].copy()
-    for i in range(1, _CHOICES):
-        np.minimum(least, mixed[i:i + count], out=least)
-    inside = lines[:count] == lines[_RUN + _CHOICES - 2:]
-    chosen = np.zeros(len(mixed), bool)
-    for i in range(_CHOICES):
-        chosen[i:i + count] |= inside & (mixed[i:i + count] == least)
-    at = np.flatnonzero(chosen)
-    return at, mixed[at]
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all lines that are long enough to differ in a word, with the lines' hashes."""
-    def keys() -> pa.RecordBatch:
-        hashes, line = np.array(words, "u8"), np.repeat(np.arange(len(sizes)), sizes)
-        at, runs = chosen_runs(hashes, line)
-        return pa.RecordBatch.from_arrays([pa.array(runs.view("i8")), pa.array(_signed(found)[line[at]])], ["run", "line"])
-
-    known, words, sizes, found = _WordHashes(), [], [], []
-    for batch in batches:
-        for text in batch.column(0):
-            for line in text.as_py().decode().lower().split("\n"):
-                if len(split := line.split()) >= WORDS_PER_EDIT:
-                    words += map(known.__getitem__, split)
-                    sizes.append(len(split))
-                    found.append(xxh3_64_intdigest(" ".join(split).encode()))
-            if len(words) > 100_000:
-                yield keys()
-                words, sizes, found = [], [], []
-            if len(known) > 500_000:
-                known.clear()
-    if words:
-        yield keys()
+def _word_variants(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Variants of lines that may differ in words. The shorter line of a pair sets the bound, so a line can have several."""
+    which, edits = [], []
+    for i, words in enumerate(lines):
+        for bound in range(max(1, -(-(len(words) - WORDS_PER_EDIT + 1) // (WORDS_PER_EDIT + 1))), len(words) // WORDS_PER_EDIT + 1):
+            which.append(i)
+            edits.append(bound)
+    tokens = np.array([known[w] for i in which for w in lines[i]], "u8")
+    edits, line = np.array(edits, "i8"), np.repeat(np.arange(len(which)), [len(lines[i]) for i in which])
+    hashes, of_line = variant_hashes(tokens, line, 2 * edits, _mixed(edits.astype("u8")))
+    return hashes, np.array(which, "i8")[of_line]
+
+
+def _character_variants(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Variants of lines that may differ in one character."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype("u8")
+    line = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    inside = line[1:] == line[:-1]
+    pairs = _mixed(codes[:-1] << np.uint64(32) | codes[1:])[inside]
+    return variant_hashes(pairs, line[1:][inside], np.full(len(lines), _PAIR_CHANGES), np.zeros(len(lines), "u8"))
+
+
+def _variants(min_chars: int):
+    """A function that gives the variants of all lines that may repeat another one nearly, with the lines' hashes."""
+    def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen, size = _WordHashes(), set(), 0
+        few, many, few_hashes, many_hashes = [], [], [], []
+
+        def found() -> Iterator[pa.RecordBatch]:
+            for lines, own, make in ((few, few_hashes, _character_variants), (many, many_hashes, lambda x: _word_variants(x, known))):
+                if lines:
+                    hashes, of_line = make(lines)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view("i8")), pa.array(_signed(own)[of_line])], ["variant", "line"])
+                    lines.clear()
+                    own.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                for line in text.as_py().decode().lower().split("\n"):
+                    words = line.split()
+                    line = " ".join(words)
+                    if len(line) < min_chars or (own := xxh3_64_intdigest(line.encode())) in seen:
+                        continue
+                    seen.add(own)
+                    # A changed character changes two words at most, so lines that may differ in two words need no other variants.
+                    if len(words) <= 2 * WORDS_PER_EDIT:
+                        few.append(line)
+                        few_hashes.append(own)
+                    if len(words) >= WORDS_PER_EDIT:
+                        many.append(words)
+                        many_hashes.append(own)
+                    size += len(line)
+                    if size > 1_000_000:
+                        yield from found()
+                        size = 0
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                if len(known) > 500_000:
+                    known.clear()
+        yield from found()
+
+    return variants
 
 
 def within_words(a: list[str], b: list[str], most: int) -> bool:
@@ -197,57 +186,6 @@ def within_words(a: list[str], b: list[str], most: int) -> bool:
     return False
 
 
-def _reworded(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
-    """Distinct lines for which an earlier line differs in at most one word for every WORDS_PER_EDIT.
-
-    Most lines are close to the earliest that they share a run of words with.
-    Only the others are compared with all earlier ones.
-    """
-    runs = docs.select(text_bytes("text").alias("text")).mapInArrow(_runs, "run bigint, line bigint")
-    shared = saved(runs.groupBy("run").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter(
-        "least < most").select("run"))
-    active = saved(join_saved(runs, shared, "run", "left_semi").select("line").distinct())
-    texts = saved(_texts(docs, join_saved(firsts.select("line", "at"), active, "line").select(
-        "line", "at", "at.doc", "at.pos")).select("line", "at", "text").filter(F.length("text") >= min_chars))
-
-    @F.arrow_udf("boolean")
-    def close(a: pa.Array, b: pa.Array) -> pa.Array:
-        pairs = ((x.as_py().split(" "), y.as_py().split(" ")) for x, y in zip(a, b))
-        return pa.array([within_words(x, y, min(len(x), len(y)) // WORDS_PER_EDIT) for x, y in pairs], pa.bool_())
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        earlier = texts.select(F.col("line").alias("earlier"), F.col("text").alias("other"))
-        return pairs.distinct().join(earlier, "earlier").join(texts.select("line", "text"), "line").filter(
-            close("text", "other")).select("line").distinct()
-
-    @F.arrow_udf("array<struct<run:bigint,place:int>>")
-    def placed(lines: pa.Array) -> pa.Array:
-        known, out = _WordHashes(), []
-        for line in lines:
-            hashes = np.array([known[w] for w in line.as_py().split(" ")], "u8")
-            at, runs = chosen_runs(hashes, np.zeros(len(hashes), "i8"))
-            out.append([{"run": run, "place": place} for run, place in zip(runs.view("i8").tolist(), at.tolist())])
-        return pa.array(out, pa.list_(pa.struct([("run", pa.int64()), ("place", pa.int32())])))
-
-    def keyed(lines: DataFrame) -> DataFrame:
-        size = F.size(F.split("text", " ")).alias("size")
-        return join_saved(lines.select("line", "at", size, F.explode(placed("text")).alias("r")).select(
-            "line", "at", "size", "r.*"), shared, "run", "left_semi")
-
-    all_runs = keyed(texts)
-    first = all_runs.groupBy("run").agg(F.min(F.struct("at", "line")).alias("first")).select(
-        "run", F.col("first.line").alias("earlier"))
-    found = saved(confirmed(all_runs.select("run", "line").join(first, "run").filter("line <> earlier").select(
-        "line", "earlier")))
-    rest = keyed(join_saved(texts, found, "line", "left_anti")).alias("r")
-    # What stands before the run, and what follows it, can't differ in length by more than the edits.
-    most = F.least("e.size", "r.size") / WORDS_PER_EDIT
-    moved = F.col("e.place") - F.col("r.place")
-    pairs = rest.join(all_runs.alias("e"), "run").filter(
-        (F.col("e.at") < F.col("r.at")) & (F.abs(moved) + F.abs(F.col("e.size") - F.col("r.size") - moved) <= most))
-    return found.union(confirmed(pairs.select("r.line", F.col("e.line").alias("earlier"))))
-
-
 def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The saved ``lines`` with their normal ``text``, found by ``doc`` and ``pos``."""
     @F.arrow_udf("string")
@@ -258,35 +196,52 @@ def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
         "text", normalized(F.get("lines", F.col("pos")))).drop("lines").dropDuplicates(["line"])
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Distinct lines for which an earlier line differs in one character added, left out or replaced.
+def one_character_apart(a: str, b: str) -> bool:
+    """Whether one character added, left out or replaced turns one of two different lines into the other."""
+    if abs(len(a) - len(b)) > 1:
+        return False
+    low, high = 0, min(len(a), len(b))
+    while low < high:  # the longest start that both have
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+    return a[low + (len(a) >= len(b)):] == b[low + (len(b) >= len(a)):]
+
 
-    Only lines that share a start or an end with another one are looked at. They
-    are joined on the hashes of their deletion variants, and the edit distance
-    of the joined lines is checked.
+def _near_repeats(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
+    """Distinct lines for which an earlier line differs in one character, or one word for every WORDS_PER_EDIT.
+
+    Lines meet on equal variants, and the edit distance of those that met is
+    checked. Most are close to the earliest line that they meet. Only the others
+    are compared with all earlier ones.
     """
-    halves = firsts.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter("least < most")
-    starts = F.col("half").bitwiseAND(F.lit(1)) == 0
-    active = halves.join(shared, "half").groupBy("line").agg(F.max(starts).alias("start"), F.max(~starts).alias("end"))
-    active = saved(firsts.select("line", "at").join(active, "line").select("line", "at.doc", "at.pos", "start", "end", "at"))
-    texts = saved(_texts(docs, active).select("text", "line", "start", "end", "at"))
-
-    variants = texts.select("text", "line", "start", "end").mapInArrow(_variants, "variant bigint, gap int, line bigint")
-    met = variants.groupBy("variant").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter("least < most")
-    met = saved(variants.join(met.select("variant"), "variant").join(texts.select("line", "at"), "line"))
-    # A replaced character leaves the same gap in both lines; an added one leaves the whole other line.
-    by_gap = met.filter("gap >= 0").groupBy("variant", "gap").agg(F.min("at").alias("earliest"))
-    whole = met.filter("gap = -1").select("variant", F.col("at").alias("earliest"))
-    longer = met.filter("gap >= 0").groupBy("variant").agg(F.min("at").alias("earliest"))
-    gaps = met.filter("gap >= 0")
-    pairs = gaps.join(by_gap, ["variant", "gap"]).select("line", "at", "earliest").union(
-        gaps.join(whole, "variant").select("line", "at", "earliest")).union(
-        met.filter("gap = -1").join(longer, "variant").select("line", "at", "earliest"))
-    pairs = pairs.filter("earliest < at").select("line", "earliest").distinct()
-    earlier = texts.select(F.col("at").alias("earliest"), F.col("text").alias("earlier"))
-    return pairs.join(earlier, "earliest").join(texts.select("line", "text"), "line").filter(
-        F.levenshtein("text", "earlier", 1) >= 0).select("line").distinct()
+    variants = saved(docs.select(text_bytes("text").alias("text")).mapInArrow(_variants(min_chars), "variant bigint, line bigint"))
+    shared = saved(variants.groupBy("variant").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter(
+        "least < most").select("variant"))
+    met = saved(join_saved(variants, shared, "variant", "left_semi").distinct())
+    active = saved(firsts.join(met.select("line").distinct(), "line").select("line", "at", "at.doc", "at.pos"))
+    texts = saved(_texts(docs, active).select("line", "at", "text"))
+
+    @F.arrow_udf("boolean")
+    def close(a: pa.Array, b: pa.Array) -> pa.Array:
+        def near(x: str, y: str) -> bool:
+            if one_character_apart(x, y):
+                return True
+            x, y = x.split(" "), y.split(" ")
+            return within_words(x, y, min(len(x), len(y)) // WORDS_PER_EDIT)
+        return pa.array([near(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        earlier = texts.select(F.col("line").alias("earlier"), F.col("text").alias("other"))
+        return pairs.distinct().join(earlier, "earlier").join(texts.select("line", "text"), "line").filter(
+            close("text", "other")).select("line").distinct()
+
+    placed = met.join(active.select("line", "at"), "line")
+    first = placed.groupBy("variant").agg(F.min(F.struct("at", "line")).alias("first")).select(
+        "variant", F.col("first.line").alias("earlier"))
+    found = saved(confirmed(placed.join(first, "variant").filter("line <> earlier").select("line", "earlier")))
+    rest = join_saved(placed, found, "line", "left_anti").alias("r")
+    pairs = rest.join(placed.alias("e"), "variant").filter(F.col("e.at") < F.col("r.at"))
+    return found.union(confirmed(pairs.select("r.line", F.col("e.line").alias("earlier"))))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -296,15 +251,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     is earlier, with nulls first) and ``text``.
     """
     @F.arrow_udf(_LINES)
-    def keys(texts: pa.Array) -> pa.Array:
-        return _line_keys(texts, min_chars)
-
-    lines = docs.select("id", "doc", F.explode(keys(text_bytes("text"))).alias("l"))
-    lines = saved(lines.select(F.struct("id", "doc", "l.pos").alias("at"), "l.line", "l.halves"))
-    firsts = lines.groupBy("line").agg(
-        F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")).select("line", "first.*", "n")
-    firsts = saved(firsts)
-    near = saved(_near_repeats(docs, firsts).union(_reworded(docs, firsts, min_chars)).distinct())
+    def hashes(texts: pa.Array) -> pa.Array:
+        return _line_hashes(texts)
+
+    lines = docs.select("id", "doc", F.explode(hashes(text_bytes("text"))).alias("l"))
+    lines = saved(lines.select(F.struct("id", "doc", "l.pos").alias("at"), "l.line"))
+    firsts = saved(lines.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n")))
+    near = saved(_near_repeats(docs, firsts, min_chars))
     known = firsts.filter("n > 1").select("line", F.col("at").alias("first"))
     exact = join_saved(lines.select("line", "at"), known, "line").filter("at <> first").select("at")
     repeats = exact.union(join_saved(lines.select("line", "at"), near, "line").select("at"))

@@ -1,6 +1,8 @@
 import random
 
-from eventide.llm.lines import deletion_hashes, within_words, without_repeated_lines
+import numpy as np
+
+from eventide.llm.lines import one_character_apart, variant_hashes, within_words, without_repeated_lines
 
 
 def one_edit_apart(a, b):
@@ -81,10 +83,26 @@ def test_repeated_rows_and_columns(spark):
     assert without_repeated_lines(df.limit(0)).count() == 0
 
 
-def test_deletion_hashes_equal_those_of_shorter_lines():
-    line = "héllo wörld \U0001f600 " * 9
-    _, hashes = deletion_hashes(line, 3, len(line))
-    assert hashes.tolist() == [deletion_hashes(line[:i] + line[i + 1:], 0, 0)[0] for i in range(3, len(line))]
+def test_lines_within_the_bound_share_a_variant():
+    rng = random.Random(9)
+    for changes in (2, 4, 10):
+        for _ in range(300):
+            line = rng.choices(range(1, rng.choice([3, 90])), k=rng.randrange(4, 60))
+            other = list(line)
+            for _ in range(changes // 2):  # a replaced token is one change in each line
+                other[rng.randrange(len(other))] = rng.randrange(1, 99)
+            tokens = np.array(line + other, "u8") * np.uint64(0x9E3779B97F4A7C15)
+            hashes, of_line = variant_hashes(tokens, np.repeat([0, 1], len(line)), np.array([changes] * 2), np.zeros(2, "u8"))
+            assert set(hashes[of_line == 0].tolist()) & set(hashes[of_line == 1].tolist())
+
+
+def test_one_character_apart():
+    rng = random.Random(8)
+    for _ in range(3000):
+        a = "".join(rng.choices("ab", k=rng.randrange(1, 9)))
+        b = "".join(rng.choices("ab", k=rng.randrange(1, 9)))
+        if a != b:
+            assert one_character_apart(a, b) == one_edit_apart(a, b)
 
 
 def edited(rng, words, edits):
