@@ -19,8 +19,9 @@ MIN_CHARS = 40
 # Two lines may differ in one word for every so many words of the shorter one.
 WORDS_PER_EDIT = 20
 
-# One character added, left out or replaced changes up to four pairs of neighbouring characters, in both lines together.
-_PAIR_CHANGES = 4
+# One character added, left out or replaced changes up to four pairs of neighbouring characters, in both lines together,
+# or up to three words, if it is a space.
+_PAIR_CHANGES, _SPACE_CHANGES = 4, 3
 # Bits of a token's hash that are kept, below the number of its line, and how often a variant without tokens is cut anew.
 _TOKEN_BITS, _DEPTH = 44, 3
 
@@ -110,17 +111,52 @@ def _word_variants(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarr
             edits.append(bound)
     tokens = np.array([known[w] for i in which for w in lines[i]], "u8")
     edits, line = np.array(edits, "i8"), np.repeat(np.arange(len(which)), [len(lines[i]) for i in which])
-    hashes, of_line = variant_hashes(tokens, line, 2 * edits, _mixed(edits.astype("u8")))
+    hashes, of_line = variant_hashes(tokens, line, np.maximum(2 * edits, _SPACE_CHANGES), _mixed(edits.astype("u8")))
     return hashes, np.array(which, "i8")[of_line]
 
 
-def _character_variants(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Variants of lines that may differ in one character."""
+def _character_pairs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of neighbouring characters, and the line of each."""
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype("u8")
     line = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
     inside = line[1:] == line[:-1]
-    pairs = _mixed(codes[:-1] << np.uint64(32) | codes[1:])[inside]
-    return variant_hashes(pairs, line[1:][inside], np.full(len(lines), _PAIR_CHANGES), np.zeros(len(lines), "u8"))
+    return _mixed(codes[:-1] << np.uint64(32) | codes[1:])[inside], line[1:][inside]
+
+
+def _character_variants(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Variants of lines that may differ in one character."""
+    return variant_hashes(*_character_pairs(lines), np.full(len(lines), _PAIR_CHANGES), np.zeros(len(lines), "u8"))
+
+
+def _marks(tokens: np.ndarray, line: np.ndarray, count: int) -> np.ndarray:
+    """Per line 32 fields of two bits. A token more or less changes one field at most."""
+    marks, mixed = np.zeros(count, "u8"), _mixed(tokens)
+    np.bitwise_xor.at(marks, line, (mixed & np.uint64(3)) << (mixed >> np.uint64(8)) % np.uint64(32) * np.uint64(2))
+    return marks.view("i8")
+
+
+def _marked(texts: pa.Array) -> pa.Array:
+    """Words of each line, and the marks by which lines that differ too much are told apart without comparing them."""
+    lines = texts.to_pylist()
+    split, known = [x.split(" ") for x in lines], _WordHashes()
+    sizes = np.array([len(x) for x in split], "i4")
+    words = np.array([known[w] for x in split for w in x], "u8")
+    short = _character_pairs([x if n <= WORDS_PER_EDIT else "" for x, n in zip(lines, sizes)])
+    return pa.StructArray.from_arrays([
+        pa.array(sizes), pa.array(_marks(words, np.repeat(np.arange(len(sizes)), sizes), len(sizes))),
+        pa.array(_marks(*short, len(sizes)))], ["words", "of_words", "of_pairs"])
+
+
+def _may_be_close(a: str, b: str) -> Column:
+    """Whether the marks of two lines allow that they are close."""
+    def changes(mark: str) -> Column:
+        both = F.col(f"{a}.{mark}").bitwiseXOR(F.col(f"{b}.{mark}"))
+        return F.bit_count(both.bitwiseOR(F.shiftrightunsigned(both, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    fewest, most = F.least(f"{a}.words", f"{b}.words"), F.greatest(f"{a}.words", f"{b}.words")
+    allowed = F.greatest(2 * F.floor(fewest / WORDS_PER_EDIT), F.lit(_SPACE_CHANGES))
+    return ((most <= WORDS_PER_EDIT) & (changes("of_pairs") <= _PAIR_CHANGES)) | (
+        (fewest >= WORDS_PER_EDIT) & (changes("of_words") <= allowed))
 
 
 def _variants(min_chars: int):
@@ -145,8 +181,7 @@ def _variants(min_chars: int):
                     if len(line) < min_chars or (own := xxh3_64_intdigest(line.encode())) in seen:
                         continue
                     seen.add(own)
-                    # A changed character changes two words at most, so lines that may differ in two words need no other variants.
-                    if len(words) <= 2 * WORDS_PER_EDIT:
+                    if len(words) <= WORDS_PER_EDIT:
                         few.append(line)
                         few_hashes.append(own)
                     if len(words) >= WORDS_PER_EDIT:
@@ -219,7 +254,8 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFra
         "least < most").select("variant"))
     met = saved(join_saved(variants, shared, "variant", "left_semi").distinct())
     active = saved(firsts.join(met.select("line").distinct(), "line").select("line", "at", "at.doc", "at.pos"))
-    texts = saved(_texts(docs, active).select("line", "at", "text"))
+    marked = F.arrow_udf(_marked, "struct<words:int,of_words:bigint,of_pairs:bigint>")
+    texts = saved(_texts(docs, active).select("line", "at", "text", marked("text").alias("mark")))
 
     @F.arrow_udf("boolean")
     def close(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -235,12 +271,12 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFra
         return pairs.distinct().join(earlier, "earlier").join(texts.select("line", "text"), "line").filter(
             close("text", "other")).select("line").distinct()
 
-    placed = met.join(active.select("line", "at"), "line")
+    placed = met.join(texts.select("line", "at", "mark"), "line")
     first = placed.groupBy("variant").agg(F.min(F.struct("at", "line")).alias("first")).select(
         "variant", F.col("first.line").alias("earlier"))
     found = saved(confirmed(placed.join(first, "variant").filter("line <> earlier").select("line", "earlier")))
     rest = join_saved(placed, found, "line", "left_anti").alias("r")
-    pairs = rest.join(placed.alias("e"), "variant").filter(F.col("e.at") < F.col("r.at"))
+    pairs = rest.join(placed.alias("e"), "variant").filter((F.col("e.at") < F.col("r.at")) & _may_be_close("r.mark", "e.mark"))
     return found.union(confirmed(pairs.select("r.line", F.col("e.line").alias("earlier"))))
 
 
