@@ -81,9 +81,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     payload = text_bytes(payload_col)
     ids = pages.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.sha1(payload).alias("digest"))
     kept = ids.groupBy("digest").agg(F.max("id").alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    revisits = saved(ids.join(kept, "digest").filter("id <> kept").select("id", "kept").distinct())
-    rows = join_saved(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")),
-                      revisits, "id", "left")
+    revisits = saved(ids.join(kept, "digest").filter("id <> kept").select("id", "digest", "kept").distinct())
+    rows = join_saved(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
+                                   F.sha1(payload).alias("digest")), revisits, ["id", "digest"], "left")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     rows = rows.select(F.coalesce(urn("id"), F.lit("urn:page:")).alias("record_id"), "url", "payload",
                        urn("kept").alias("refers_to"))

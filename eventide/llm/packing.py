@@ -51,8 +51,8 @@ class WordIds:
                 begin = end + 1
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        # The vocabulary ignores case, and lower-casing A-Z first leaves fewer distinct words.
-        split = [t.lower().split() for t in texts]
+        # The vocabulary ignores case but in special strings, and lower-casing A-Z first leaves fewer distinct words.
+        split = [t.lower().split() if b"<|" not in t else [w if b"<|" in w else w.lower() for w in t.split()] for t in texts]
         if len(self.ids) > _REMEMBERED:
             self.ids.clear()
         self._learn(list(set().union(*split).difference(self.ids)))

@@ -34,7 +34,7 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_saved(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_saved(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a saved table of few columns; it is broadcast only while its counted rows are within BROADCAST_ROWS."""
     if right.count() <= BROADCAST_ROWS:
         right = F.broadcast(right)

@@ -22,6 +22,15 @@ def test_round_trip(spark, tmp_path):
             assert (r.record_type, r.payload, r.refers_to) == ("revisit", None, f"urn:page:{latest[data]}")
 
 
+def test_repeated_ids_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (3, "c")]
+    write_archives(spark.createDataFrame([(i, "http://a", h) for i, h in pages], "page_id long, url string, html string"),
+                   str(tmp_path / "warc"))
+    rows = read_archives(spark, str(tmp_path / "warc")).collect()
+    assert sorted((r.record_id[-1], bytes(r.payload or b""), r.refers_to) for r in rows) == [
+        ("1", b"", "urn:page:2"), ("1", b"b", None), ("1", b"b", None), ("2", b"a", None), ("3", b"c", None)]
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
     assert read_archives(spark, str(tmp_path / "warc")).count() == 0

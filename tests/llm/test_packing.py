@@ -34,7 +34,7 @@ def checked(rows, texts, window):
 
 def test_pieces_are_whole(spark):
     rng = random.Random(2)
-    letters = ["the", "Thing,", "naïve", "ΣΑΣ", "don't", "a\x1cb", "<|endoftext|>", "x<|y", "北京", "é", "42nd", "!!", "\xa0"]
+    letters = ["the", "Thing,", "naïve", "ΣΑΣ", "don't", "a\x1cb", "<|endoftext|>", "<|ENDOFTEXT|>", "A<|StartOfText|>B", "x<|y", "北京", "é", "42nd", "!!", "\xa0"]
     texts = {i: " ".join(rng.choices(letters, k=rng.choice([0, 1, 5, 40, 300]))) for i in range(120)}
     texts |= {200: None, 201: "", 202: "word " * 1000}
     df = spark.createDataFrame([(k, v, "x") for k, v in texts.items()], "doc_id long, text string, length string")
