@@ -17,6 +17,7 @@ from eventide.operators.windows import in_time, merged_sessions, window_start_ms
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.parts import merged_parts
+from eventide.streaming.watermarked import read_windows, start_windows
 from eventide.streaming.runner import await_done, start_append
 from eventide.streaming.stateful import pairwise_mean_with_ttl, running_total
 
@@ -204,6 +205,16 @@ FROM keyed_values
 """
 
 
+def start_parity_windows(values: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Sums per parity and second of event time on a stream, each written once the watermark passes its end."""
+    def part(rows: DataFrame) -> DataFrame:
+        return _kept(in_time(rows, "ts_ms", 1000)).select(
+            "window_end", signed_parity(F.col("value")).alias("type"), F.col("value").cast("long").alias("sum"))
+
+    return start_windows(values, part, lambda parts: parts.groupBy("window_end", "type").agg(F.sum("sum").alias("sum")),
+                         path, checkpoint, closes=F.col("window_end"), event_ms="ts_ms", order="seq", delay_ms=500, trigger=trigger)
+
+
 def event_time_parity_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per parity and 1 s event-time window, the sum of values kept by a 500 ms watermark.
 
@@ -211,13 +222,10 @@ def event_time_parity_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     the watermark had already closed are dropped. Reported as
     (window_end, type, sum).
     """
-    def part(rows: DataFrame) -> DataFrame:
-        return (_kept(in_time(rows, "ts_ms", 1000)).groupBy("window_end", signed_parity(F.col("value")).alias("type"))
-                .agg(F.sum(F.col("value").cast("long")).alias("sum")))
-
+    root = work_dir(spark, "event_time_parity")
     values = stream_table(spark, base_dir, TABLE).select("seq", "ts_ms", "value")
-    return merged_parts(values, "event_time_parity", part, lambda parts: parts.groupBy("window_end", "type").agg(
-        F.sum("sum").alias("sum")), event_ms="ts_ms", order="seq", delay_ms=500)
+    await_done(start_parity_windows(values, f"{root}/windows", f"{root}/checkpoint"))
+    return read_windows(spark, f"{root}/windows", ended=True)
 
 
 EVENT_TIME_PARITY_SUM_SQL = """

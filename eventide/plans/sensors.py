@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from eventide.operators.windows import in_time, live_tumbling, mark_late, window_start_ms, with_watermark_trace
 from eventide.sources.tables import read_table, stream_table
+from eventide.session import work_dir
 from eventide.streaming.parts import merged_parts
+from eventide.streaming.runner import await_done
+from eventide.streaming.watermarked import read_windows, start_windows
 
 TABLE = "sensor_readings"
 DELAY_MS = 5000
@@ -30,6 +33,14 @@ def windows_of(readings: DataFrame, name: str, part, merge) -> DataFrame:
     return merged_parts(readings, name, part, merge, event_ms="time_stamp", order="seq", delay_ms=DELAY_MS)
 
 
+def closed_windows(readings: DataFrame, name: str, part, merge, closes) -> DataFrame:
+    """Windows of a stream of readings, each written once the watermark passes its end, and at the end those still open."""
+    root = work_dir(readings.sparkSession, name)
+    await_done(start_windows(readings, part, merge, f"{root}/windows", f"{root}/checkpoint", closes=closes,
+                             event_ms="time_stamp", order="seq", delay_ms=DELAY_MS))
+    return read_windows(readings.sparkSession, f"{root}/windows", ended=True)
+
+
 def _sums(rows: DataFrame, *by: str) -> DataFrame:
     warmth = celsius(F.col("temperature"))
     return rows.groupBy("sensor_id", *by).agg(F.sum(warmth).alias("total"), F.count(warmth).alias("n"))
@@ -75,8 +86,11 @@ FROM t
 
 def average_celsius(readings: DataFrame) -> DataFrame:
     """Mean Celsius per sensor and 1 s window of a stream of readings, without late ones."""
-    return windows_of(readings, "sensor_average", lambda rows: _sums(in_time(rows, "time_stamp", 1000), "window_end"),
-                      _means)
+    sums = closed_windows(
+        readings, "sensor_average", lambda rows: _sums(in_time(rows, "time_stamp", 1000), "window_end"),
+        lambda parts: parts.groupBy("sensor_id", "window_end").agg(F.sum("total").alias("total"), F.sum("n").alias("n")),
+        closes=F.col("window_end"))
+    return sums.select("sensor_id", "window_end", F.try_divide("total", "n").alias("avg_celsius"))
 
 
 def sensor_average_celsius(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,8 +165,9 @@ def watermark_window_min(spark: SparkSession, base_dir: str) -> DataFrame:
         return rows.groupBy("sensor_id", "window_start").agg(F.min(reading).alias("r")).select(
             "sensor_id", "window_start", "r.seq", "r.time_stamp", "r.temperature")
 
-    return windows_of(stream_table(spark, base_dir, TABLE), "window_min",
-                      lambda rows: earliest(in_time(rows, "time_stamp", 5000)), earliest)
+    return closed_windows(stream_table(spark, base_dir, TABLE), "window_min",
+                          lambda rows: earliest(in_time(rows, "time_stamp", 5000)), earliest,
+                          closes=F.col("window_start") + 5000)
 
 
 WATERMARK_WINDOW_MIN_SQL = """

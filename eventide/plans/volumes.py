@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import parse_volume_lines
-from eventide.operators.ordered import Scan, running
 from eventide.operators.patterns import strict_pairs
 from eventide.sources.kafka import values_as_text
 from eventide.streaming.batched import start_keyed_pairs
-from eventide.streaming.runner import write_batch
-from eventide.streaming.stateful import released_adjacent_pairs
+from eventide.streaming.runner import await_done, write_batch
+from eventide.streaming.watermarked import held_pairs, start_released_pairs
 from eventide.session import work_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
 
 TABLE = "volume_lines"
 SPIKE_WITHIN_MS = 10_000
@@ -72,6 +71,11 @@ def spike_pairs(events: DataFrame, *, event_time: bool, within_ms: int | None =
     order = ["event_ms", "seq"] if event_time else ["seq"]
     pairs = strict_pairs(events.select("seq", "event_id", "type", "volume", "event_ms"),
                          small_valid(), large_valid(), order=order, balanced=event_time)
+    return spike_columns(pairs, within_ms)
+
+
+def spike_columns(pairs: DataFrame, within_ms: int | None = None) -> DataFrame:
+    """The places and ids of pairs of events, without those ``within_ms`` or more apart."""
     if within_ms is not None:
         pairs = pairs.filter(F.col("second.event_ms") - F.col("first.event_ms") < F.lit(within_ms))
     return pairs.select(F.col("first.seq").alias("first_seq"), F.col("second.seq").alias("second_seq"),
@@ -111,31 +115,26 @@ def volume_spike_within_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return spike_pairs(events, event_time=True, within_ms=SPIKE_WITHIN_MS)
 
 
-def kept_by_watermark(events: DataFrame, delay_ms: int = 5000) -> DataFrame:
-    """Events a bounded-disorder watermark keeps: event time after the watermark before it."""
-    scanned = running(events, order=["seq"], scans={"__prev_max": Scan("max", F.col("event_ms"), inclusive=False)})
-    keep = F.col("__prev_max").isNull() | (F.col("event_ms") > F.col("__prev_max") - F.lit(delay_ms))
-    return scanned.filter(keep).drop("__prev_max")
-
-
-def volume_spike_within(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spikes under ten seconds apart in event-time order, after late events drop.
+def released_spikes(lines: DataFrame, path: str, trigger: dict | None = None) -> DataFrame:
+    """Spikes under ten seconds apart in a stream of raw lines, in event-time order and without late events.
 
-    This is the exact replay of the live job: each event is judged against the
-    watermark left by the events before it, whatever the micro-batch cuts.
-    :func:`live_spike_pairs` is the streaming form.
+    Spikes are written below ``path`` as the watermark, five seconds behind,
+    passes them. With the default trigger, which ends with the input, the result
+    also has those that are still held then.
     """
-    events, _ = parsed_events(spark, base_dir)
-    return spike_pairs(kept_by_watermark(events), event_time=True, within_ms=SPIKE_WITHIN_MS)
+    events, _ = parse_volume_lines(lines)
+    events = events.select("seq", "event_id", "type", "volume", "event_ms")
+    shape = {"first": small_valid(), "second": large_valid(), "event_ms": "event_ms", "order": "seq"}
+    query = start_released_pairs(events, f"{path}/spikes", f"{path}/checkpoint", delay_ms=5000, trigger=trigger, **shape)
+    await_done(query)
+    released = events.sparkSession.read.parquet(f"{path}/spikes").select("first", "second")
+    return spike_columns(released.unionByName(held_pairs(events, f"{path}/checkpoint", **shape)), SPIKE_WITHIN_MS)
 
 
-def live_spike_pairs(lines: DataFrame) -> DataFrame:
-    """Streaming spikes within ten seconds, released as the watermark passes them."""
-    events, _ = parse_volume_lines(lines)
-    flagged = events.select("seq", "event_ms", "event_id", small_valid().alias("__a"),
-                            large_valid().alias("__b"))
-    return released_adjacent_pairs(flagged, order="seq", event_ms="event_ms", first="__a", second="__b",
-                                   ident="event_id", delay_ms=5000, within_ms=SPIKE_WITHIN_MS)
+def volume_spike_within(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spikes under ten seconds apart on the live, out-of-order stream of lines."""
+    lines = stream_table(spark, base_dir, TABLE).select("seq", "line")
+    return released_spikes(lines, work_dir(spark, "volume_spikes"))
 
 
 VOLUME_SPIKE_PAIRS_SQL = _PARSE_SQL + """,

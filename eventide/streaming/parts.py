@@ -10,12 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventide.operators.windows import with_watermark_trace
 from eventide.session import work_dir
-from eventide.streaming.batched import carried_state
 from eventide.streaming.runner import AVAILABLE_NOW, await_done, write_batch
+from eventide.streaming.watermarked import traced_batch
 
 
 def start_parts(stream: DataFrame, part: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
@@ -40,18 +38,11 @@ def start_watermarked_parts(stream: DataFrame, part: Callable[[DataFrame], DataF
     first): the largest event time of earlier batches is kept next to the
     checkpoint. Files must arrive in ``order``.
     """
-    state = f"{checkpoint}/highest"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            before = carried_state(batch.sparkSession, state, batch_id, "highest long").agg(F.max("highest")).first()[0]
-            carried = F.lit(before).cast("long")
-            traced = with_watermark_trace(batch, event_ms, order=order, delay_ms=delay_ms)
-            write_batch(part(traced.withColumn(
-                "watermark_before", F.greatest("watermark_before", carried - delay_ms))), batch_id, path)
-            (batch.agg(F.greatest(F.max(event_ms), carried).alias("highest"))
-             .write.mode("overwrite").parquet(f"{state}/v={batch_id}"))
+            rows, _, _ = traced_batch(batch, batch_id, f"{checkpoint}/highest", event_ms=event_ms, order=order, delay_ms=delay_ms)
+            write_batch(part(rows), batch_id, path)
         finally:
             batch.unpersist()
 

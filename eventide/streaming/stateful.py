@@ -13,8 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -115,56 +113,3 @@ def pairwise_mean_with_ttl(df: DataFrame, *, key: str, order: str, value: str, t
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def released_adjacent_pairs(df: DataFrame, *, order: str, event_ms: str, first: str, second: str,
-                            ident: str, delay_ms: int, within_ms: int | None) -> DataFrame:
-    """Live strict pairs in event-time order on an unkeyed stream, released by the watermark.
-
-    ``first`` and ``second`` are boolean columns computed by Spark before the
-    rows reach Python. Rows are taken in ``order``; an event whose time is at
-    or behind the watermark (largest event time so far minus ``delay_ms``) is
-    dropped. Kept events are ordered by ``(event_ms, order)``; a pair is
-    released once its second event is at or behind the watermark, since no
-    later kept event can then fall before it. An unkeyed stream is one
-    sequence, so this state lives in a single task; key the input to spread it.
-    """
-    out_schema = StructType([StructField("first_seq", LongType()), StructField("second_seq", LongType()),
-                             StructField("first_id", df.schema[ident].dataType),
-                             StructField("second_id", df.schema[ident].dataType)])
-    state_schema = StructType([StructField("max_ms", LongType()), StructField("pending", StringType())])
-
-    def step(_key, pdfs, state: GroupState):
-        rows = _sorted(pdfs, [order])
-        max_ms, pending = None, []
-        if state.exists:
-            max_ms, blob = state.get
-            pending = json.loads(blob)
-        for seq, t, a, b, i in zip(rows.get(order, []), rows.get(event_ms, []), rows.get(first, []),
-                                   rows.get(second, []), rows.get(ident, [])):
-            t = int(t)
-            if max_ms is not None and t <= max_ms - delay_ms:
-                continue
-            pending.append([t, int(seq), bool(a), bool(b), None if pd.isna(i) else str(i), False])
-            max_ms = t if max_ms is None else max(max_ms, t)
-        pending.sort(key=lambda e: (e[0], e[1]))
-        mark = None if max_ms is None else max_ms - delay_ms
-        out = []
-        # Element 5 of an event records that its pair with the previous event was decided.
-        keep_from = 0
-        for k in range(1, len(pending)):
-            prev, cur = pending[k - 1], pending[k]
-            if mark is None or cur[0] > mark:
-                break
-            if not cur[5]:
-                if prev[2] and cur[3] and (within_ms is None or cur[0] - prev[0] < within_ms):
-                    out.append((prev[1], cur[1], prev[4], cur[4]))
-                cur[5] = True
-            keep_from = k
-        pending = pending[keep_from:]
-        state.update((max_ms, json.dumps(pending)))
-        if out:
-            yield pd.DataFrame(out, columns=["first_seq", "second_seq", "first_id", "second_id"])
-
-    return df.withColumn("__all", F.lit(0)).groupBy("__all").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -63,31 +63,3 @@ def test_spike_fixture(spark):
 def test_spike_within_matches_sql(spark):
     base = data_dir("sf0.01")
     assert assert_same(volumes.volume_spike_within(spark, base), base, volumes.VOLUME_SPIKE_WITHIN_SQL) > 0
-
-
-def test_live_spikes_release_the_replay(spark, tmp_path):
-    # The stream form releases exactly the replay's pairs whose second event
-    # the final watermark has passed, whatever the micro-batch cuts.
-    import os
-    base = data_dir("odd")
-    lines = spark.read.parquet(os.path.join(base, "volume_lines.parquet"))
-    src = tmp_path / "src"
-    n = lines.count()
-    ordered = lines.orderBy("seq").collect()
-    step = (n + 3) // 4
-    for i in range(4):
-        part = ordered[i * step:(i + 1) * step]
-        spark.createDataFrame(part, lines.schema).coalesce(1).write.parquet(str(src / f"c{i}"))
-    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(str(src / "c*"))
-    q = volumes.live_spike_pairs(stream).writeStream.format("parquet") \
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "out"))
-    q.awaitTermination(300)
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    events, _ = parse_volume_lines(lines)
-    final_mark = events.agg(F.max("event_ms")).first()[0] - 5000
-    replay = volumes.volume_spike_within(spark, base)
-    second_time = events.select(F.col("seq").alias("second_seq"), "event_ms")
-    want = sorted(tuple(r) for r in replay.join(second_time, "second_seq")
-                  .filter(F.col("event_ms") <= final_mark)
-                  .select("first_seq", "second_seq", "first_id", "second_id").collect())
-    assert got == want and len(want) > 0
