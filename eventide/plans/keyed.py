@@ -17,9 +17,9 @@ from eventide.operators.windows import in_time, merged_sessions, window_start_ms
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.parts import merged_parts
+from eventide.streaming.runner import await_done
+from eventide.streaming.stateful import running_total
 from eventide.streaming.watermarked import read_windows, start_windows
-from eventide.streaming.runner import await_done, start_append
-from eventide.streaming.stateful import pairwise_mean_with_ttl, running_total
 
 TABLE = "keyed_values"
 
@@ -130,24 +130,20 @@ FROM pairs WHERE c = 2
 """
 
 
-def live_pairwise_mean_ttl(values: DataFrame, ttl_seconds: int = 10) -> DataFrame:
-    """Stream form: per-key pair state that expires ``ttl_seconds`` after it was written.
+def expiring_pair_means(values: DataFrame, ttl_seconds: int = 10) -> DataFrame:
+    """Pairwise mean per key of a stream of values, where a held value expires ``ttl_seconds`` after it was written.
 
-    The watermark on arrival time lets Spark time out and clear idle keys.
+    Each batch adds its values to a table, and pairs are formed over the whole
+    table in ranges of ``seq``. So files may arrive with any mix of times and
+    keys, no value is dropped for its time, and a busy key is spread over tasks.
     """
-    timed = (values.withWatermark("arrival_ts", f"{ttl_seconds} seconds")
-             .withColumn("arrival_ms", F.unix_millis(F.col("arrival_ts"))))
-    return pairwise_mean_with_ttl(timed.select("key", "seq", "value", "arrival_ms", "arrival_ts"),
-                                  key="key", order="seq", value="value", time_col="arrival_ms",
-                                  ttl_ms=ttl_seconds * 1000)
+    return merged_parts(_kept(values), "pair_means", lambda rows: rows, lambda rows: count_window_mean(
+        rows, "value", key="key", order="seq", size=2, ttl_seconds=float(ttl_seconds), time_col="arrival_ts"))
 
 
 def count_window_average_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairwise mean per key over the value stream, with a 10 s time-to-live on held state."""
-    root = work_dir(spark, "pair_mean_ttl")
-    values = stream_table(spark, base_dir, TABLE).select("key", "seq", "value", "arrival_ts")
-    await_done(start_append(live_pairwise_mean_ttl(values), f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out").select("key", "seq", "avg")
+    """Pairwise mean per key over the value stream, with a 10 s time-to-live on held values."""
+    return expiring_pair_means(stream_table(spark, base_dir, TABLE).select("key", "seq", "value", "arrival_ts"))
 
 
 def live_key_running_sum(values: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parse import parse_volume_lines
 from eventide.operators.patterns import strict_pairs
-from eventide.sources.kafka import values_as_text
-from eventide.streaming.batched import start_keyed_pairs
+from eventide.streaming.batched import pairs_step, start_keyed_pairs
 from eventide.streaming.runner import await_done, write_batch
+from eventide.streaming.topics import PLACE, in_topic_order
 from eventide.streaming.watermarked import held_pairs, start_released_pairs
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
@@ -82,25 +82,32 @@ def spike_columns(pairs: DataFrame, within_ms: int | None = None) -> DataFrame:
                         F.col("first.event_id").alias("first_id"), F.col("second.event_id").alias("second_id"))
 
 
-def start_topic_spikes(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+def start_topic_spikes(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, partitions: int = 1):
     """Spikes among parsed events of a topic's text lines, in topic order.
 
-    The topic offset orders the single sequence; the last parsed event is
-    carried between micro-batches, so a spike spanning two batches is found.
-    Unparsable lines are not events and never break adjacency.
+    The topic's events are one sequence, ordered by offset, or, with several
+    ``partitions``, as :mod:`eventide.streaming.topics` orders them. The last
+    parsed event is carried between micro-batches, so a spike spanning two
+    batches is found. Unparsable lines are not events and never break adjacency.
     """
-    lines = values_as_text(records).select(F.col("offset").alias("seq"), F.col("value").alias("line"))
-    events, _ = parse_volume_lines(lines)
-    flagged = events.select("seq", "event_id", small_valid().alias("__a"), large_valid().alias("__b"),
-                            F.lit(0).alias("__all"))
+    def flagged(records: DataFrame) -> DataFrame:
+        place = [F.col(c).alias(f"__{c}") for c in PLACE if c in records.columns]
+        lines = records.select(F.col("offset").alias("seq"), F.col("value").cast("string").alias("line"), *place)
+        events, _ = parse_volume_lines(lines)
+        return events.select("seq", "event_id", small_valid().alias("__a"), large_valid().alias("__b"), F.lit(0).alias("__all"),
+                             *(c for c in events.columns if c in ("__at", "__partition")))
 
     def sink(pairs: DataFrame, batch_id: int) -> None:
         write_batch(pairs.select(F.col("first.seq").alias("first_seq"), F.col("second.seq").alias("second_seq"),
                                  F.col("first.event_id").alias("first_id"),
                                  F.col("second.event_id").alias("second_id")), batch_id, path)
 
-    return start_keyed_pairs(flagged, key="__all", order="seq", first="__a", second="__b",
-                             state=f"{checkpoint}/last", checkpoint=checkpoint, sink=sink, trigger=trigger)
+    pairs = {"key": "__all", "first": "__a", "second": "__b", "state": f"{checkpoint}/last", "sink": sink}
+    if partitions == 1:
+        return start_keyed_pairs(flagged(records), order="seq", checkpoint=checkpoint, trigger=trigger, **pairs)
+    step = pairs_step(flagged(records.withColumn("at", F.col("timestamp"))), order=["__at", "__partition", "seq"], **pairs)
+    return in_topic_order(records, lambda batch, batch_id: step(flagged(batch), batch_id), checkpoint,
+                          partitions=partitions, trigger=trigger)
 
 
 def volume_spike_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from eventide.session import work_dir
 from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucketed_text
 from eventide.sources.kafka import values_as_text
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.batched import start_running_totals
+from eventide.streaming.batched import start_running_totals, totals_step
 from eventide.streaming.runner import await_done, read_latest, start_changelog, write_batch
 from eventide.streaming.stateful import running_total
+from eventide.streaming.topics import in_topic_order
 
 TABLE = "text_lines"
 
@@ -272,12 +273,13 @@ def start_topic_word_count(records: DataFrame, path: str, checkpoint: str, *, tr
 
 def relay_messages(counted: DataFrame) -> DataFrame:
     """One message per token: ``{"count": n, "word": w}`` with the word's count so far."""
-    return counted.select("line_id", F.col("pos").cast("int").alias("pos"),
+    partition = [c for c in ("partition",) if c in counted.columns]
+    return counted.select(*partition, "line_id", F.col("pos").cast("int").alias("pos"),
                           F.to_json(F.struct(F.col("count"), F.col("word"))).alias("value"))
 
 
 def start_word_count_relay(records: DataFrame, sink, checkpoint: str, *, trigger: dict | None = None,
-                           console_rows: int = 20):
+                           console_rows: int = 20, partitions: int = 1):
     """Relay every token's new word count as a JSON message.
 
     Counts continue across micro-batches through a totals table kept next to
@@ -285,9 +287,11 @@ def start_word_count_relay(records: DataFrame, sink, checkpoint: str, *, trigger
     batch_id)`` sends a batch of ``(line_id, pos, value)`` messages on, for
     example with :func:`eventide.sources.kafka.write_topic` (unkeyed); each
     batch is also printed to the console.
-    """
-    toks = tokens(topic_lines(records)).withColumnRenamed("token", "word")
 
+    Words are counted in offset order. If the topic has several ``partitions``,
+    they are counted in the order of :mod:`eventide.streaming.topics`, and
+    messages also tell the partition of their line.
+    """
     def both(rows: DataFrame, batch_id: int) -> None:
         messages = relay_messages(rows).persist()
         try:
@@ -297,6 +301,16 @@ def start_word_count_relay(records: DataFrame, sink, checkpoint: str, *, trigger
         finally:
             messages.unpersist()
 
-    return start_running_totals(toks, key="word", order=["line_id", "pos"], value=None, out="count",
-                                state=f"{checkpoint}/totals", checkpoint=checkpoint, sink=both,
-                                trigger=trigger)
+    totals = {"key": "word", "value": None, "out": "count", "state": f"{checkpoint}/totals", "sink": both}
+    if partitions == 1:
+        toks = tokens(topic_lines(records)).withColumnRenamed("token", "word")
+        return start_running_totals(toks, order=["line_id", "pos"], checkpoint=checkpoint, trigger=trigger, **totals)
+
+    def placed_tokens(batch: DataFrame) -> DataFrame:
+        lines = batch.select("at", "partition", F.col("offset").alias("line_id"), F.col("value").cast("string").alias("value"))
+        return tokens(lines, keep=("at", "partition", "line_id")).withColumnRenamed("token", "word")
+
+    step = totals_step(placed_tokens(records.withColumn("at", F.col("timestamp"))),
+                       order=["at", "partition", "line_id", "pos"], balanced=True, **totals)
+    return in_topic_order(records, lambda batch, batch_id: step(placed_tokens(batch), batch_id), checkpoint,
+                          partitions=partitions, trigger=trigger)

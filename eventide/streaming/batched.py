@@ -27,7 +27,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from eventide.operators.ordered import Scan, running
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions under ``path``: folders ``v=<id>`` with a success
     marker (or any such folder when the cluster writes no markers)."""
     jvm = spark.sparkContext._jvm
@@ -50,17 +50,17 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def carried_state(spark: SparkSession, state: str, batch_id: int, schema) -> DataFrame:
     """The state after the newest committed batch before ``batch_id`` (empty if none)."""
-    earlier = [v for v in _versions(spark, state) if v < batch_id]
+    earlier = [v for v in committed_versions(spark, state) if v < batch_id]
     if not earlier:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{state}/v={earlier[-1]}")
 
 
 def running_with_carry(batch: DataFrame, carried: DataFrame, *, key: str, order: Sequence[str],
-                       value: str | None, out: str) -> tuple[DataFrame, DataFrame]:
+                       value: str | None, out: str, balanced: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(rows with out, new totals)`` for one batch, continuing ``carried`` totals."""
     inc = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
-    local = running(batch, by=[key], order=order, scans={"__local": Scan("sum", inc)})
+    local = running(batch, by=[key], order=order, balanced=balanced, scans={"__local": Scan("sum", inc)})
     prev = carried.select(F.col(key).alias("__ck"), F.col("__total").alias("__prev"))
     joined = local.join(prev, local[key].eqNullSafe(prev["__ck"]), "left")
     rows = joined.withColumn(out, F.coalesce(F.col("__prev"), F.lit(0)) + F.col("__local")).drop(
@@ -71,34 +71,34 @@ def running_with_carry(batch: DataFrame, carried: DataFrame, *, key: str, order:
     return rows, totals
 
 
-def start_running_totals(stream: DataFrame, *, key: str, order: Sequence[str], value: str | None,
-                         out: str, state: str, checkpoint: str,
-                         sink: Callable[[DataFrame, int], None], trigger: dict | None = None):
-    """Start a query emitting every row with its key's running total to ``sink``."""
-    spark = stream.sparkSession
-    key_type = stream.schema[key].dataType.simpleString()
-    carried_schema = f"`{key}` {key_type}, __total bigint"
+def totals_step(stream: DataFrame, *, key: str, order: Sequence[str], value: str | None, out: str, state: str,
+                sink: Callable[[DataFrame, int], None], balanced: bool = False) -> Callable[[DataFrame, int], None]:
+    """What to do with each batch so that ``sink`` gets every row with its key's running total."""
+    carried_schema = f"`{key}` {stream.schema[key].dataType.simpleString()}, __total bigint"
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            carried = carried_state(spark, state, batch_id, carried_schema)
-            rows, totals = running_with_carry(batch, carried, key=key, order=order, value=value, out=out)
+            carried = carried_state(batch.sparkSession, state, batch_id, carried_schema)
+            rows, totals = running_with_carry(batch, carried, key=key, order=order, value=value, out=out, balanced=balanced)
             sink(rows, batch_id)
             totals.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
         finally:
             batch.unpersist()
 
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    return step
 
 
-def start_keyed_pairs(stream: DataFrame, *, key: str, order: str, first: str, second: str,
-                      state: str, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                      trigger: dict | None = None):
-    """Adjacent pairs per key on a stream: an event flagged ``first`` directly
-    followed, within its key, by one flagged ``second``.
+def start_running_totals(stream: DataFrame, *, checkpoint: str, trigger: dict | None = None, **totals):
+    """Start a query emitting every row with its key's running total; see :func:`totals_step`."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(totals_step(stream, **totals))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def pairs_step(stream: DataFrame, *, key: str, order: str | Sequence[str], first: str, second: str, state: str,
+               sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """What to do with each batch so that ``sink`` gets adjacent pairs per key: an
+    event flagged ``first`` directly followed, within its key, by one flagged ``second``.
 
     ``first`` and ``second`` are boolean columns. Each key's last event is
     carried between micro-batches in ``<state>/v=<batch id>``, so a pair that
@@ -107,26 +107,29 @@ def start_keyed_pairs(stream: DataFrame, *, key: str, order: str, first: str, se
     """
     from eventide.operators.patterns import strict_pairs
 
-    spark = stream.sparkSession
-    cols = stream.columns
+    cols, order = stream.columns, [order] if isinstance(order, str) else list(order)
     carried_schema = StructType([*stream.schema, StructField("__carried", BooleanType())])
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = carried_state(spark, state, batch_id, carried_schema)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        carried = carried_state(batch.sparkSession, state, batch_id, carried_schema)
         events = batch.withColumn("__carried", F.lit(False)).unionByName(carried.withColumn(
             "__carried", F.lit(True))).persist()
         try:
-            pairs = strict_pairs(events, F.col(first), F.col(second), by=[key], order=[order])
+            pairs = strict_pairs(events, F.col(first), F.col(second), by=[key], order=order, balanced=len(order) > 1)
             fresh = pairs.filter(~F.col("second.__carried"))
             sink(fresh.select(F.col(f"first.{key}").alias(key),
                               F.struct(*[F.col(f"first.{c}") for c in cols]).alias("first"),
                               F.struct(*[F.col(f"second.{c}") for c in cols]).alias("second")), batch_id)
-            last = events.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__e"))
+            last = events.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__e"))
             last.select(*[F.col(f"__e.{c}").alias(c) for c in cols], F.lit(True).alias("__carried")) \
                 .write.mode("overwrite").parquet(f"{state}/v={batch_id}")
         finally:
             events.unpersist()
 
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    return step
+
+
+def start_keyed_pairs(stream: DataFrame, *, checkpoint: str, trigger: dict | None = None, **pairs):
+    """Start a query that finds adjacent pairs per key; see :func:`pairs_step`."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(pairs_step(stream, **pairs))
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -31,7 +31,7 @@ def traced_batch(batch: DataFrame, batch_id: int, state: str, *, event_ms: str,
     spark = batch.sparkSession
     before = carried_state(spark, state, batch_id, "highest long").agg(F.max("highest")).first()[0]
     highest = max((x for x in (before, batch.agg(F.max(event_ms)).first()[0]) if x is not None), default=None)
-    spark.createDataFrame([(highest,)], "highest long").coalesce(1).write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+    spark.range(0, 1, 1, 1).select(F.lit(highest).cast("long").alias("highest")).write.mode("overwrite").parquet(f"{state}/v={batch_id}")
     carried = F.lit(None if before is None else before - delay_ms).cast("long")
     traced = with_watermark_trace(batch, event_ms, order=order, delay_ms=delay_ms)
     after = None if highest is None else highest - delay_ms

@@ -84,33 +84,22 @@ def test_running_word_count_stream_equals_batch(spark):
     assert assert_same(got, data_dir("odd"), words.RUNNING_WORD_COUNT_SQL) > 0
 
 
-def test_pair_mean_ttl_across_batches(spark):
-    base = tempfile.mkdtemp(prefix="ttl-", dir="/tmp")
-    src = f"{base}/src"
-    df = _chunks(spark, "keyed_values", src, 5)
-    values = _stream_dir(spark, src, df.schema, 1).select("key", "seq", "value", "arrival_ts")
-    q = keyed.live_pairwise_mean_ttl(values).writeStream.format("parquet") \
-        .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start(f"{base}/out")
-    await_done(q)
-    got = spark.read.parquet(f"{base}/out").select("key", "seq", "avg")
-    assert assert_same(got, data_dir("odd"), keyed.COUNT_WINDOW_AVERAGE_TTL_SQL) > 0
+@pytest.mark.parametrize("mixed", [False, True])
+def test_pair_mean_ttl_across_batches(spark, tmp_path, mixed):
+    df = _chunks(spark, "keyed_values", str(tmp_path / "in"), 1 if mixed else 5)
+    if mixed:  # every file holds values of all times
+        df.repartition(4, "value").write.mode("overwrite").parquet(str(tmp_path / "in" / "part001"))
+    values = _stream_dir(spark, str(tmp_path / "in"), df.schema, 1).select("key", "seq", "value", "arrival_ts")
+    assert assert_same(keyed.expiring_pair_means(values), data_dir("odd"), keyed.COUNT_WINDOW_AVERAGE_TTL_SQL) > 0
 
 
 def test_pair_mean_ttl_example(spark, tmp_path):
     # Values 3 at 0 s, 5 at 11 s and 7 at 12 s for one key; the first expires.
-    import datetime
-    t0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
-    rows = [(1, 1, 3, t0), (1, 2, 5, t0 + datetime.timedelta(seconds=11)),
-            (1, 3, 7, t0 + datetime.timedelta(seconds=12))]
-    spark.createDataFrame(rows, "key long, seq long, value int, arrival_ts timestamp") \
-        .write.parquet(str(tmp_path / "src" / "c0"))
     schema = "key long, seq long, value int, arrival_ts timestamp"
-    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "src" / "c*"))
-    q = keyed.live_pairwise_mean_ttl(stream).writeStream.format("parquet") \
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "out"))
-    await_done(q)
-    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select("key", "seq", "avg").collect()] \
-        == [(1, 3, 6)]
+    rows = spark.createDataFrame([(1, 1, 3, 0), (1, 2, 5, 11), (1, 3, 7, 12)], "key long, seq long, value int, at long")
+    rows.withColumn("arrival_ts", F.timestamp_seconds("at")).drop("at").write.parquet(str(tmp_path / "in"))
+    found = keyed.expiring_pair_means(spark.readStream.schema(schema).parquet(str(tmp_path / "in")))
+    assert [tuple(r) for r in found.collect()] == [(1, 3, 6)]
 
 
 def test_word_count_with_rocksdb_state(spark):
