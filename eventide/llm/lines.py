@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +103,10 @@ class _WordHashes(dict):
         self[word] = value = xxh3_64_intdigest(word.encode())
         return value
 
+    def of(self, lines: Iterable[list[str]]) -> np.ndarray:
+        """Hashes of all words of some lines."""
+        return np.frombuffer(array("Q", map(self.__getitem__, chain.from_iterable(lines))), "u8")
+
 
 def _word_variants(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Variants of lines that may differ in words. The shorter line of a pair sets the bound, so a line can have several."""
@@ -109,7 +115,7 @@ def _word_variants(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarr
         for bound in range(max(1, -(-(len(words) - WORDS_PER_EDIT + 1) // (WORDS_PER_EDIT + 1))), len(words) // WORDS_PER_EDIT + 1):
             which.append(i)
             edits.append(bound)
-    tokens = np.array([known[w] for i in which for w in lines[i]], "u8")
+    tokens = known.of(lines[i] for i in which)
     edits, line = np.array(edits, "i8"), np.repeat(np.arange(len(which)), [len(lines[i]) for i in which])
     hashes, of_line = variant_hashes(tokens, line, np.maximum(2 * edits, _SPACE_CHANGES), _mixed(edits.astype("u8")))
     return hashes, np.array(which, "i8")[of_line]
@@ -140,7 +146,7 @@ def _marked(texts: pa.Array) -> pa.Array:
     lines = texts.to_pylist()
     split, known = [x.split(" ") for x in lines], _WordHashes()
     sizes = np.array([len(x) for x in split], "i4")
-    words = np.array([known[w] for x in split for w in x], "u8")
+    words = known.of(split)
     short = _character_pairs([x if n <= WORDS_PER_EDIT else "" for x, n in zip(lines, sizes)])
     return pa.StructArray.from_arrays([
         pa.array(sizes), pa.array(_marks(words, np.repeat(np.arange(len(sizes)), sizes), len(sizes))),
