@@ -194,12 +194,12 @@ def _variants(min_chars: int):
                         many.append(words)
                         many_hashes.append(own)
                     size += len(line)
-                    if size > 1_000_000:
+                    if size > 250_000:
                         yield from found()
                         size = 0
-                if len(seen) > 1_000_000:
+                if len(seen) > 300_000:
                     seen.clear()
-                if len(known) > 500_000:
+                if len(known) > 200_000:
                     known.clear()
         yield from found()
 
