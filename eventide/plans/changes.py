@@ -209,17 +209,22 @@ WITH msgs AS (
 )""", "file, log_offset, kafka_ts, kafka_partition, kafka_offset")
 
 
-def end_to_end_changes(log: DataFrame) -> DataFrame:
-    """Binlog entries → JSON messages → decoded user changes, with their log position."""
-    rows = row_changes(log).filter(F.col("tbl") == F.lit(USER_TABLE))
-    messages = encode_message(rows).select("file", "offset", "row_index", "value")
+def user_messages(log: DataFrame) -> DataFrame:
+    """JSON messages for the user changes of a log."""
+    return change_messages_of(log.filter(F.col("tbl") == F.lit(USER_TABLE)))
+
+
+def decoded_in_log_order(messages: DataFrame) -> DataFrame:
+    """User changes decoded from messages, with the log position that each was sent with."""
     decoded, _ = decode_messages(messages.withColumnRenamed("file", "msg_file"))
     return decoded.drop("file").withColumnRenamed("msg_file", "file")
 
 
 def binlog_replica_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The user replica built from binlog entries through messages to applied changes."""
-    changes = end_to_end_changes(read_table(spark, base_dir, "change_log"))
+    """The user replica built from binlog entries through messages on a topic to applied changes."""
+    topic = work_dir(spark, "user_topic")
+    send_messages(user_messages(read_table(spark, base_dir, "change_log")), topic)
+    changes = decoded_in_log_order(spark.read.parquet(topic).select("file", "offset", "row_index", "value"))
     replica = apply_changes(changes, key="user_id", position=("file", "offset", "row_index"), values=USER_VALUES)
     return replica.select("user_id", "user_name", F.col("user_age").cast("int"))
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import code_points
+from eventide.operators.relational import dealt_common_keys
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import await_done, start_append
+from eventide.streaming.batched import committed_versions
+from eventide.streaming.runner import AVAILABLE_NOW, BATCH_COLUMN, await_done, write_batch
 
 TABLE = "item_feed"
 
@@ -59,29 +61,68 @@ SELECT seq, CAST(unnest(generate_series(0, len(cs) - 1)) AS INTEGER) AS pos, unn
 """
 
 
+# Folders that items of earlier batches are kept in, by a hash of their name.
+NAME_BUCKETS = 64
+
+
 def parity_join_sql(even_view: str, odd_view: str) -> str:
-    """SQL joining even items to odd items of exactly the same name."""
+    """SQL joining even items to odd items of exactly the same name, part by part."""
     return (f"SELECT true AS is_add, e.seq AS even_seq, e.id AS even_id, e.name AS even_name, "
             f"o.seq AS odd_seq, o.id AS odd_id, o.name AS odd_name "
-            f"FROM {even_view} e JOIN {odd_view} o ON e.name = o.name")
+            f"FROM {even_view} e JOIN {odd_view} o "
+            f"ON e.name = o.name AND e.left_part = o.left_part AND e.right_part = o.right_part")
 
 
-def parity_join(spark: SparkSession, items: DataFrame, prefix: str = "items") -> DataFrame:
-    """Split ``items`` by id parity, register both halves as views, join them in SQL.
+def _joined_views(even: DataFrame, odd: DataFrame, prefix: str, rows_per_part: int) -> DataFrame:
+    even, odd = dealt_common_keys(even, odd, "name", rows_per_part)
+    even.createOrReplaceTempView(f"{prefix}_even")
+    odd.createOrReplaceTempView(f"{prefix}_odd")
+    return even.sparkSession.sql(parity_join_sql(f"{prefix}_even", f"{prefix}_odd"))
 
-    Works on batch and streaming input alike; on a stream both sides keep all
-    rows in state (no time bound), and every result row is an addition.
-    """
+
+def parity_join(items: DataFrame, prefix: str = "items", rows_per_part: int = 100_000) -> DataFrame:
+    """Split ``items`` by id parity, register both halves as views, join them in SQL."""
     halves = split_by_label(items.select("seq", "id", "name"), parity_label(F.col("id")), ("even", "odd"))
-    even_view, odd_view = f"{prefix}_even", f"{prefix}_odd"
-    halves["even"].createOrReplaceTempView(even_view)
-    halves["odd"].createOrReplaceTempView(odd_view)
-    return spark.sql(parity_join_sql(even_view, odd_view))
+    return _joined_views(halves["even"], halves["odd"], prefix, rows_per_part)
+
+
+def start_parity_join(items: DataFrame, path: str, checkpoint: str, *, rows_per_part: int = 100_000,
+                      trigger: dict | None = None):
+    """Write every pair of an even and an odd item of one name, in the batch that brings its second item.
+
+    There is no time bound, so all items are kept: next to the checkpoint, one
+    folder per batch, in buckets by name. A batch reads only the buckets of its own names.
+    """
+    history = f"{checkpoint}/items"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("name"), F.lit(NAME_BUCKETS)).cast("int")
+        new = batch.filter(F.col("name").isNotNull()).select("seq", "id", "name", bucket.alias("bucket")).persist()
+        try:
+            halves = split_by_label(new, parity_label(F.col("id")), ("even", "odd"))
+            earlier = [v for v in committed_versions(spark, history) if v < batch_id]
+            pairs = _joined_views(halves["even"], halves["odd"], "new_items", rows_per_part)
+            if earlier:
+                buckets = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most NAME_BUCKETS
+                schema = "seq long, id int, name string, v long, bucket int"
+                old = spark.read.schema(schema).option("basePath", history).parquet(
+                    *(f"{history}/v={v}" for v in earlier)).filter(F.col("bucket").isin(buckets))
+                past = split_by_label(old.select(new.columns), parity_label(F.col("id")), ("even", "odd"))
+                pairs = pairs.unionByName(_joined_views(halves["even"], past["odd"], "new_even", rows_per_part)).unionByName(
+                    _joined_views(past["even"], halves["odd"], "new_odd", rows_per_part))
+            write_batch(pairs, batch_id, path)
+            new.write.mode("overwrite").partitionBy("bucket").parquet(f"{history}/v={batch_id}")
+        finally:
+            new.unpersist()
+
+    return (items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def item_parity_join_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the even-to-odd same-name join."""
-    return parity_join(spark, read_table(spark, base_dir, TABLE), prefix="item_batch")
+    return parity_join(read_table(spark, base_dir, TABLE), prefix="item_batch")
 
 
 ITEM_PARITY_JOIN_SQL = """
@@ -95,7 +136,5 @@ WHERE (e.id & 1) = 0 AND (o.id & 1) = 1
 def item_parity_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """The even-to-odd same-name join over the item stream, as an add-only change stream."""
     root = work_dir(spark, "item_parity_join")
-    items = stream_table(spark, base_dir, TABLE)
-    joined = parity_join(spark, items, prefix="item_stream")
-    await_done(start_append(joined, f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    await_done(start_parity_join(stream_table(spark, base_dir, TABLE), f"{root}/pairs", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/pairs").drop(BATCH_COLUMN)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from eventide.operators.history import in_force, row_versions
 from eventide.plans.changes import (
     BINLOG_REPLICA_END_TO_END_SQL, REPLICATE_USER_CHANGES_SQL, USER_VALUES, binlog_replica_end_to_end,
-    end_to_end_changes, replicate_batch,
+    decoded_in_log_order, replicate_batch, user_messages,
 )
 from eventide.sources.tables import read_table
 
 
 def user_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every user, with the time span (ms) that it held."""
-    changes = end_to_end_changes(read_table(spark, base_dir, "change_log"))
+    changes = decoded_in_log_order(user_messages(read_table(spark, base_dir, "change_log")))
     return row_versions(changes, key="user_id", position=("file", "offset", "row_index"), values=USER_VALUES,
                         time="execute_ms")
 

@@ -13,6 +13,7 @@ from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucket
 from eventide.sources.kafka import values_as_text
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.batched import start_running_totals, totals_step
+from eventide.streaming.parts import merged_parts
 from eventide.streaming.runner import await_done, read_latest, start_changelog, write_batch
 from eventide.streaming.stateful import running_total
 from eventide.streaming.topics import in_topic_order
@@ -161,27 +162,11 @@ def checkpointed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 CHECKPOINTED_WORD_COUNT_SQL = SPACE_WORD_COUNT_SQL
 
 
-def sliding_counts(lines: DataFrame) -> DataFrame:
-    """Token counts in 5 s windows sliding every 1 s of ``arrival_ts``; batch or stream.
-
-    On a stream, a one-second watermark on the (non-decreasing) arrival time
-    lets Spark drop the state of windows that can no longer change.
-    """
-    timed = lines.withWatermark("arrival_ts", "1 second") if lines.isStreaming else lines
-    toks = tokens(timed, keep=("arrival_ts",))
-    grouped = toks.groupBy(F.window("arrival_ts", "5 seconds", "1 second").alias("w"),
-                           F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
-    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "word", "count")
-
-
 def second_counts(lines: DataFrame) -> DataFrame:
-    """Token counts per whole second of ``arrival_ts``: the partial counts every
-    sliding window is made of. Batch or stream (with a one-second watermark)."""
-    timed = lines.withWatermark("arrival_ts", "1 second") if lines.isStreaming else lines
-    toks = tokens(timed, keep=("arrival_ts",))
-    return toks.groupBy(F.window("arrival_ts", "1 second").start.alias("second"),
-                        F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    """Token counts per whole second of ``arrival_ts``: the partial counts every sliding window is made of."""
+    return tokens(lines, keep=("arrival_ts",)).groupBy(
+        F.date_trunc("second", "arrival_ts").alias("second"), F.col("token").alias("word")).agg(
+        F.count(F.lit(1)).alias("count"))
 
 
 def slide_seconds(per_second: DataFrame, size_seconds: int = 5) -> DataFrame:
@@ -198,15 +183,19 @@ def slide_seconds(per_second: DataFrame, size_seconds: int = 5) -> DataFrame:
 def sliding_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts in 5 s windows sliding by 1 s over the line stream's arrival time.
 
-    The stream keeps one count per (second, word) as its state, five times
-    fewer keys than one per (window, word); each window is the sum of its five
-    seconds. :func:`sliding_counts` emits the windows themselves on a stream.
+    Each batch writes its own counts per second and word, so the stream keeps no
+    state, and lines count however late their file comes. A window is the sum of
+    its five seconds.
     """
-    root = work_dir(spark, "sliding_word_count")
-    lines = stream_table(spark, base_dir, TABLE).select("arrival_ts", "value")
-    await_done(start_changelog(second_counts(lines), f"{root}/counts", f"{root}/checkpoint",
-                               output_mode="update"))
-    return slide_seconds(read_latest(spark, f"{root}/counts", ["second", "word"]))
+    return sliding_totals(stream_table(spark, base_dir, TABLE))
+
+
+def sliding_totals(lines: DataFrame) -> DataFrame:
+    """Run a line stream to its end, then count its words in the sliding windows."""
+    def merge(parts: DataFrame) -> DataFrame:
+        return slide_seconds(parts.groupBy("second", "word").agg(F.sum("count").alias("count")))
+
+    return merged_parts(lines.select("arrival_ts", "value"), "sliding_word_count", second_counts, merge)
 
 
 SLIDING_WORD_COUNT_SQL = token_rows_sql(" ", extra="arrival_ts") + """,

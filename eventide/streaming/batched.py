@@ -6,12 +6,10 @@ Here each micro-batch is a plain DataFrame inside ``foreachBatch``:
 
 1. the running total within the batch comes from the two-level scan
    (:func:`eventide.operators.ordered.running`);
-2. the totals carried from earlier batches are a table
-   ``<state>/v=<batch id>``, joined on the key;
-3. the new totals (carried plus this batch's) are written as version
-   ``v=<batch id>``.
+2. the totals of the batch's keys are looked up in a :class:`KeyedState`;
+3. the new totals of these keys, and of no others, are written to it.
 
-A batch replayed after a failure reads the newest version *before* its own id
+A batch replayed after a failure reads what was written *before* its own id
 and overwrites its own outputs, so it changes nothing; Spark's checkpoint
 decides which batch ids are still to run, so a restart resumes exactly.
 """
@@ -22,19 +20,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.operators.ordered import Scan, running
 
 
+_VERSION = "__version"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """A path and the file system that it lies in."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions under ``path``: folders ``v=<id>`` with a success
     marker (or any such folder when the cluster writes no markers)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     markers = conf.getBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
+    hpath, fs = _file_system(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
@@ -56,9 +62,73 @@ def carried_state(spark: SparkSession, state: str, batch_id: int, schema) -> Dat
     return spark.read.parquet(f"{state}/v={earlier[-1]}")
 
 
+class KeyedState:
+    """One row per key, carried between the batches of a stream.
+
+    A batch writes the rows of the keys it touched to ``<path>/v=<batch id>``.
+    Once ``merge_after`` such changes have piled up, the newest row of every key
+    goes to ``<path>/base/v=<batch id>``, which stands for all changes up to that
+    batch. Folders that it replaces are removed if this object wrote them; those
+    of an earlier run stay, unread.
+    """
+
+    def __init__(self, path: str, key: str, schema: StructType | str, merge_after: int = 16):
+        self.path, self.key, self.schema, self.merge_after = path, key, schema, merge_after
+        self._made: set[str] = set()
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The row of each key's latest batch."""
+        row = F.struct(*[F.col(c) for c in rows.columns if c != _VERSION])
+        return rows.groupBy(self.key).agg(F.max_by(row, _VERSION).alias("__row")).select("__row.*")
+
+    def _parts(self, spark: SparkSession, batch_id: int) -> tuple[int | None, list[int]]:
+        """The newest base before a batch, and the changes between the two."""
+        bases = [v for v in committed_versions(spark, f"{self.path}/base") if v < batch_id]
+        base = bases[-1] if bases else None
+        return base, [v for v in committed_versions(spark, self.path) if (base is None or v > base) and v < batch_id]
+
+    def _read(self, spark: SparkSession, base: int | None, changes: list[int]) -> DataFrame:
+        tables = [] if base is None else [(base, f"{self.path}/base/v={base}")]
+        tables += [(v, f"{self.path}/v={v}") for v in changes]
+        rows = spark.createDataFrame([], self.schema).withColumn(_VERSION, F.lit(0).cast("long"))
+        for version, folder in tables:
+            rows = rows.unionByName(spark.read.parquet(folder).withColumn(_VERSION, F.lit(version).cast("long")))
+        return rows
+
+    def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that earlier batches left for the keys of this one."""
+        spark = batch.sparkSession
+        base, changes = self._parts(spark, batch_id)
+        if len(changes) >= self.merge_after:
+            self._write(self._newest(self._read(spark, base, changes)), f"{self.path}/base/v={changes[-1]}")
+            old = [f"{self.path}/v={v}" for v in changes] + ([] if base is None else [f"{self.path}/base/v={base}"])
+            self._remove(spark, old)
+            base, changes = changes[-1], []
+        rows = self._read(spark, base, changes)
+        keys = batch.select(F.col(self.key).alias("__touched")).distinct()
+        return self._newest(rows.join(keys, rows[self.key].eqNullSafe(keys["__touched"]), "left_semi"))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep the new rows of a batch's keys."""
+        self._write(rows, f"{self.path}/v={batch_id}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        path, fs = _file_system(rows.sparkSession, folder)
+        is_new = not fs.exists(path)
+        rows.write.mode("overwrite").parquet(folder)
+        if is_new:
+            self._made.add(folder)
+
+    def _remove(self, spark: SparkSession, folders: list[str]) -> None:
+        for folder in self._made.intersection(folders):
+            path, fs = _file_system(spark, folder)
+            fs.delete(path, True)
+            self._made.remove(folder)
+
+
 def running_with_carry(batch: DataFrame, carried: DataFrame, *, key: str, order: Sequence[str],
                        value: str | None, out: str, balanced: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(rows with out, new totals)`` for one batch, continuing ``carried`` totals."""
+    """``(rows with out, new totals)`` for one batch, continuing the ``carried`` totals of its keys."""
     inc = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
     local = running(batch, by=[key], order=order, balanced=balanced, scans={"__local": Scan("sum", inc)})
     prev = carried.select(F.col(key).alias("__ck"), F.col("__total").alias("__prev"))
@@ -74,15 +144,15 @@ def running_with_carry(batch: DataFrame, carried: DataFrame, *, key: str, order:
 def totals_step(stream: DataFrame, *, key: str, order: Sequence[str], value: str | None, out: str, state: str,
                 sink: Callable[[DataFrame, int], None], balanced: bool = False) -> Callable[[DataFrame, int], None]:
     """What to do with each batch so that ``sink`` gets every row with its key's running total."""
-    carried_schema = f"`{key}` {stream.schema[key].dataType.simpleString()}, __total bigint"
+    totals_so_far = KeyedState(state, key, StructType([stream.schema[key], StructField("__total", LongType())]))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            carried = carried_state(batch.sparkSession, state, batch_id, carried_schema)
+            carried = totals_so_far.before(batch, batch_id)
             rows, totals = running_with_carry(batch, carried, key=key, order=order, value=value, out=out, balanced=balanced)
             sink(rows, batch_id)
-            totals.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+            totals_so_far.write(totals, batch_id)
         finally:
             batch.unpersist()
 
@@ -101,17 +171,18 @@ def pairs_step(stream: DataFrame, *, key: str, order: str | Sequence[str], first
     event flagged ``first`` directly followed, within its key, by one flagged ``second``.
 
     ``first`` and ``second`` are boolean columns. Each key's last event is
-    carried between micro-batches in ``<state>/v=<batch id>``, so a pair that
+    carried between micro-batches in a :class:`KeyedState`, so a pair that
     spans two batches is found exactly as within one. ``sink(pairs, batch_id)``
     receives struct columns ``first`` and ``second`` of the stream's columns.
     """
     from eventide.operators.patterns import strict_pairs
 
     cols, order = stream.columns, [order] if isinstance(order, str) else list(order)
-    carried_schema = StructType([*stream.schema, StructField("__carried", BooleanType())])
+    last_events = KeyedState(state, key, stream.schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        carried = carried_state(batch.sparkSession, state, batch_id, carried_schema)
+        batch = batch.persist()
+        carried = last_events.before(batch, batch_id)
         events = batch.withColumn("__carried", F.lit(False)).unionByName(carried.withColumn(
             "__carried", F.lit(True))).persist()
         try:
@@ -121,10 +192,10 @@ def pairs_step(stream: DataFrame, *, key: str, order: str | Sequence[str], first
                               F.struct(*[F.col(f"first.{c}") for c in cols]).alias("first"),
                               F.struct(*[F.col(f"second.{c}") for c in cols]).alias("second")), batch_id)
             last = events.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__e"))
-            last.select(*[F.col(f"__e.{c}").alias(c) for c in cols], F.lit(True).alias("__carried")) \
-                .write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+            last_events.write(last.select(*[F.col(f"__e.{c}").alias(c) for c in cols]), batch_id)
         finally:
             events.unpersist()
+            batch.unpersist()
 
     return step
 

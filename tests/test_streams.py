@@ -148,3 +148,44 @@ def test_search_repeats_across_batches(spark):
     await_done(searches.start_search_repeats(stream, f"{base}/pairs", f"{base}/ck"))
     got = spark.read.parquet(f"{base}/pairs").select("user_name", "first_seq", "second_seq", "n")
     assert assert_same(got, data_dir("odd"), searches.KEYED_SEARCH_REPEAT_SQL) > 0
+
+
+def test_keyed_state_writes_touched_keys_and_merges(spark, tmp_path):
+    from eventide.streaming.batched import KeyedState, committed_versions
+    path = str(tmp_path / "state")
+    state, expected = KeyedState(path, "k", "k string, n long", merge_after=3), {}
+    for batch_id in range(8):
+        touched = [f"k{batch_id % 3}", None, f"k{batch_id}"]
+        keys = spark.createDataFrame([(k,) for k in touched], "k string")
+        before = {r.k: r.n for r in state.before(keys, batch_id).collect()}
+        assert before == {k: expected[k] for k in touched if k in expected}
+        new = {k: batch_id for k in touched}
+        state.write(spark.createDataFrame(list(new.items()), "k string, n long"), batch_id)
+        assert spark.read.parquet(f"{path}/v={batch_id}").count() == len(new)
+        expected |= new
+        # A batch that is run again still sees what was before it.
+        assert {r.k: r.n for r in state.before(keys, batch_id).collect()} == before
+    assert committed_versions(spark, path) == [6, 7] and committed_versions(spark, f"{path}/base") == [5]
+    # A later run goes on from the same tables, and removes none that it didn't write.
+    later = KeyedState(path, "k", "k string, n long", merge_after=1)
+    everything = spark.createDataFrame([(k,) for k in expected], "k string")
+    assert {r.k: r.n for r in later.before(everything, 8).collect()} == expected
+    assert committed_versions(spark, path) == [6, 7]
+
+
+def test_sliding_counts_keep_lines_of_late_files(spark, tmp_path):
+    df = spark.read.parquet(os.path.join(data_dir("odd"), "text_lines.parquet"))
+    for i in (2, 0, 1):  # each file holds times from the whole span
+        df.filter(F.pmod("line_id", F.lit(3)) == i).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+    got = words.sliding_totals(_stream_dir(spark, str(tmp_path), df.schema, 1))
+    assert assert_same(got, data_dir("odd"), words.SLIDING_WORD_COUNT_SQL) > 0
+
+
+@pytest.mark.parametrize("rows_per_part", [2, 100_000])
+def test_parity_join_across_batches(spark, tmp_path, rows_per_part):
+    df = _chunks(spark, "item_feed", str(tmp_path / "src"), 4)
+    stream = _stream_dir(spark, str(tmp_path / "src"), df.schema, 1)
+    await_done(items.start_parity_join(stream, str(tmp_path / "pairs"), str(tmp_path / "checkpoint"),
+                                       rows_per_part=rows_per_part))
+    got = spark.read.parquet(str(tmp_path / "pairs")).drop("_batch")
+    assert assert_same(got, data_dir("odd"), items.ITEM_PARITY_JOIN_SQL) > 0
