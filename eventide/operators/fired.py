@@ -12,138 +12,109 @@ fired by the **first later row of the key with a larger window start**
 
     group by (key, window, next_greater(row)) -> sum(value)
 
-over rows whose next greater row exists. Next-greater rows are found in
-bounded pieces rather than one sequential pass per key (a key may hold a large
-share of all rows):
-
-1. The order is cut into ranges (:func:`eventide.operators.ordered.with_range_id`).
-   Within each (key, range) a monotonic stack resolves every row whose next
-   greater row lies in the same range.
-2. The remaining rows of a range all have a window at least as large as every
-   later window of that range; per (key, range, window) they form one open
-   partial sum. Per key, the first later range whose largest window exceeds
-   it is found by a binary search over a stack of range maxima. That table
-   has one row per range and open window, a size bounded by the number of
-   ranges times the distinct open windows.
-3. Within that target range, the first row whose running maximum exceeds the
-   open window is its next greater row (a binary search over the running
-   maximum).
+over rows whose next greater row exists. It is found over blocks of rows, each
+an array on which SQL functions work:
+
+1. Rows are numbered per key and cut into blocks of ``BLOCK``. Most rows are
+   fired within their own block. What remains open is one partial sum per block
+   and window.
+2. ``FAN`` blocks form a larger one, known by the largest window of each. An open
+   sum looks there for the first later block that exceeds it. If there is none,
+   it is merged with the others of the larger block and looks among blocks of
+   the next size.
+3. From the block that it found, an open sum goes down, always to the first
+   smaller block that exceeds it, until it reaches a row.
+
+Every step is a join on key and block, so no task holds all rows or all open
+sums of a key, and the number of steps grows with the logarithm of the rows.
 """
 
 from __future__ import annotations
 
-import bisect
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from eventide.operators.ordered import ROWS_PER_RANGE, with_range_id
-
-_R = "__range"
-
-
-def _local_next_greater(order: str, window: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        w = pdf[window].to_numpy()
-        o = pdf[order].to_numpy()
-        fire = np.full(len(pdf), -1, dtype="int64")
-        found = np.zeros(len(pdf), dtype=bool)
-        stack: list[int] = []
-        for i in range(len(pdf)):
-            while stack and w[stack[-1]] < w[i]:
-                j = stack.pop()
-                fire[j] = o[i]
-                found[j] = True
-            stack.append(i)
-        pdf["__fire"] = pd.array(np.where(found, fire, 0), dtype="Int64")
-        pdf.loc[~found, "__fire"] = pd.NA
-        return pdf
-    return run
-
-
-def _target_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per key: for each open (range, window), the first later range with a larger maximum."""
-    maxima = pdf[pdf["__kind"] == 0].sort_values(_R)
-    opens = pdf[pdf["__kind"] == 1]
-    ranges = maxima[_R].to_numpy()
-    highs = maxima["__w"].to_numpy()
-    # Visit ranges from the last backwards; ``stack`` holds the ranges visible
-    # from the current one (each with a larger maximum than all before it).
-    # Stored nearest last, so maxima decrease towards the end of the list.
-    stack_r: list[int] = []
-    stack_neg: list[int] = []  # negated maxima: increasing towards the end
-    by_range = {r: g for r, g in opens.groupby(_R)}
-    out = []
-    for r, m in zip(ranges[::-1], highs[::-1]):
-        group = by_range.get(r)
-        if group is not None and stack_r:
-            for w, v in zip(group["__w"], group["__v"]):
-                # the nearest visible range whose maximum exceeds w
-                idx = bisect.bisect_left(stack_neg, -w) - 1
-                if idx >= 0:
-                    out.append((stack_r[idx], w, v))
-        while stack_neg and -stack_neg[-1] <= m:
-            stack_neg.pop()
-            stack_r.pop()
-        stack_r.append(r)
-        stack_neg.append(-m)
-    key = pdf["__key"].iloc[0]
-    return pd.DataFrame({"__key": key, _R: [t[0] for t in out], "__w": [t[1] for t in out],
-                         "__v": [t[2] for t in out]}, columns=["__key", _R, "__w", "__v"])
-
-
-def _resolve_in_range(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Within a target range: the first row whose running maximum window exceeds each open window."""
-    rows = pdf[pdf["__kind"] == 0].sort_values("__o")
-    opens = pdf[pdf["__kind"] == 1]
-    running_max = np.maximum.accumulate(rows["__w"].to_numpy()) if len(rows) else np.array([])
-    idx = np.searchsorted(running_max, opens["__w"].to_numpy(), side="right")
-    fire = rows["__o"].to_numpy()[idx]
-    return pd.DataFrame({"__key": opens["__key"].to_numpy(), "__w": opens["__w"].to_numpy(),
-                         "__fire": fire, "__v": opens["__v"].to_numpy()})
-
-
-def arrival_fired_sums(df: DataFrame, *, key: str, order: str, window_start: str, value: str,
-                       rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+
+from eventide.operators.ordered import ROWS_PER_RANGE, row_position
+from eventide.session import checkpoint_root
+
+# Rows in a smallest block, and blocks in a block of the next size.
+BLOCK, FAN = 32, 256
+
+
+def _first(members: Column, window: Column, after: Column | None = None) -> Column:
+    """``at`` of the first member with a larger window, among those ``after`` a place if given."""
+    def exceeds(m: Column) -> Column:
+        return m["w"] > window if after is None else (m["at"] > after) & (m["w"] > window)
+
+    return F.get(F.filter(members, exceeds), F.lit(0))["at"]
+
+
+def _merged(sums: DataFrame, *by: str) -> DataFrame:
+    return sums.groupBy("key", *by, "w").agg(F.sum("v").alias("v"), F.max("last").alias("last"))
+
+
+def _blocks(members: DataFrame, size: int) -> DataFrame:
+    """Arrays of ``size`` consecutive blocks each, with their largest windows."""
+    return members.groupBy("key", F.floor(F.col("block") / size).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("block").alias("at"), "w"))).alias("members"))
+
+
+def arrival_fired_parts(df: DataFrame, *, key: str, order: str, window_start: str, value: str,
+                        rows_per_range: int = ROWS_PER_RANGE, block: int = BLOCK, fan: int = FAN) -> DataFrame:
+    """All partial sums: ``(key, window_start, sum, fired_by, last)``, with null ``fired_by`` for windows still held.
+
+    ``last`` is the largest ``order`` value of the sum's own rows. A held sum can
+    stand for its rows in front of later ones, with ``last`` as its place.
+    """
+    base = df.select(F.col(key).cast("long").alias("key"), F.col(order).cast("long").alias("o"),
+                     F.col(value).cast("long").alias("v"), F.col(window_start).cast("long").alias("w"))
+    placed = row_position(base, by=["key"], order=["o", "v", "w"], name="at", rows_per_range=rows_per_range)
+    rows = placed.groupBy("key", F.floor((F.col("at") - 1) / block).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("at", "w", "v", "o"))).alias("members"))
+    checkpoint_root(df.sparkSession)
+    rows = rows.checkpoint()  # every step below reads them
+
+    def own_block(row: Column, i: Column) -> Column:
+        later = F.filter(F.col("members"), lambda m, j: (j > i) & (m["w"] > row["w"]))
+        return F.struct(row["w"].alias("w"), row["v"].alias("v"), row["o"].alias("last"), F.get(later, F.lit(0))["o"].alias("fire"))
+
+    looked = rows.select("key", "block", F.inline(F.transform("members", own_block)))
+    fired = looked.filter("fire IS NOT NULL").select("key", "w", "v", "last", "fire")
+    held = _merged(looked.filter("fire IS NULL"), "block")
+
+    levels, found = [], []
+    level = _blocks(rows.select("key", "block", F.array_max("members.w").alias("w")), fan)
+    count = rows.agg(F.max("block")).first()[0]
+    count = 0 if count is None else count + 1
+    while count > 1:
+        up = held.withColumn("above", F.floor(F.col("block") / fan)).join(
+            level.select("key", F.col("block").alias("above"), "members"), ["key", "above"])
+        up = up.withColumn("target", _first(F.col("members"), F.col("w"), F.col("block")))
+        levels.append(level)
+        found.append(up.filter("target IS NOT NULL").select("key", F.col("target").alias("block"), "w", "v", "last"))
+        held = _merged(up.filter("target IS NULL").withColumn("block", F.col("above")), "block")
+        level = _blocks(level.select("key", "block", F.array_max("members.w").alias("w")), fan)
+        count = -(-count // fan)
+
+    down = None
+    for depth in reversed(range(len(levels))):
+        down = found[depth] if down is None else down.unionByName(found[depth])
+        members = levels[depth - 1] if depth else rows.select("key", "block", F.transform(
+            "members", lambda m: F.struct(m["o"].alias("at"), m["w"].alias("w"))).alias("members"))
+        down = down.join(members, ["key", "block"]).select(
+            "key", _first(F.col("members"), F.col("w")).alias("block"), "w", "v", "last")
+    if down is not None:
+        fired = fired.unionByName(down.withColumnRenamed("block", "fire"))
+    parts = _merged(fired, "fire").unionByName(_merged(held).withColumn("fire", F.lit(None).cast("long")))
+    return parts.select(F.col("key").alias(key), F.col("w").alias(window_start), F.col("v").alias("sum"),
+                        F.col("fire").alias("fired_by"), "last")
+
+
+def arrival_fired_sums(df: DataFrame, **columns) -> DataFrame:
     """Emissions ``(key, window_start, sum, fired_by)`` of windows fired by arrival.
 
     ``window_start`` and ``order`` are BIGINT columns, ``value`` is summed as
     BIGINT, ``key`` must be non-null. ``fired_by`` is the ``order`` value of
-    the row that caused the emission.
+    the row that caused the emission. See :func:`arrival_fired_parts`.
     """
-    base = df.select(F.col(key).cast("long").alias("__key"), F.col(order).cast("long").alias("__o"),
-                     F.col(window_start).cast("long").alias("__w"), F.col(value).cast("long").alias("__v"))
-    ranged = with_range_id(base, "__o", rows_per_range, name=_R)
-
-    local_schema = StructType([StructField("__key", LongType()), StructField("__o", LongType()),
-                               StructField("__w", LongType()), StructField("__v", LongType()),
-                               StructField(_R, LongType()), StructField("__fire", LongType(), True)])
-    local = ranged.groupBy("__key", _R).applyInPandas(
-        _local_next_greater("__o", "__w"), local_schema)
-    resolved = local.filter(F.col("__fire").isNotNull()).select("__key", "__w", "__fire", "__v")
-
-    opens = (local.filter(F.col("__fire").isNull())
-             .groupBy("__key", _R, "__w").agg(F.sum("__v").alias("__v")))
-    maxima = ranged.groupBy("__key", _R).agg(F.max("__w").alias("__w"))
-    kinds = StructType([StructField("__key", LongType()), StructField(_R, LongType()),
-                        StructField("__w", LongType()), StructField("__v", LongType())])
-    both = (maxima.select("__key", _R, "__w", F.lit(None).cast("long").alias("__v"), F.lit(0).alias("__kind"))
-            .unionByName(opens.select("__key", _R, "__w", "__v", F.lit(1).alias("__kind"))))
-    targets = both.groupBy("__key").applyInPandas(_target_ranges, kinds)
-
-    rows = ranged.select("__key", _R, "__o", "__w", F.lit(None).cast("long").alias("__v"),
-                         F.lit(0).alias("__kind"))
-    queries = targets.select("__key", _R, F.lit(None).cast("long").alias("__o"), "__w", "__v",
-                             F.lit(1).alias("__kind"))
-    resolve_schema = StructType([StructField("__key", LongType()), StructField("__w", LongType()),
-                                 StructField("__fire", LongType()), StructField("__v", LongType())])
-    carried = rows.unionByName(queries).groupBy("__key", _R).applyInPandas(_resolve_in_range, resolve_schema)
-
-    fired = resolved.unionByName(carried)
-    sums = fired.groupBy("__key", "__w", "__fire").agg(F.sum("__v").alias("sum"))
-    return sums.select(F.col("__key").alias(key), F.col("__w").alias(window_start), "sum",
-                       F.col("__fire").alias("fired_by"))
+    return arrival_fired_parts(df, **columns).filter("fired_by IS NOT NULL").drop("last")

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.fired import arrival_fired_sums
+from eventide.operators.fired import arrival_fired_parts, arrival_fired_sums
 from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running
 from eventide.operators.running import count_window_mean, running_sum, signed_parity
 from eventide.operators.windows import in_time, merged_sessions, window_start_ms
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.batched import carried_state
 from eventide.streaming.parts import merged_parts
-from eventide.streaming.runner import await_done
+from eventide.streaming.runner import AVAILABLE_NOW, await_done, write_batch
 from eventide.streaming.stateful import running_total
 from eventide.streaming.watermarked import read_windows, start_windows
 
@@ -153,21 +154,51 @@ def live_key_running_sum(values: DataFrame) -> DataFrame:
                          keep=["key", "seq"])
 
 
-def arrival_fired_window(spark: SparkSession, base_dir: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def _in_second_windows(values: DataFrame) -> DataFrame:
+    return _kept(values).select("seq", F.col("value").cast("long").alias("value"), signed_parity(F.col("value")).cast("int").alias("parity"),
+                                window_start_ms(F.col("ts_ms"), 1000).alias("window_start"))
+
+
+FIRED_COLUMNS = {"key": "parity", "order": "seq", "window_start": "window_start", "value": "value"}
+
+
+def arrival_fired_window(spark: SparkSession, base_dir: str, rows_per_range: int = ROWS_PER_RANGE, **sizes) -> DataFrame:
     """Per parity, 1 s event-time sums fired by arrival rather than by a watermark.
 
     A row flushes every held window of its parity that starts before its own
     window; a late row reopens a window, giving a second partial sum.
     """
-    df = _kept(read_table(spark, base_dir, TABLE)).select(
-        "seq", "value", signed_parity(F.col("value")).alias("parity"),
-        window_start_ms(F.col("ts_ms"), 1000).alias("window_start"))
-    out = arrival_fired_sums(df, key="parity", order="seq", window_start="window_start", value="value",
-                             rows_per_range=rows_per_range)
+    out = arrival_fired_sums(_in_second_windows(read_table(spark, base_dir, TABLE)), rows_per_range=rows_per_range,
+                             **FIRED_COLUMNS, **sizes)
     return out.select(F.col("parity").cast("int"), "window_start", "sum",
                       F.col("fired_by").alias("fired_by_seq"))
 
 
+def start_arrival_fired(values: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """The same sums on a stream, each written in the batch whose row fires it.
+
+    Windows still held after a batch are kept next to the checkpoint, one partial
+    sum each. Files must arrive in order of ``seq``.
+    """
+    held = f"{checkpoint}/held"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = _in_second_windows(batch)
+        parts = arrival_fired_parts(rows.unionByName(carried_state(batch.sparkSession, held, batch_id, rows.schema)),
+                                    **FIRED_COLUMNS).persist()
+        try:
+            write_batch(parts.filter("fired_by IS NOT NULL").select(
+                F.col("parity").cast("int"), "window_start", "sum", F.col("fired_by").alias("fired_by_seq")), batch_id, path)
+            parts.filter("fired_by IS NULL").select(
+                F.col("last").alias("seq"), F.col("sum").alias("value"), F.col("parity").cast("int"), "window_start").write.mode(
+                "overwrite").parquet(f"{held}/v={batch_id}")
+        finally:
+            parts.unpersist()
+
+    return (values.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 # Each value is emitted with its window by the first later value of its parity
 # whose window starts later (tested against the sequential held-window map).
 ARRIVAL_FIRED_WINDOW_SQL = """
