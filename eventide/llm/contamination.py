@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from eventide.llm.shared import text_bytes, words
 from eventide.sources.tables import read_table
 
-# Benchmark text that one pass over the documents searches for.
-_PASS_BYTES = 32_000_000
+# Benchmark text that one pass over the documents searches for. Its tables take about 50 times as much memory.
+_PASS_BYTES = 4_000_000
 
 _HITS = "struct<n_words:bigint,spans:array<struct<first:bigint,last:bigint>>,items:array<string>>"
 
@@ -27,22 +28,25 @@ class PassageSearch:
     """
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int):
-        by_length: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
+        # Equal words are one object, and sequences are places in their items, so that tables stay small.
+        known: dict[bytes, bytes] = {}
+        by_length: dict[int, list[tuple[str | None, list[bytes]]]] = defaultdict(list)
         for item, text in items:
-            found = words(text)
-            size = min(window, len(found))
-            for i in range(len(found) - size + 1 if size else 0):
-                by_length[size][tuple(found[i:i + size])].add(item)
+            found = [known.setdefault(w, w) for w in words(text)]
+            if found:
+                by_length[min(window, len(found))].append((item, found))
         self.tables = []
-        for size, sequences in by_length.items():
+        for size, texts in by_length.items():
             block = min(2, size)
             moves: dict[tuple, int] = {}
             ends: dict[tuple, list] = defaultdict(list)
-            for sequence, owners in sequences.items():
-                for end in range(block, size + 1):
-                    key = sequence[end - block:end]
-                    moves[key] = min(moves.get(key, size), size - end)
-                ends[sequence[-block:], sequence[0]].append((list(sequence), owners))
+            for owner, text in texts:
+                for end in range(block, len(text) + 1):
+                    # Sequences end at every word from the size-th on; earlier words lie before the first end.
+                    key = tuple(text[end - block:end])
+                    moves[key] = min(moves.get(key, size), max(0, size - end))
+                    if end >= size:
+                        ends[*key, text[end - size]].append((owner, text, end - size))
             self.tables.append((size, block, moves, dict(ends)))
 
     def find(self, found: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
@@ -55,10 +59,11 @@ class PassageSearch:
                 move = moves.get(key, furthest)
                 if not move:
                     start = end - size
-                    for sequence, owners in ends.get((key, found[start]), ()):
-                        if found[start:end] == sequence:
-                            hits.append((start, end - 1))
-                            items |= owners
+                    same = {owner for owner, text, at in ends.get((*key, found[start]), ())
+                            if text[at:at + size] == found[start:end]}
+                    if same:
+                        hits.append((start, end - 1))
+                        items |= same
                     move = 1
                 end += move
         spans: list[tuple[int, int]] = []
@@ -75,16 +80,18 @@ def _search(text: Column, items: list[tuple[str | None, bytes]], window: int) ->
                         ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))])
 
     @F.arrow_udf(_HITS)
-    def search(texts: pa.Array) -> pa.Array:
-        passages, rows = PassageSearch(items, window), []
-        for text in texts:
-            found = words(text.as_py())
-            spans, owners = passages.find(found)
-            rows.append({"n_words": len(found), "spans": [{"first": a, "last": b} for a, b in spans],
-                         "items": sorted(x for x in owners if x is not None)})
-        table = pa.array(rows, fields)
-        return pa.StructArray.from_arrays([table.field("n_words"), table.field("spans"), table.field("items")],
-                                          ["n_words", "spans", "items"])
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        passages = PassageSearch(items, window)  # once a task
+        for texts in batches:
+            rows = []
+            for text in texts:
+                found = words(text.as_py())
+                spans, owners = passages.find(found)
+                rows.append({"n_words": len(found), "spans": [{"first": a, "last": b} for a, b in spans],
+                             "items": sorted(x for x in owners if x is not None)})
+            table = pa.array(rows, fields)
+            yield pa.StructArray.from_arrays([table.field("n_words"), table.field("spans"), table.field("items")],
+                                             ["n_words", "spans", "items"])
 
     return search(text_bytes(text))
 

@@ -48,3 +48,13 @@ def test_clean_documents_stay(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
     assert without_contaminated(docs, benchmark.limit(0)).count() == 4
+
+
+def test_very_long_text_and_shared_passage(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    text = "far " * 400_000 + passage + " off" * 400_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage), (2, "x " + passage), (3, "far off")], "item_id long, text string")
+    hits = docs.select(benchmark_hits("text", benchmark).alias("h")).first().h
+    assert hits.n_words == 800_013 and hits["items"] == ["1", "2"]
+    assert [(s.first, s.last) for s in hits.spans] == [(400_000, 400_012)]
