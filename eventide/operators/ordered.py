@@ -32,6 +32,8 @@ from eventide.session import checkpoint_root
 
 # About a million rows per range keeps one range well inside a task's memory.
 ROWS_PER_RANGE = 1 << 20
+# Rows that one task should get where it keeps them, or their sums, in memory.
+ROWS_PER_TASK = 1 << 18
 # Quantiles that ranges are cut at: one less than a power of two, for binary search.
 QUANTILES = 1023
 
@@ -58,6 +60,16 @@ class Scan:
     backward: bool = False
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition ``df`` by ``keys`` into so many tasks that each gets a bounded share of about ``rows`` rows.
+
+    Windows and groups by these and any other columns then need no shuffle of their
+    own, whose fixed number of partitions would grow with the input.
+    """
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def _local_fn(kind: str, col: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](col)
 
@@ -92,7 +104,8 @@ def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_
     """
     o = F.col(order_col)
     slices = QUANTILES + 1
-    ranges = -(-df.select(o).count() // rows_per_range)
+    rows = df.select(o).count()
+    ranges = -(-rows // rows_per_range)
     if ranges <= 1:
         return df.withColumn(name, F.lit(0).cast("long"))
     stats = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.percentile_approx(
@@ -104,7 +117,8 @@ def with_range_id(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_
     placed = df.withColumn("__slice", below)
     lower, upper = F.get(edges, F.col("__slice")), F.get(edges, F.col("__slice") + 1)
     share = F.col("__slice") + (o - lower).cast("double") / (upper - lower)
-    return placed.withColumn(name, F.floor(share * ranges / slices).cast("long")).drop("__slice")
+    ranged = placed.withColumn(name, F.floor(share * ranges / slices).cast("long")).drop("__slice")
+    return ranged.withMetadata(name, {"rows": rows})
 
 
 def with_balanced_range_id(df: DataFrame, order: Sequence[str], num_ranges: int,
@@ -159,7 +173,11 @@ def running(df: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
     value_cols = {f"__v_{name}": spec.expr for name, spec in scans.items()}
     ranged = ranged.select("*", *[expr.alias(col) for col, expr in value_cols.items()])
 
+    # Several ranges go to as many tasks as their rows call for. A chain of scans over the same keys is dealt once.
+    known = ranged.schema[_RANGE].metadata
     local = ranged
+    if "rows" in known and known.get("by") != by:
+        local = dealt(ranged.withMetadata(_RANGE, {**known, "by": by}), known["rows"], *by, _RANGE)
     for name, spec in scans.items():
         frame = earlier(spec, [*by, _RANGE], order, spec.inclusive)
         local = local.withColumn(f"__l_{name}", _local_fn(spec.kind, F.col(f"__v_{name}")).over(frame))

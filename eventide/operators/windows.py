@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import ROWS_PER_RANGE, Scan, running, with_range_id
+from eventide.operators.ordered import ROWS_PER_RANGE, Scan, dealt, running, with_range_id
 
 
 def window_start_ms(event_ms: Column, size_ms: int) -> Column:
@@ -69,6 +69,25 @@ def in_time(traced: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
     return with_lateness(traced, event_ms, size_ms).filter(~F.col("is_late"))
 
 
+def sums_by_window(parts: DataFrame, *, key: str, step_ms: int, sums: Sequence[str]) -> DataFrame:
+    """Sum ``parts`` over all their windows: one row per ``key`` and ``window`` with the totals of ``sums``.
+
+    A part counts for the windows from ``first`` to ``last``, which are multiples of
+    ``step_ms``. Parts are dealt to tasks by key and stretch of time, and
+    repeated for their windows only there, so neither the shuffle nor a task's
+    memory grows with the number of windows of a part times the input.
+    """
+    stretch_ms = 64 * step_ms
+    stretches = F.sequence(window_start_ms(F.col("first"), stretch_ms), window_start_ms(F.col("last"), stretch_ms),
+                           F.lit(stretch_ms).cast("long"))
+    placed = dealt(parts.select(key, "first", "last", *sums, F.explode(stretches).alias("__stretch")),
+                   parts.count(), key, "__stretch")
+    windows = F.sequence(F.greatest("first", "__stretch"), F.least("last", F.col("__stretch") + (stretch_ms - step_ms)),
+                         F.lit(step_ms).cast("long"))
+    return placed.select(key, "__stretch", *sums, F.explode(windows).alias("window")).groupBy(
+        key, "__stretch", "window").agg(*[F.sum(c).alias(c) for c in sums]).drop("__stretch")
+
+
 def merged_sessions(spans: DataFrame, *, key: str, gap: int) -> DataFrame:
     """Join spans of activity of a key that lie less than ``gap`` apart.
 

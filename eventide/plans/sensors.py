@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import in_time, live_tumbling, mark_late, window_start_ms, with_watermark_trace
+from eventide.operators.ordered import RANGE_COLUMN
+from eventide.operators.windows import (in_time, live_tumbling, mark_late, sums_by_window, window_start_ms,
+                                        with_watermark_trace)
 from eventide.sources.tables import read_table, stream_table
 from eventide.session import work_dir
 from eventide.streaming.parts import merged_parts
@@ -46,10 +48,6 @@ def _sums(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy("sensor_id", *by).agg(F.sum(warmth).alias("total"), F.count(warmth).alias("n"))
 
 
-def _means(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("sensor_id", "window_end").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_celsius"))
-
-
 def watermark_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading's event time and the watermark right after it."""
     df = read_table(spark, base_dir, TABLE).select("seq", "time_stamp")
@@ -124,17 +122,18 @@ def sliding_celsius(readings: DataFrame, size_ms: int = 10_000, slide_ms: int =
     """Mean Celsius per sensor and sliding window of a stream of readings.
 
     A reading is late only for those of its windows that had closed. Readings are
-    summed per slide and first open window before they go to all their windows.
+    summed per slide and first open window before they go to all their windows,
+    within the ranges that their watermarks were found in, so they aren't moved again.
     """
     def part(rows: DataFrame) -> DataFrame:
         slide = window_start_ms(F.col("time_stamp"), slide_ms)
         still_open = F.greatest(slide, window_start_ms(F.col("watermark_before"), slide_ms)) + slide_ms
-        return _sums(rows.withColumns({"last_end": slide + size_ms, "first_end": still_open})
-                     .filter("first_end <= last_end"), "first_end", "last_end")
+        return _sums(rows.withColumns({"last": slide + size_ms, "first": still_open})
+                     .filter("first <= last"), "first", "last", RANGE_COLUMN).drop(RANGE_COLUMN)
 
     def merge(parts: DataFrame) -> DataFrame:
-        ends = F.explode(F.sequence("first_end", "last_end", F.lit(slide_ms).cast("long")))
-        return _means(parts.select("sensor_id", ends.alias("window_end"), "total", "n"))
+        sums = sums_by_window(parts, key="sensor_id", step_ms=slide_ms, sums=["total", "n"])
+        return sums.select("sensor_id", F.col("window").alias("window_end"), F.try_divide("total", "n").alias("avg_celsius"))
 
     return windows_of(readings, "sensor_sliding", part, merge)
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from eventide.operators.ordered import with_range_id
 from eventide.operators.patterns import strict_pairs
 from eventide.operators.windows import with_watermark_trace
 from eventide.streaming.batched import carried_state
@@ -26,14 +27,15 @@ def traced_batch(batch: DataFrame, batch_id: int, state: str, *, event_ms: str,
     """The batch with ``watermark_before`` of each row, and the watermarks before and after the batch.
 
     A watermark is null before the first row. The largest event time so far is
-    kept in ``state``.
+    kept in ``state``. Rows also tell the range of ``order`` that they were scanned
+    in; groups within a range need no further shuffle.
     """
     spark = batch.sparkSession
     before = carried_state(spark, state, batch_id, "highest long").agg(F.max("highest")).first()[0]
     highest = max((x for x in (before, batch.agg(F.max(event_ms)).first()[0]) if x is not None), default=None)
     spark.range(0, 1, 1, 1).select(F.lit(highest).cast("long").alias("highest")).write.mode("overwrite").parquet(f"{state}/v={batch_id}")
     carried = F.lit(None if before is None else before - delay_ms).cast("long")
-    traced = with_watermark_trace(batch, event_ms, order=order, delay_ms=delay_ms)
+    traced = with_watermark_trace(with_range_id(batch, order), event_ms, order=order, delay_ms=delay_ms)
     after = None if highest is None else highest - delay_ms
     return (traced.withColumn("watermark_before", F.greatest("watermark_before", carried)),
             None if before is None else before - delay_ms, after)

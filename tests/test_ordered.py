@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from eventide.operators import ordered
 from eventide.operators.ordered import Scan, running, with_range_id
+from eventide.operators.windows import sums_by_window
 
 
 def _plain(df, by, desc):
@@ -54,3 +56,26 @@ def test_both_directions_in_one_scan(spark):
     for r in got.collect():
         assert r.before == (r.id - 3 if r.id >= 3 else None)
         assert r.after == (r.id + 3 if r.id + 3 < 100 else None)
+
+
+def _most_rows_of_a_task(df):
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_task_of_a_scan_does_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 50)
+    got = running(spark.range(4000), order=["id"], rows_per_range=20, scans={"n": Scan("count", F.lit(1))})
+    assert _most_rows_of_a_task(got) < 300
+    assert got.filter("n != id + 1").count() == 0
+
+
+def test_a_task_of_sliding_sums_does_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 50)
+    last = (F.col("id") - 1000) * 700
+    last = last - F.pmod(last, F.lit(1000))
+    parts = spark.range(4000).select((F.col("id") % 3).alias("key"), (last - 4000).alias("first"), last.alias("last"), "id")
+    got = sums_by_window(parts, key="key", step_ms=1000, sums=["id"])
+    want = parts.select("key", F.explode(F.sequence("first", "last", F.lit(1000).cast("long"))).alias("window"), "id").groupBy(
+        "key", "window").agg(F.sum("id").alias("id"))
+    assert got.count() == want.count() == got.intersect(want).count()
+    assert _most_rows_of_a_task(got) < 500
