@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import NON_WORD_RUN, SPACE, split_tokens
+from eventide.operators.ordered import dealt
 from eventide.operators.relational import word_count
 from eventide.operators.running import running_count
+from eventide.operators.windows import sums_by_window
 from eventide.session import work_dir
 from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucketed_text
 from eventide.sources.kafka import values_as_text
@@ -163,21 +165,23 @@ CHECKPOINTED_WORD_COUNT_SQL = SPACE_WORD_COUNT_SQL
 
 
 def second_counts(lines: DataFrame) -> DataFrame:
-    """Token counts per whole second of ``arrival_ts``: the partial counts every sliding window is made of."""
-    return tokens(lines, keep=("arrival_ts",)).groupBy(
-        F.date_trunc("second", "arrival_ts").alias("second"), F.col("token").alias("word")).agg(
-        F.count(F.lit(1)).alias("count"))
+    """Token counts per whole second of ``arrival_ts``: the partial counts every sliding window is made of.
+
+    Tokens are dealt to as many tasks as the length of the text calls for.
+    """
+    words = tokens(lines, keep=("arrival_ts",)).select(F.date_trunc("second", "arrival_ts").alias("second"),
+                                                       F.col("token").alias("word"))
+    length = lines.agg(F.sum(F.length("value"))).first()[0] or 0
+    return dealt(words, length // 8, "second", "word").groupBy("second", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def slide_seconds(per_second: DataFrame, size_seconds: int = 5) -> DataFrame:
     """Windows of ``size_seconds`` starting every second, summed from per-second counts."""
-    starts = F.sequence(F.col("second") - F.make_dt_interval(secs=F.lit(size_seconds - 1)),
-                        F.col("second"), F.make_dt_interval(secs=F.lit(1)))
-    expanded = per_second.select(F.explode(starts).alias("window_start"), "word", "count")
-    summed = expanded.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
-    return summed.select("window_start",
-                         (F.col("window_start") + F.make_dt_interval(secs=F.lit(size_seconds))).alias("window_end"),
-                         "word", F.col("count").cast("long"))
+    last = F.unix_millis("second")
+    parts = per_second.select("word", (last - (size_seconds - 1) * 1000).alias("first"), last.alias("last"), "count")
+    summed = sums_by_window(parts, key="word", step_ms=1000, sums=["count"])
+    return summed.select(F.timestamp_millis("window").alias("window_start"),
+                         F.timestamp_millis(F.col("window") + size_seconds * 1000).alias("window_end"), "word", "count")
 
 
 def sliding_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,10 +196,7 @@ def sliding_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_totals(lines: DataFrame) -> DataFrame:
     """Run a line stream to its end, then count its words in the sliding windows."""
-    def merge(parts: DataFrame) -> DataFrame:
-        return slide_seconds(parts.groupBy("second", "word").agg(F.sum("count").alias("count")))
-
-    return merged_parts(lines.select("arrival_ts", "value"), "sliding_word_count", second_counts, merge)
+    return merged_parts(lines.select("arrival_ts", "value"), "sliding_word_count", second_counts, slide_seconds)
 
 
 SLIDING_WORD_COUNT_SQL = token_rows_sql(" ", extra="arrival_ts") + """,

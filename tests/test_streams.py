@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.operators import ordered
 from eventide.plans import items, keyed, words
 from eventide.streaming.runner import await_done, read_latest
 from compare import assert_same, data_dir
@@ -189,3 +190,11 @@ def test_parity_join_across_batches(spark, tmp_path, rows_per_part):
                                        rows_per_part=rows_per_part))
     got = spark.read.parquet(str(tmp_path / "pairs")).drop("_batch")
     assert assert_same(got, data_dir("odd"), items.ITEM_PARITY_JOIN_SQL) > 0
+
+
+def test_a_task_of_word_counts_does_not_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 50)
+    lines = spark.range(2000).select(F.timestamp_seconds("id").alias("arrival_ts"), F.concat(F.lit("word"), "id").alias("value"))
+    sizes = [r["count"] for r in words.second_counts(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 200
