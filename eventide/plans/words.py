@@ -14,7 +14,7 @@ from eventide.session import work_dir
 from eventide.sources.files import hour_bucket, read_bucketed_text, start_bucketed_text
 from eventide.sources.kafka import values_as_text
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.batched import start_running_totals, totals_step
+from eventide.streaming.batched import start_item_counts, totals_step
 from eventide.streaming.parts import merged_parts
 from eventide.streaming.runner import await_done, read_latest, start_changelog, write_batch
 from eventide.streaming.stateful import running_total
@@ -28,6 +28,11 @@ def tokens(lines: DataFrame, delimiter: str = SPACE, *, keep: tuple[str, ...] =
     return lines.select(*keep, F.posexplode(split_tokens(F.col("value"), delimiter)).alias("pos", "token"))
 
 
+def token_lists(lines: DataFrame) -> DataFrame:
+    """Each line's ``line_id`` and all its space-separated tokens, as ``items``."""
+    return lines.select("line_id", split_tokens(F.col("value"), SPACE).alias("items"))
+
+
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every token over all lines, splitting on runs of non-word characters."""
     lines = read_table(spark, base_dir, TABLE).select("value")
@@ -100,8 +105,6 @@ def start_running_word_count(lines: DataFrame, path: str, checkpoint: str, *, tr
     Every token emits its word's new count; each batch of updates goes to the
     change log at ``path`` and, with ``console_rows``, to the console.
     """
-    toks = tokens(lines).withColumnRenamed("token", "word")
-
     def sink(rows: DataFrame, batch_id: int) -> None:
         updates = rows.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "count").persist()
         try:
@@ -111,9 +114,8 @@ def start_running_word_count(lines: DataFrame, path: str, checkpoint: str, *, tr
         finally:
             updates.unpersist()
 
-    return start_running_totals(toks, key="word", order=["line_id", "pos"], value=None, out="count",
-                                state=f"{checkpoint}/totals", checkpoint=checkpoint, sink=sink,
-                                trigger=trigger)
+    return start_item_counts(token_lists(lines), key="word", order="line_id", state=f"{checkpoint}/totals",
+                             checkpoint=checkpoint, sink=sink, trigger=trigger)
 
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,16 +293,15 @@ def start_word_count_relay(records: DataFrame, sink, checkpoint: str, *, trigger
         finally:
             messages.unpersist()
 
-    totals = {"key": "word", "value": None, "out": "count", "state": f"{checkpoint}/totals", "sink": both}
+    totals = {"key": "word", "state": f"{checkpoint}/totals", "sink": both}
     if partitions == 1:
-        toks = tokens(topic_lines(records)).withColumnRenamed("token", "word")
-        return start_running_totals(toks, order=["line_id", "pos"], checkpoint=checkpoint, trigger=trigger, **totals)
+        return start_item_counts(token_lists(topic_lines(records)), order="line_id", checkpoint=checkpoint, trigger=trigger, **totals)
 
     def placed_tokens(batch: DataFrame) -> DataFrame:
         lines = batch.select("at", "partition", F.col("offset").alias("line_id"), F.col("value").cast("string").alias("value"))
         return tokens(lines, keep=("at", "partition", "line_id")).withColumnRenamed("token", "word")
 
     step = totals_step(placed_tokens(records.withColumn("at", F.col("timestamp"))),
-                       order=["at", "partition", "line_id", "pos"], balanced=True, **totals)
+                       order=["at", "partition", "line_id", "pos"], value=None, out="count", balanced=True, **totals)
     return in_topic_order(records, lambda batch, batch_id: step(placed_tokens(batch), batch_id), checkpoint,
                           partitions=partitions, trigger=trigger)

@@ -16,13 +16,17 @@ decides which batch ids are still to run, so a restart resumes exactly.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventide.operators.ordered import Scan, running
+from eventide.operators.ordered import RANGE_COLUMN, ROWS_PER_TASK, Scan, running, with_range_id
 
 
 _VERSION = "__version"
@@ -90,10 +94,10 @@ class KeyedState:
     def _read(self, spark: SparkSession, base: int | None, changes: list[int]) -> DataFrame:
         tables = [] if base is None else [(base, f"{self.path}/base/v={base}")]
         tables += [(v, f"{self.path}/v={v}") for v in changes]
-        rows = spark.createDataFrame([], self.schema).withColumn(_VERSION, F.lit(0).cast("long"))
-        for version, folder in tables:
-            rows = rows.unionByName(spark.read.parquet(folder).withColumn(_VERSION, F.lit(version).cast("long")))
-        return rows
+        if not tables:
+            return spark.createDataFrame([], self.schema).withColumn(_VERSION, F.lit(0).cast("long"))
+        return functools.reduce(DataFrame.unionByName, (
+            spark.read.parquet(folder).withColumn(_VERSION, F.lit(version).cast("long")) for version, folder in tables))
 
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that earlier batches left for the keys of this one."""
@@ -165,6 +169,68 @@ def start_running_totals(stream: DataFrame, *, checkpoint: str, trigger: dict |
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _count_up(rows: pa.Table, before: pa.Table, order: str) -> pa.Table:
+    """One row per item of the rows' lists, with the item's occurrences up to it; ``before`` has those of earlier ranges."""
+    lists = rows["items"].combine_chunks()
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    pos = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    items = lists.flatten()
+    coded = items.dictionary_encode()
+    code = coded.indices.to_numpy()
+    place = rows[order].fill_null(np.iinfo("i8").min).to_numpy()[row]
+    by_item = np.lexsort((pos, place, code))
+    at, first = np.arange(len(row)), np.ones(len(row), bool)
+    first[1:] = np.diff(code[by_item]) != 0
+    count = np.empty(len(row), "i8")
+    count[by_item] = at - np.maximum.accumulate(np.where(first, at, 0)) + 1
+    earlier = before["before"].take(pc.index_in(coded.dictionary, before["item"])).fill_null(0).to_numpy()
+    return pa.table({order: rows[order].take(pa.array(row)), "pos": pa.array(pos, pa.int32()), "item": items,
+                     "count": count + earlier[code]})
+
+
+def item_counts_step(key: str, order: str, state: str, sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """What to do with each batch so that ``sink`` gets every item of its rows' lists with the item's count so far.
+
+    A batch has the integer column ``order`` and ``items``, a list of strings.
+    ``sink`` gets ``order``, the item's ``pos`` in its list, the item as ``key``, and
+    ``count``. Whole rows are dealt to ranges of the order. Only the counts per
+    range and item are shuffled by item, not every occurrence.
+    """
+    totals_so_far = KeyedState(state, key, f"`{key}` string, __total long")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(order, "items").persist()
+        counts = None
+        try:
+            rows, items = batch.agg(F.count("*"), F.sum(F.greatest(F.size("items"), F.lit(0)))).first()
+            ranged = with_range_id(batch, order, max(1, rows * ROWS_PER_TASK // max(items or 0, 1)))
+            ranged = ranged.withColumn(RANGE_COLUMN, F.coalesce(RANGE_COLUMN, F.lit(-1)))  # no place in the order: first
+            counts = ranged.select(RANGE_COLUMN, F.explode("items").alias(key)).groupBy(RANGE_COLUMN, key).agg(
+                F.count("*").alias("__total")).persist()
+            carried = totals_so_far.before(counts, batch_id).select(F.lit(-2).cast("long").alias(RANGE_COLUMN), key, "__total")
+            known = counts.unionByName(carried)
+            passed = Window.partitionBy(key).orderBy(RANGE_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+            before = known.select(F.col(RANGE_COLUMN).alias("range"), F.col(key).alias("item"), F.sum("__total").over(passed).alias("before")).filter(
+                "before is not null")
+            counted = ranged.groupBy(RANGE_COLUMN).cogroup(before.groupBy("range")).applyInArrow(
+                lambda rows, before: _count_up(rows, before, order), f"`{order}` long, pos int, item string, count long")
+            sink(counted.withColumnRenamed("item", key), batch_id)
+            totals_so_far.write(known.groupBy(key).agg(F.sum("__total").alias("__total")), batch_id)
+        finally:
+            if counts is not None:
+                counts.unpersist()
+            batch.unpersist()
+
+    return step
+
+
+def start_item_counts(stream: DataFrame, *, checkpoint: str, trigger: dict | None = None, **counts):
+    """Start a query emitting every item of a stream's lists with its count so far; see :func:`item_counts_step`."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(item_counts_step(**counts))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def pairs_step(stream: DataFrame, *, key: str, order: str | Sequence[str], first: str, second: str, state: str,
                sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """What to do with each batch so that ``sink`` gets adjacent pairs per key: an

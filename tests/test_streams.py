@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ordered
 from eventide.plans import items, keyed, words
+from eventide.streaming import batched
 from eventide.streaming.runner import await_done, read_latest
 from compare import assert_same, data_dir
 
@@ -198,3 +200,23 @@ def test_a_task_of_word_counts_does_not_grow_with_the_text(spark, monkeypatch):
     sizes = [r["count"] for r in words.second_counts(lines).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000
     assert max(sizes) < 200
+
+
+def test_item_counts_over_ranges_and_batches(spark, tmp_path, monkeypatch):
+    """Whole rows are dealt to ranges; items go on from the counts of earlier ranges and batches."""
+    monkeypatch.setattr(batched, "ROWS_PER_TASK", 40)
+    rows = [(i, [f"w{i * k % 7}" for k in range(i % 6)] if i % 9 else None) for i in range(200)]
+    seen = []
+
+    def sink(counted, batch_id):
+        seen.extend(map(tuple, counted.collect()))
+
+    step = batched.item_counts_step("word", "n", str(tmp_path / "state"), sink)
+    for batch_id, part in enumerate([rows[:150], rows[150:]]):
+        step(spark.createDataFrame(part[::-1], "n long, items array<string>"), batch_id)
+    totals, expected = Counter(), []
+    for n, items in rows:
+        for pos, word in enumerate(items or []):
+            totals[word] += 1
+            expected.append((n, pos, word, totals[word]))
+    assert sorted(seen) == expected
