@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +24,8 @@ WORDS_PER_EDIT = 20
 _PAIR_CHANGES, _SPACE_CHANGES = 4, 3
 # Bits of a token's hash that are kept, below the number of its line, and how often a variant without tokens is cut anew.
 _TOKEN_BITS, _DEPTH = 44, 3
+# How many numbers hold the marks of a line's words and of its pairs of characters.
+_WORD_MARKS, _PAIR_MARKS = 4, 1
 
 _LINES = "array<struct<pos:int,line:bigint>>"
 
@@ -96,29 +96,34 @@ def variant_hashes(tokens: np.ndarray, line: np.ndarray, changes: np.ndarray, sa
     return hashes, of_line
 
 
-class _WordHashes(dict):
-    """Hashes of words, each computed once."""
+# A number for each byte at each of 64 places in a word.
+_BYTES = _mixed(np.arange(1, 64 * 256 + 1, dtype="u8"))
 
-    def __missing__(self, word: str) -> int:
-        self[word] = value = xxh3_64_intdigest(word.encode())
-        return value
 
-    def of(self, lines: Iterable[list[str]]) -> np.ndarray:
-        """Hashes of all words of some lines."""
-        return np.frombuffer(array("Q", map(self.__getitem__, chain.from_iterable(lines))), "u8")
+def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of normal lines that aren't blank, and the line of each word."""
+    data = np.frombuffer("\n".join(lines).encode(), "u1")
+    breaks = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate([[0], breaks + 1])
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    values = _BYTES[(place & 63) << 8 | data]
+    values[breaks] = 0
+    return _mixed(np.add.reduceat(values, starts)), np.concatenate([[0], np.cumsum(data[breaks] == 10)])
 
 
-def _word_variants(lines: list[list[str]], known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def _word_variants(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Variants of lines that may differ in words. The shorter line of a pair sets the bound, so a line can have several."""
-    which, edits = [], []
-    for i, words in enumerate(lines):
-        for bound in range(max(1, -(-(len(words) - WORDS_PER_EDIT + 1) // (WORDS_PER_EDIT + 1))), len(words) // WORDS_PER_EDIT + 1):
-            which.append(i)
-            edits.append(bound)
-    tokens = known.of(lines[i] for i in which)
-    edits, line = np.array(edits, "i8"), np.repeat(np.arange(len(which)), [len(lines[i]) for i in which])
-    hashes, of_line = variant_hashes(tokens, line, np.maximum(2 * edits, _SPACE_CHANGES), _mixed(edits.astype("u8")))
-    return hashes, np.array(which, "i8")[of_line]
+    words, line = word_hashes(lines)
+    sizes = np.bincount(line)
+    least = np.maximum(1, -(-(sizes - WORDS_PER_EDIT + 1) // (WORDS_PER_EDIT + 1)))
+    bounds = sizes // WORDS_PER_EDIT - least + 1
+    which = np.repeat(np.arange(len(sizes)), bounds)
+    edits = np.arange(len(which)) - np.repeat(np.cumsum(bounds) - bounds, bounds) + least[which]
+    size = sizes[which]
+    inside = np.arange(size.sum()) + np.repeat((np.cumsum(sizes) - sizes)[which] - np.cumsum(size) + size, size)
+    hashes, of_line = variant_hashes(words[inside], np.repeat(np.arange(len(which)), size),
+                                     np.maximum(2 * edits, _SPACE_CHANGES), _mixed(edits.astype("u8")))
+    return hashes, which[of_line]
 
 
 def _character_pairs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,45 +139,49 @@ def _character_variants(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return variant_hashes(*_character_pairs(lines), np.full(len(lines), _PAIR_CHANGES), np.zeros(len(lines), "u8"))
 
 
-def _marks(tokens: np.ndarray, line: np.ndarray, count: int) -> np.ndarray:
-    """Per line 32 fields of two bits. A token more or less changes one field at most."""
-    marks, mixed = np.zeros(count, "u8"), _mixed(tokens)
-    np.bitwise_xor.at(marks, line, (mixed & np.uint64(3)) << (mixed >> np.uint64(8)) % np.uint64(32) * np.uint64(2))
-    return marks.view("i8")
+def _marks(tokens: np.ndarray, line: np.ndarray, count: int, numbers: int) -> pa.Array:
+    """Per line some numbers of 32 fields of two bits. A token more or less changes one field, and no other."""
+    marks, mixed = np.zeros(count * numbers, "u8"), _mixed(tokens)
+    field = (mixed >> np.uint64(8)) % np.uint64(32 * numbers)
+    np.bitwise_xor.at(marks, line * numbers + (field >> np.uint64(5)).astype("i8"),
+                      (mixed % np.uint64(3) + np.uint64(1)) << (field & np.uint64(31)) * np.uint64(2))
+    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * numbers, pa.int32()), pa.array(marks.view("i8")))
 
 
 def _marked(texts: pa.Array) -> pa.Array:
     """Words of each line, and the marks by which lines that differ too much are told apart without comparing them."""
     lines = texts.to_pylist()
-    split, known = [x.split(" ") for x in lines], _WordHashes()
-    sizes = np.array([len(x) for x in split], "i4")
-    words = known.of(split)
+    words, line = word_hashes(lines) if lines else (np.zeros(0, "u8"), np.zeros(0, "i8"))
+    sizes = np.bincount(line, minlength=len(lines))
     short = _character_pairs([x if n <= WORDS_PER_EDIT else "" for x, n in zip(lines, sizes)])
     return pa.StructArray.from_arrays([
-        pa.array(sizes), pa.array(_marks(words, np.repeat(np.arange(len(sizes)), sizes), len(sizes))),
-        pa.array(_marks(*short, len(sizes)))], ["words", "of_words", "of_pairs"])
+        pa.array(sizes, pa.int32()), _marks(words, line, len(lines), _WORD_MARKS),
+        _marks(*short, len(lines), _PAIR_MARKS)], ["words", "of_words", "of_pairs"])
 
 
 def _may_be_close(a: str, b: str) -> Column:
     """Whether the marks of two lines allow that they are close."""
-    def changes(mark: str) -> Column:
-        both = F.col(f"{a}.{mark}").bitwiseXOR(F.col(f"{b}.{mark}"))
-        return F.bit_count(both.bitwiseOR(F.shiftrightunsigned(both, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    def changes(mark: str, numbers: int) -> Column:
+        found = F.lit(0)
+        for i in range(numbers):
+            both = F.col(f"{a}.{mark}")[i].bitwiseXOR(F.col(f"{b}.{mark}")[i])
+            found += F.bit_count(both.bitwiseOR(F.shiftrightunsigned(both, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+        return found
 
     fewest, most = F.least(f"{a}.words", f"{b}.words"), F.greatest(f"{a}.words", f"{b}.words")
     allowed = F.greatest(2 * F.floor(fewest / WORDS_PER_EDIT), F.lit(_SPACE_CHANGES))
-    return ((most <= WORDS_PER_EDIT) & (changes("of_pairs") <= _PAIR_CHANGES)) | (
-        (fewest >= WORDS_PER_EDIT) & (changes("of_words") <= allowed))
+    return ((most <= WORDS_PER_EDIT) & (changes("of_pairs", _PAIR_MARKS) <= _PAIR_CHANGES)) | (
+        (fewest >= WORDS_PER_EDIT) & (changes("of_words", _WORD_MARKS) <= allowed))
 
 
 def _variants(min_chars: int):
     """A function that gives the variants of all lines that may repeat another one nearly, with the lines' hashes."""
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, size = _WordHashes(), set(), 0
+        seen, size = set(), 0
         few, many, few_hashes, many_hashes = [], [], [], []
 
         def found() -> Iterator[pa.RecordBatch]:
-            for lines, own, make in ((few, few_hashes, _character_variants), (many, many_hashes, lambda x: _word_variants(x, known))):
+            for lines, own, make in ((few, few_hashes, _character_variants), (many, many_hashes, _word_variants)):
                 if lines:
                     hashes, of_line = make(lines)
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.view("i8")), pa.array(_signed(own)[of_line])], ["variant", "line"])
@@ -191,7 +200,7 @@ def _variants(min_chars: int):
                         few.append(line)
                         few_hashes.append(own)
                     if len(words) >= WORDS_PER_EDIT:
-                        many.append(words)
+                        many.append(line)
                         many_hashes.append(own)
                     size += len(line)
                     if size > 250_000:
@@ -199,8 +208,6 @@ def _variants(min_chars: int):
                         size = 0
                 if len(seen) > 300_000:
                     seen.clear()
-                if len(known) > 200_000:
-                    known.clear()
         yield from found()
 
     return variants
@@ -260,7 +267,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFra
         "least < most").select("variant"))
     met = saved(join_saved(variants, shared, "variant", "left_semi").distinct())
     active = saved(firsts.join(met.select("line").distinct(), "line").select("line", "at", "at.doc", "at.pos"))
-    marked = F.arrow_udf(_marked, "struct<words:int,of_words:bigint,of_pairs:bigint>")
+    marked = F.arrow_udf(_marked, "struct<words:int,of_words:array<bigint>,of_pairs:array<bigint>>")
     texts = saved(_texts(docs, active).select("line", "at", "text", marked("text").alias("mark")))
 
     @F.arrow_udf("boolean")

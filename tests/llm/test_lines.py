@@ -1,8 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from eventide.llm.lines import one_character_apart, variant_hashes, within_words, without_repeated_lines
+from eventide.llm.lines import (
+    _marked,
+    _may_be_close,
+    one_character_apart,
+    variant_hashes,
+    within_words,
+    without_repeated_lines,
+)
 
 
 def one_edit_apart(a, b):
@@ -134,3 +143,21 @@ def test_reworded_lines_same_as_comparing_all(spark):
     gone = {key for key, text in brute(list(enumerate(texts)), 40) if not text}
     assert {r.doc_id for r in rows if not r.text} == gone
     assert 50 < len(gone) < 220
+
+
+def test_marks_tell_versions_of_a_line_apart(spark):
+    rng = random.Random(6)
+    base, lines = rng.choices(range(100, 999), k=87), []
+    for i in range(150):  # any two differ in about six words, and four are allowed
+        words = list(base)
+        for k, at in enumerate(rng.sample(range(87), 3)):
+            words[at] = 1000 + 3 * i + k
+        lines.append(" ".join(map(str, words)))
+    close = " ".join(map(str, [*base[:40], 1, 2, *base[42:80], 3, 4, *base[82:]]))
+    marks = _marked(pa.array([" ".join(map(str, base)), close, *lines])).to_pylist()
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(marks)],
+                               "i int, m struct<words:int,of_words:array<bigint>,of_pairs:array<bigint>>")
+    pairs = df.alias("a").join(df.alias("b"), F.expr("a.i < b.i")).filter(_may_be_close("a.m", "b.m"))
+    met = {tuple(r) for r in pairs.select("a.i", "b.i").collect()}
+    assert {(0, i) for i in range(1, 152)} <= met
+    assert sum(a > 1 for a, b in met) < 0.05 * 150 * 149 / 2
