@@ -17,12 +17,17 @@ from tokenizers import Tokenizer
 from eventide.llm.shared import saved, text_bytes
 from eventide.sources.tables import read_table
 
-# Distinct words whose ids a worker remembers; it starts afresh beyond them.
-_REMEMBERED = 1_500_000
+# Distinct words whose ids a task remembers; it starts afresh beyond them.
+_REMEMBERED = 700_000
 # Pieces that one task packs. Padding hardly falls with more.
 _GROUP_PIECES = 50_000
 
 
+@functools.lru_cache(maxsize=2)
+def _tokenizer(vocabulary: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(vocabulary)
+
+
 class WordIds:
     """Token ids of texts under a vocabulary that drops white space, so that words encode one by one.
 
@@ -31,7 +36,7 @@ class WordIds:
     """
 
     def __init__(self, vocabulary: bytes):
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.tokenizer = _tokenizer(vocabulary)
         self.special, self.mark = min((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items())
         self.ids: dict[bytes, bytes] = {}
 
@@ -60,11 +65,6 @@ class WordIds:
             yield b"".join(map(self.ids.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=2)
-def _word_ids(vocabulary: bytes) -> WordIds:
-    return WordIds(vocabulary)
-
-
 def cut_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text",
                   window: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the ids into full windows and one rest.
@@ -79,21 +79,23 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
                        ("doc_tokens", pa.int64())])
 
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        encoder, starts, lengths, sums, totals, offsets = _word_ids(vocabulary), [], [], [], [], [0]
-        for first in range(0, len(texts), 500):
-            for ids in encoder.encode(texts[first:first + 500].to_pylist()):
-                ids += end
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    part = ids[4 * start:4 * (start + window)]
-                    starts.append(start)
-                    lengths.append(len(part) // 4)
-                    sums.append(zlib.crc32(part))
-                    totals.append(total)
-                offsets.append(len(starts))
-        columns = [pa.array(c, pa.int64()) for c in (starts, lengths, sums, totals)]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, fields=[*piece]))
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordIds(vocabulary)  # its words are forgotten when the task ends, as the worker lives on
+        for texts in batches:
+            starts, lengths, sums, totals, offsets = [], [], [], [], [0]
+            for first in range(0, len(texts), 500):
+                for ids in encoder.encode(texts[first:first + 500].to_pylist()):
+                    ids += end
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        part = ids[4 * start:4 * (start + window)]
+                        starts.append(start)
+                        lengths.append(len(part) // 4)
+                        sums.append(zlib.crc32(part))
+                        totals.append(total)
+                    offsets.append(len(starts))
+            columns = [pa.array(c, pa.int64()) for c in (starts, lengths, sums, totals)]
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, fields=[*piece]))
 
     return docs.select(F.col(id_col), F.explode(cut(text_bytes(text_col))).alias("piece")).select(id_col, "piece.*")
 

@@ -16,6 +16,9 @@ _WORD_BYTES = bytes(
 # The largest table, in rows, that a join here sends to every executor.
 BROADCAST_ROWS = 500_000
 
+# Rows that Spark passes to a Python function at once while a table is saved.
+BATCH_ROWS = 1_000
+
 
 def words(text: bytes | None) -> list[bytes]:
     """The lower-case words of a UTF-8 text; none for null."""
@@ -29,9 +32,20 @@ def text_bytes(column: str | Column) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder, so that they are computed once."""
+    """The rows written to the shared checkpoint folder, so that they are computed once.
+
+    Python functions in ``df`` get at most BATCH_ROWS rows at a time, since a
+    task holds a batch of whole texts several times.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    if not 0 < int(before) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set(name, before)
 
 
 def join_saved(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

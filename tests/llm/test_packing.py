@@ -1,9 +1,11 @@
+import gc
 import os
 import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,6 +50,17 @@ def test_repeated_and_null_ids(spark):
     assert pack_documents(df.limit(0)).count() == 0
 
 
+def test_workers_forget_words_after_packing(spark):
+    def remembering(batches):
+        for _ in batches:
+            found = sum(type(x).__name__ == "WordIds" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": pa.array([found], pa.int64())})
+
+    df = spark.createDataFrame([(i, f"some words {i}") for i in range(40)], "doc_id long, text string")
+    assert pack_documents(df.repartition(4)).count() == 40
+    assert spark.range(0, 40, 1, 4).mapInArrow(remembering, "n long").groupBy().sum("n").first()[0] == 0
+
+
 @pytest.mark.parametrize("window", [10, 64, 2048])
 def test_best_fit_is_tightest(window):
     rng = random.Random(window)
